@@ -8,3 +8,11 @@ executors only where a user-supplied function or an external store needs it.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run on executors (writers, resolvers,
+# per-batch Python) travel by value, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
