@@ -225,6 +225,50 @@ def sensor_tumbling_event_time(spark: SparkSession, base: str) -> DataFrame:
         "n", "temp_sum")
 
 
+def mark_late_partitioned(df: DataFrame, partition_col: str, size_ms: int, delay_ms: int,
+                          block_size: int = SEQ_BLOCK, max_partitions: int = 1024) -> DataFrame:
+    """Like :func:`mark_late`, with one watermark per source partition.
+
+    Each partition's watermark follows its own highest earlier event time; the effective
+    watermark is the lowest of them and exists only once every partition has delivered a
+    reading, so an idle partition holds windows open. The per-partition maxima are one
+    exclusive running maximum per partition over the whole stream, computed block-wise;
+    the partition list is small and bounded by ``max_partitions``.
+    """
+    parts = [r[0] for r in df.select(partition_col).distinct()
+             .limit(max_partitions + 1).collect()]
+    if len(parts) > max_partitions:
+        raise ValueError(f"more than {max_partitions} source partitions")
+    aggs = [Agg(f"_wm{i}", "max", F.when(F.col(partition_col) == p, F.col("ts_ms")))
+            for i, p in enumerate(parts)]
+    seen = running(df, [], ["seq"], aggs, seq_block("seq", block_size), frame="exclusive",
+                   distinct_on=["seq"])
+    lowest = F.least(*[F.col(a.name) for a in aggs]) if len(aggs) > 1 else F.col(aggs[0].name)
+    all_started = F.lit(True)
+    for a in aggs:
+        all_started = all_started & F.col(a.name).isNotNull()
+    end = (F.floor(F.col("ts_ms") / size_ms) + 1) * size_ms
+    return (seen.withColumn("window_end_ms", end.cast("bigint"))
+            .withColumn("watermark_ms", F.when(all_started, lowest - delay_ms).cast("bigint"))
+            .withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("watermark_ms"),
+                                           F.lit(False)))
+            .drop(*[a.name for a in aggs]))
+
+
+def sensor_tumbling_partitioned_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor, 5-second event-time windows with a 3-second delay over the sharded
+    source: a window closes only when every shard has passed its end."""
+    marked = mark_late_partitioned(readings(spark, base).select(*READING, "shard"), "shard",
+                                   5000, 3000)
+    marked = reports.observe(marked, "sensor_tumbling_partitioned_watermark",
+                             dropped_late=F.count(F.when(F.col("late"), 1)))
+    w = F.window(event_time(), "5 seconds")
+    return marked.where(~F.col("late")).groupBy("sensor_id", w.alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("temp_sum")).select(
+        "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "n", "temp_sum")
+
+
 # ---- sessions --------------------------------------------------------------------------
 
 def sessions_of(df: DataFrame, keys: list[str], gap_ms: int,
