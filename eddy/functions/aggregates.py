@@ -1,13 +1,13 @@
 """Aggregate functions composed from built-ins, so they keep Spark's partial aggregation."""
 
-from __future__ import annotations
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 
-def geometric_mean(x: Column | str) -> Column:
+def geometric_mean(x: "Column | str") -> Column:
     """The n-th root of the product of the non-null values, as exp(mean(ln|x|)).
 
     The log form never overflows (the product of 1..199 does). Rules: no values gives
@@ -34,9 +34,6 @@ def register_geometric_mean(spark: SparkSession, name: str = "geo_mean") -> None
     function: it receives each group's values in Arrow batches. It has no partial stage,
     so DataFrame code should prefer :func:`geometric_mean`.
     """
-    import numpy as np
-    import pandas as pd
-
     @F.pandas_udf(DoubleType())
     def geo_mean(values: pd.Series) -> float:
         v = values.dropna().to_numpy(dtype="float64")

@@ -216,11 +216,11 @@ valid AS (
   WHERE len(f) >= 2 AND regexp_full_match(f[2], '[0-9]+')
     AND TRY_CAST(f[2] AS HUGEINT) <= 4294967295),
 firsts AS (
-  SELECT v.log_id, arg_min(r.city, r.rule_no) AS city
+  SELECT v.log_id, min(r.rule_no) AS rule_no
   FROM valid v JOIN ip_ranges r ON v.address BETWEEN r.seg_start AND r.seg_end
   GROUP BY v.log_id)
-SELECT city, CAST(COUNT(*) AS BIGINT) AS visit_cnt FROM firsts
-GROUP BY city ORDER BY visit_cnt DESC, city ASC NULLS LAST
+SELECT r.city, CAST(COUNT(*) AS BIGINT) AS visit_cnt FROM firsts f JOIN ip_ranges r ON f.rule_no = r.rule_no
+GROUP BY r.city ORDER BY visit_cnt DESC, r.city ASC NULLS LAST
 """
 
 VISITS_BY_PROVINCE_DAILY_SQL = """
