@@ -405,14 +405,16 @@ def merge_changes(msgs: DataFrame, target_dir: str, checkpoint: str, max_tables:
     """Apply each micro-batch of change messages to one keyed table per source table.
 
     The batch is reduced to the last change per (table, id) in (es, partition, offset,
-    row) order; inserts and updates upsert the row, deletes remove it, and a guard on that
-    order keeps a replayed older batch from undoing a newer change.
+    row) order; inserts and updates upsert the row and deletes leave a tombstone
+    (``deleted`` true). A guard on that order keeps a replayed or late batch from undoing a
+    newer change, including a delete that arrived before the insert it follows. Readers
+    take the rows that are not deleted (:func:`read_snapshot`).
     """
     spark = msgs.sparkSession
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         valid = parse_changes(batch).where(F.col("reason").isNull())
-        last = latest_images(row_images(valid)).withColumn("_delete", F.col("op") == "DELETE")
+        last = latest_images(row_images(valid)).withColumn("deleted", F.col("op") == "DELETE")
         last = last.persist()
         names = [r[0] for r in last.select("table_name").distinct().limit(max_tables + 1).collect()]
         if len(names) > max_tables:
@@ -420,12 +422,19 @@ def merge_changes(msgs: DataFrame, target_dir: str, checkpoint: str, max_tables:
         for name in names:
             target = KeyedTable(spark, f"{target_dir}/{name}", ["id"], guard="order")
             target.merge(last.where(F.col("table_name") == name)
-                         .select("id", "fields", "order", "_delete"), delete="_delete")
+                         .select("id", F.when(~F.col("deleted"), F.col("fields")).alias("fields"),
+                                 "order", "deleted"))
         last.unpersist()
 
     return start_batches(msgs, handle, checkpoint)
 
 
+def read_snapshot(spark: SparkSession, target_dir: str, name: str) -> DataFrame | None:
+    """The live rows of one merged source table."""
+    t = KeyedTable(spark, f"{target_dir}/{name}", ["id"]).read()
+    return None if t is None else t.where(~F.col("deleted")).select("id", "fields")
+
+
 def change_apply_snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
     """The union of the per-table snapshots after the change stream was merged."""
     work = scratch_path(spark, "change_snapshot")
@@ -433,7 +442,7 @@ def change_apply_snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
                              f"{work}/checkpoint"))
     parts = []
     for name in list_folders(spark, f"{work}/tables"):
-        t = KeyedTable(spark, f"{work}/tables/{name}", ["id"]).read()
+        t = read_snapshot(spark, f"{work}/tables", name)
         if t is not None:
             parts.append(t.select(F.lit(name).alias("table_name"), "id", "fields"))
     if not parts:
