@@ -490,3 +490,55 @@ SELECT word AS field, CAST(count(*) AS VARCHAR) AS value FROM w GROUP BY word"""
 CHANGE_LANDING_BY_DATE_SQL = """
 SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, kafka_ts, value,
   CAST(kafka_ts AS DATE) AS dt FROM change_msgs"""
+
+
+# ---- per-record running values in keyed state ----------------------------------------
+
+def word_running_totals_stream(lines: DataFrame, out: str, checkpoint: str):
+    """Each word occurrence with the running total of its word, kept in per-word state.
+
+    Lines are (src, pos, ingest_ts, line) with redeliveries already dropped; within a
+    micro-batch occurrences are taken in (ingest_ts, src, pos, word_no) order.
+    """
+    from eddy.streaming.state import running_state
+    occ = word_rows(lines, keep=["ingest_ts", "src", "pos"])
+    totals = running_state(occ, ["word"], ["ingest_ts", "src", "pos", "word_no"],
+                           [("total", "rows", None)], ["src", "pos", "word_no", "word"])
+    return stream_to_files(totals, out, checkpoint, fmt="parquet")
+
+
+def sensor_running_stream(readings: DataFrame, out: str, checkpoint: str):
+    """Running sum, minimum and maximum temperature per sensor for every reading."""
+    from eddy.streaming.state import running_state
+    running = running_state(readings, ["sensor_id"], ["seq"],
+                            [("running_sum", "sum", "temperature"),
+                             ("running_min", "min", "temperature"),
+                             ("running_max", "max", "temperature")],
+                            ["seq", "sensor_id"])
+    return stream_to_files(running, out, checkpoint, fmt="parquet")
+
+
+def event_time_windows_stream(readings: DataFrame, keys: list[str], size: str, delay: str,
+                              out: str, checkpoint: str, slide: str | None = None):
+    """Event-time windows on ``ts_ms`` under a watermark ``delay``, each emitted once
+    (append mode) after the watermark passes its end; later readings are dropped."""
+    timed = readings.withColumn("_t", F.timestamp_millis("ts_ms")).withWatermark("_t", delay)
+    w = F.window("_t", size, slide) if slide else F.window("_t", size)
+    agg = timed.groupBy(*keys, w.alias("w")).agg(F.count(F.lit(1)).alias("n"),
+                                                  F.sum("temperature").alias("temp_sum"))
+    rows = agg.select(*keys, F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "n", "temp_sum")
+    return stream_to_files(rows, out, checkpoint, fmt="parquet")
+
+
+def event_time_sessions_stream(readings: DataFrame, keys: list[str], gap: str, delay: str,
+                               out: str, checkpoint: str):
+    """Event-time sessions closed by ``gap`` of silence, emitted once the watermark
+    passes their end."""
+    timed = readings.withColumn("_t", F.timestamp_millis("ts_ms")).withWatermark("_t", delay)
+    s = F.session_window("_t", gap)
+    agg = timed.groupBy(*keys, s.alias("s")).agg(F.count(F.lit(1)).alias("n"),
+                                                  F.sum("temperature").alias("temp_sum"))
+    rows = agg.select(*keys, F.col("s.start").alias("session_start"),
+                      F.col("s.end").alias("session_end"), "n", "temp_sum")
+    return stream_to_files(rows, out, checkpoint, fmt="parquet")

@@ -42,25 +42,25 @@ def rows_of(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = float(f"{x:.9g}")
+        out.append((x is None, "" if x is None else repr(x) if isinstance(x, float) else str(x)))
+    return tuple(out)
+
+
 def same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
-    """Assert equal multisets (or sequences), floats compared with a relative tolerance."""
+    """Assert equal multisets (or sequences), floats compared with a relative tolerance.
+
+    Rows are sorted on a key with floats rounded to nine significant digits, so sums
+    taken in a different order still line up, then compared pairwise.
+    """
     assert len(actual) == len(expected), (len(actual), len(expected))
     if not ordered:
-        key = lambda r: tuple((x is None, "" if x is None else repr(x) if isinstance(x, float) else str(x)) for x in r)
-        actual, expected = sorted(actual, key=key), sorted(expected, key=key)
+        actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     bad = [(a, e) for a, e in zip(actual, expected) if not _close(a, e)]
-    if bad and not ordered:
-        # floats rounded differently can reorder rows; match them greedily instead
-        pool = list(expected)
-        missing = []
-        for a in actual:
-            hit = next((i for i, e in enumerate(pool) if _close(a, e)), None)
-            if hit is None:
-                missing.append(a)
-            else:
-                pool.pop(hit)
-        assert not missing, f"{len(missing)} rows differ, e.g. {missing[:3]} vs {pool[:3]}"
-        return
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
 
 

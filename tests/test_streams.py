@@ -15,9 +15,18 @@ from tests.oracle import rows_of, same_rows
 
 
 def _split(spark, src_base, name, dest_base, parts, order):
-    """Write a table as ``parts`` files in ``order``, so a stream reads it in batches."""
+    """Write a table as ``parts`` files in ``order``, so a stream reads it in batches.
+
+    A file stream takes files oldest first, so the files get modification times in the
+    order of their ranges, as files of a real feed would.
+    """
+    folder = f"{dest_base}/{name}.parquet"
     (spark.read.parquet(f"{src_base}/{name}.parquet").repartitionByRange(parts, order)
-     .write.parquet(f"{dest_base}/{name}.parquet"))
+     .write.parquet(folder))
+    files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    now = time.time()
+    for i, f in enumerate(files):
+        os.utime(f"{folder}/{f}", (now - 100 + i, now - 100 + i))
 
 
 def test_word_counts_stream_equals_batch(spark, odd, tmp):
@@ -152,3 +161,50 @@ def test_change_merge_stream_equals_brute_force(spark, odd, tmp):
         for r in streams.read_snapshot(spark, f"{tmp}/tables", name).collect():
             got.append((name, r["id"], tuple(sorted(r["fields"].items()))))
     same_rows(got, snapshot_brute_force(spark, odd))
+
+
+def test_word_running_totals_in_state_equal_batch(spark, tmp):
+    import datetime as dt
+    # made-up feed in two files: repeats across and within lines, a redelivered line
+    t = [dt.datetime(2024, 5, 6, 0, 0, s) for s in range(6)]
+    first = [("f0", 0, t[0], "a b a"), ("f1", 0, t[1], "b  c"), ("f0", 0, t[0], "a b a")]
+    second = [("f0", 1, t[2], "a\tb c"), ("f1", 1, t[3], ""), ("f0", 2, t[4], " c a ")]
+    schema = "src string, pos bigint, ingest_ts timestamp, line string"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp}/text_lines.parquet/b={i}")
+    lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+             .parquet(f"{tmp}/text_lines.parquet/b=*").dropDuplicates(["src", "pos"]))
+    run_to_end(streams.word_running_totals_stream(lines, f"{tmp}/out", f"{tmp}/ckpt"))
+    got = rows_of(spark.read.parquet(f"{tmp}/out").select("src", "pos", "word_no", "word", "total"))
+    same_rows(got, rows_of(words.word_running_totals(spark, tmp)))
+    assert ("f0", 2, 2, "a", 3) in got  # "a\tb" is one word
+
+
+def test_sensor_running_state_equals_batch(spark, odd, tmp):
+    from eddy.plans import sensors
+    _split(spark, odd, "readings", tmp, 3, "seq")
+    r = table_stream(spark, tmp, "readings", max_files_per_trigger=1).select(*streams.READING).dropDuplicates(["seq"])
+    run_to_end(streams.sensor_running_stream(r, f"{tmp}/out", f"{tmp}/ckpt"))
+    got = rows_of(spark.read.parquet(f"{tmp}/out").select("seq", "sensor_id", "running_sum"))
+    same_rows(got, rows_of(sensors.sensor_running_sum(spark, odd)))
+
+
+def test_event_time_tumbling_window_fixture(spark, tmp):
+    # the 5 s window example: value 1 for a, b, c, d at 1000 ms, value 2 for a, b, c at
+    # 4999 ms; a later reading at 5000 ms moves the watermark past the window end
+    os.makedirs(f"{tmp}/in")
+    schema = "seq bigint, sensor_id string, ts_ms bigint, temperature double"
+    stream = spark.readStream.schema(schema).parquet(f"{tmp}/in")
+    batches = [[(1, "a", 1000, 1.0), (2, "b", 1000, 1.0), (3, "c", 1000, 1.0), (4, "d", 1000, 1.0),
+                (5, "a", 4999, 2.0), (6, "b", 4999, 2.0), (7, "c", 4999, 2.0)],
+               [(8, "a", 5000, 0.0)], [(9, "a", 5001, 0.0)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp}/in/b{i}")
+    # file streams list sub-folders only with a glob; read each batch folder in turn
+    for i in range(len(batches)):
+        s = spark.readStream.schema(schema).parquet(f"{tmp}/in/b*")
+        run_to_end(streams.event_time_windows_stream(s, ["sensor_id"], "5 seconds", "0 seconds",
+                                                     f"{tmp}/out", f"{tmp}/ckpt"))
+    got = sorted((r.sensor_id, r.temp_sum) for r in spark.read.parquet(f"{tmp}/out").collect())
+    assert got == [("a", 3.0), ("b", 3.0), ("c", 3.0), ("d", 1.0)]
+    assert stream is not None
