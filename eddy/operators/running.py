@@ -157,3 +157,31 @@ def count_windows(df: DataFrame, keys: list[str], order: list[str], size: int, b
         F.max(o).alias(f"last_{o}"), *aggs)
     return out.where(F.col("_size") == size).drop("_size").withColumn(
         "window_no", F.col("window_no").cast("bigint"))
+
+
+def running_concat(df: DataFrame, keys: list[str], value: str, order: list[str], block: Column,
+                   sep: str = ",", name: str = "running_concat") -> DataFrame:
+    """The values of each key so far joined by ``sep`` in ``order``, repeats kept.
+
+    The output of a key grows with its history (quadratic in total), so use it for short
+    histories; the final string alone is a grouped ``array_join`` over sorted values.
+    Each (key, block) joins its own part; earlier blocks contribute their whole parts.
+    """
+    part = [*keys, "_blk"]
+    d = df.withColumn("_blk", block).repartition(*part)
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_local", F.array_join(F.collect_list(F.col(value)).over(w), sep))
+    order_key = F.struct(*[F.col(c) for c in order])
+    totals = d.groupBy(*part).agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct(order_key.alias("o"), F.col(value).alias("v")))),
+        lambda s: s["v"]), sep).alias("_whole"))
+    pw = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(*[F.col(k).alias(f"_pk{j}") for j, k in enumerate(keys)],
+                          F.col("_blk").alias("_pblk"),
+                          F.array_join(F.collect_list("_whole").over(pw), sep).alias("_prior"),
+                          F.count(F.lit(1)).over(pw).alias("_np"))
+    cond = [d[k].eqNullSafe(prior[f"_pk{j}"]) for j, k in enumerate(keys)]
+    joined = d.join(prior, [*cond, d["_blk"] == prior["_pblk"]], "left")
+    return joined.select(*df.columns, F.when(F.coalesce("_np", F.lit(0)) > 0,
+                                             F.concat_ws(sep, "_prior", "_local"))
+                         .otherwise(F.col("_local")).alias(name))

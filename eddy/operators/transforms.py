@@ -50,3 +50,17 @@ def split_by_rule(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     marked = df.withColumn("reason", reason)
     return (marked.where(F.col("reason").isNull()).drop("reason"),
             marked.where(F.col("reason").isNotNull()))
+
+
+def sql(spark, query: str, **tables: DataFrame) -> DataFrame:
+    """Register ``tables`` as session views under their keyword names and run ``query``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def share_view(df: DataFrame, name: str) -> str:
+    """Publish ``df`` as a global view readable from every session of the application;
+    returns the qualified name to query (``global_temp.<name>``)."""
+    df.createOrReplaceGlobalTempView(name)
+    return f"global_temp.{name}"

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.maps import merge_attributes
 from eddy.sources.tables import table
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
@@ -96,9 +97,7 @@ def change_rows_flattened(spark: SparkSession, base: str) -> DataFrame:
 
 def before_image(after: Column, old: Column) -> Column:
     """``after`` with the changed columns set back to their ``old`` values."""
-    old = F.coalesce(old, F.create_map().cast("map<string,string>"))
-    kept = F.map_filter(after, lambda k, _: ~F.array_contains(F.map_keys(old), k))
-    return F.map_concat(kept, old)
+    return F.when(after.isNotNull(), merge_attributes(after, old))
 
 
 def change_before_images(spark: SparkSession, base: str) -> DataFrame:
