@@ -92,6 +92,29 @@ def activity_enrich(spark: SparkSession, base: str) -> DataFrame:
                          quarantine_path=scratch_path(spark, "activity_quarantine"))
 
 
+def reference_resolver(longitude: float) -> str:
+    """The location rule of the original service as a Python resolver (one call per key)."""
+    return "北京市" if longitude >= 100 else "深圳市"
+
+
+def activity_enrich_resolver(spark: SparkSession, base: str,
+                             resolver: Callable[[float], str] = reference_resolver,
+                             concurrency: int = 100, timeout_s: float = 3.0) -> DataFrame:
+    """Enrichment whose city comes from a resolver called on the executors.
+
+    The resolver stands for a remote location service: each Arrow batch calls it once
+    per distinct longitude with ``concurrency`` calls in flight; a failing or slow call
+    gives the city ''. Only the distinct longitudes cross into Python.
+    """
+    from eddy.operators.enrich import resolve
+    parsed = parse_messages(_msgs(spark, base))
+    valid = parsed.where(F.col("reason").isNull())
+    named = lookup(valid, table(spark, base, "activities"), "aid", "name", "activity_name")
+    located = resolve(named, ["longitude"], resolver, "city", fallback="",
+                      concurrency=concurrency, timeout_s=timeout_s)
+    return located.select(*MESSAGE_KEY, *EVENT, "activity_name", "city")
+
+
 def count_events(events: DataFrame) -> DataFrame:
     """Events per (city, aid, event_type); partial aggregation absorbs hot activities."""
     return events.groupBy("city", "aid", "event_type").agg(F.count(F.lit(1)).alias("cnt"))

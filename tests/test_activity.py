@@ -50,3 +50,7 @@ def test_resolver_errors_fall_back(spark):
     df = spark.createDataFrame([(101.0,), (99.0,), (-1.0,), (101.0,)], "longitude double")
     got = sorted(tuple(r) for r in resolve(df, ["longitude"], flaky, "city").collect())
     assert got == [(-1.0, ""), (99.0, "深圳市"), (101.0, "北京市"), (101.0, "北京市")]
+
+
+def test_enrichment_through_executor_resolver(spark, sf001):
+    check(activity.activity_enrich_resolver(spark, sf001), sf001, activity.ACTIVITY_ENRICH_SQL)
