@@ -82,16 +82,21 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_v{i}", F.lit(1) if a.value is None
                          else (F.col(a.value) if isinstance(a.value, str) else a.value))
+    unshuffled = d
     d = d.repartition(*part)
     if distinct_on:
         d = d.dropDuplicates([*part, *distinct_on])
+    # block totals: without redeliveries to drop, a map-side partial aggregate of the
+    # input, whose shuffle carries one row per (key, block) per task; with them, the
+    # deduplicated shuffle the windows use
+    source = d if distinct_on else unshuffled
     upper = Window.currentRow if frame == "inclusive" else -1
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_l{i}", _local(a.kind, F.col(f"_v{i}")).over(w))
 
     order_key = F.struct(*[F.col(c) for c in order])
-    totals = d.groupBy(*part).agg(*[
+    totals = source.groupBy(*part).agg(*[
         (F.min_by(F.col(f"_v{i}"), order_key) if a.kind == "first"
          else _local(a.kind, F.col(f"_v{i}"))).alias(f"_t{i}")
         for i, a in enumerate(aggs)])

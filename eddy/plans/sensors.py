@@ -16,6 +16,7 @@ from eddy import reports
 from eddy.functions.aggregates import geometric_mean
 from eddy.functions.text import render_reading
 from eddy.operators.running import (SEQ_BLOCK, Agg, count_windows, running, seq_block)
+from eddy.operators.sessions import gap_sessions
 from eddy.operators.transforms import require, select_tags, split_by_rule, tag
 from eddy.session import scratch_path, use_utc
 from eddy.sources.tables import table
@@ -274,22 +275,15 @@ def sensor_tumbling_partitioned_watermark(spark: SparkSession, base: str) -> Dat
 def sessions_of(df: DataFrame, keys: list[str], gap_ms: int,
                 block_ms: int = TIME_BLOCK_MS) -> DataFrame:
     """Event-time sessions per key: a reading more than ``gap_ms`` after the previous one
-    (in time order) opens a new session; one exactly ``gap_ms`` later joins it.
-
-    Two block-wise scans over time blocks replace a per-key sort of the whole key: the
-    first finds the previous time of each reading, the second numbers the sessions.
+    (in time order) opens a new session; one exactly ``gap_ms`` later joins it. The end is
+    the last reading plus the gap. Runs block-wise over time (:mod:`eddy.operators.sessions`).
     """
-    order = ["ts_ms", "seq"]
-    block = F.floor(F.col("ts_ms") / F.lit(block_ms))
-    prev = running(df, keys, order, [Agg("_prev", "max", "ts_ms")], block,
-                   frame="exclusive", distinct_on=["seq"])
-    starts = prev.withColumn("_start", F.when(
-        F.col("_prev").isNull() | (F.col("ts_ms") - F.col("_prev") > gap_ms), 1).otherwise(0))
-    numbered = running(starts, keys, order, [Agg("_session", "sum", "_start")], block)
-    return numbered.groupBy(*keys, "_session").agg(
-        F.timestamp_millis(F.min("ts_ms")).alias("session_start"),
-        F.timestamp_millis(F.max("ts_ms") + gap_ms).alias("session_end"),
-        F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("temp_sum")).drop("_session")
+    s = gap_sessions(df, keys, "ts_ms", gap_ms, block_ms,
+                     [F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("temp_sum")],
+                     tiebreak=["seq"], distinct_on=["seq"])
+    return s.select(*keys, F.timestamp_millis("session_first").alias("session_start"),
+                    F.timestamp_millis(F.col("session_last") + gap_ms).alias("session_end"),
+                    "n", "temp_sum")
 
 
 def sensor_sessions_event_time(spark: SparkSession, base: str) -> DataFrame:

@@ -77,3 +77,11 @@ def test_geometric_mean_sql_name(spark):
     assert abs(got - 4.528728688116765) < 1e-12
     got = spark.sql("SELECT geo_mean(CAST(id AS DOUBLE)) FROM range(1, 200)").first()[0]
     assert abs(got - 74.53169502473975) < 1e-9
+
+
+@pytest.mark.parametrize("block_ms", [1000, 4000, 60_000])
+def test_sessions_do_not_depend_on_block_size(spark, odd, block_ms):
+    from tests.oracle import check
+    r = spark.read.parquet(f"{odd}/readings.parquet").select(*sensors.READING)
+    check(sensors.sessions_of(r, ["sensor_id"], 5000, block_ms=block_ms), odd,
+          sensors.SENSOR_SESSIONS_EVENT_TIME_SQL)
