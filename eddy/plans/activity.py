@@ -162,13 +162,17 @@ def activity_daily_slices(spark: SparkSession, base: str, start: str = "2024-05-
     use_utc(spark)
     ev = valid_events(_msgs(spark, base))
     day = F.try_to_date(F.substring("event_time", 1, 10), "yyyy-MM-dd")
+    first = F.lit(start).cast("date")
+    # only days and types of the grid are counted, so the counts are bounded by the grid
+    # (days x event types) and safe to broadcast
     counts = (ev.select(day.alias("day"), "event_type")
+              .where(F.col("day").between(first, F.date_add(first, days - 1))
+                     & F.col("event_type").isin(*event_types))
               .groupBy("day", "event_type").agg(F.count(F.lit(1)).alias("events")))
     grid = (spark.range(days).select(
         F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("day"),
         F.explode(F.array(*[F.lit(t) for t in event_types])).alias("event_type")))
-    joined = grid.join(F.broadcast(counts.where(F.col("day").isNotNull())),
-                       ["day", "event_type"], "left")
+    joined = grid.join(F.broadcast(counts), ["day", "event_type"], "left")
     return joined.select(
         "day", F.col("event_type").cast("int").alias("event_type"),
         F.col("day").cast("timestamp").alias("slice_start"),

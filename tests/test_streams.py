@@ -208,3 +208,36 @@ def test_event_time_tumbling_window_fixture(spark, tmp):
     got = sorted((r.sensor_id, r.temp_sum) for r in spark.read.parquet(f"{tmp}/out").collect())
     assert got == [("a", 3.0), ("b", 3.0), ("c", 3.0), ("d", 1.0)]
     assert stream is not None
+
+
+def test_hash_names_from_a_column_and_client_sinks(spark, tmp):
+    from eddy.sinks.keyed import write_hash, write_hash_partitions
+    from eddy.sinks.search import index_documents
+    store = hash_table(spark, f"{tmp}/h")
+    rows = spark.createDataFrame([("h1", "a", "1", 1), ("h2", "a", "2", 2), ("h1", "a", "3", 3)],
+                                 "h string, f string, v string, p bigint")
+    write_hash(rows, store, F.col("h"), "f", "v", order="p")
+    assert sorted(rows_of(store.read().select("name", "field", "value"))) == [("h1", "a", "3"), ("h2", "a", "2")]
+
+    class FileClient:
+        """A stand-in for a key-value or search client that appends calls to a file."""
+
+        def __init__(self, path):
+            self.path = path
+
+        def hset(self, name, mapping):
+            with open(self.path, "a", encoding="utf-8") as f:
+                f.write(f"{name} {sorted(mapping.items())}\n")
+
+        def bulk(self, ops):
+            with open(self.path, "a", encoding="utf-8") as f:
+                for action, doc in ops:
+                    f.write(f"{action['index'].get('_id')} {doc['v']}\n")
+
+    log = f"{tmp}/calls.txt"
+    write_hash_partitions(rows.coalesce(1), lambda: FileClient(log), "h", "f", "v")
+    index_documents(rows.coalesce(1), lambda: FileClient(log), "readings", id_column="p")
+    with open(log, encoding="utf-8") as f:
+        calls = f.read().splitlines()
+    assert calls[0].startswith("h [('a', ")
+    assert calls[1:] == ["1 1", "2 2", "3 3"]
