@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (DoubleType, LongType, StructField, StructType)
 
@@ -74,3 +75,43 @@ def running_state(stream: DataFrame, keys: list[str], order: list[str],
 
     return stream.groupBy(*keys).applyInPandasWithState(
         fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def count_windows_state(stream: DataFrame, keys: list[str], order: str, value: str,
+                        size: int) -> DataFrame:
+    """Consecutive groups of ``size`` rows per key on a stream, in arrival order.
+
+    State per key is the open window only: its number, how many rows it has, the first
+    ``order`` value and the partial sum of ``value`` (null when all values were null).
+    A row is emitted when a window fills; an incomplete window waits in state. Pass
+    ``keys=[]`` for one window sequence over the whole stream (a single state key, serial
+    by definition). Output: keys, window_no, first_<order>, last_<order>, sum_<value>.
+    """
+    key_cols = keys or ["_all"]
+    src = stream if keys else stream.withColumn("_all", F.lit(0))
+    in_schema = {f.name: f for f in src.schema.fields}
+    out_schema = StructType(
+        [in_schema[k] for k in keys]
+        + [StructField("window_no", LongType()), StructField(f"first_{order}", LongType()),
+           StructField(f"last_{order}", LongType()), StructField(f"sum_{value}", DoubleType())])
+    state_schema = StructType([StructField("window_no", LongType()), StructField("n", LongType()),
+                               StructField("first", LongType()), StructField("total", DoubleType())])
+
+    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        window_no, n, first, total = state.get if state.exists else (1, 0, None, None)
+        out = []
+        for pos, x in zip(pdf[order].tolist(), pdf[value].tolist()):
+            if n == 0:
+                first, total = pos, None
+            if x is not None and x == x:
+                total = x if total is None else total + x
+            n += 1
+            if n == size:
+                out.append((*key[: len(keys)], window_no, first, pos, total))
+                window_no, n, first, total = window_no + 1, 0, None, None
+        state.update((window_no, n, first, total))
+        yield pd.DataFrame(out, columns=out_schema.fieldNames())
+
+    return src.groupBy(*key_cols).applyInPandasWithState(
+        fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)

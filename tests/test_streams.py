@@ -241,3 +241,20 @@ def test_hash_names_from_a_column_and_client_sinks(spark, tmp):
         calls = f.read().splitlines()
     assert calls[0].startswith("h [('a', ")
     assert calls[1:] == ["1 1", "2 2", "3 3"]
+
+
+def test_count_windows_in_state_equal_batch(spark, odd, tmp):
+    from eddy.plans import sensors
+    from eddy.sinks.files import stream_to_files
+    from eddy.streaming.state import count_windows_state
+    _split(spark, odd, "readings", tmp, 3, "seq")
+    r = table_stream(spark, tmp, "readings", max_files_per_trigger=1).select(*streams.READING).dropDuplicates(["seq"])
+    run_to_end(stream_to_files(count_windows_state(r, ["sensor_id"], "seq", "temperature", 3),
+                               f"{tmp}/out", f"{tmp}/ckpt", fmt="parquet"))
+    got = rows_of(spark.read.parquet(f"{tmp}/out"))
+    same_rows(got, rows_of(sensors.sensor_count_window(spark, odd)))
+    run_to_end(stream_to_files(count_windows_state(
+        table_stream(spark, tmp, "readings", max_files_per_trigger=1).select(*streams.READING)
+        .dropDuplicates(["seq"]), [], "seq", "temperature", 3), f"{tmp}/all", f"{tmp}/ckpt_all",
+        fmt="parquet"))
+    same_rows(rows_of(spark.read.parquet(f"{tmp}/all")), rows_of(sensors.sensor_count_window_all(spark, odd)))
