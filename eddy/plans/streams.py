@@ -542,3 +542,28 @@ def event_time_sessions_stream(readings: DataFrame, keys: list[str], gap: str, d
     rows = agg.select(*keys, F.col("s.start").alias("session_start"),
                       F.col("s.end").alias("session_end"), "n", "temp_sum")
     return stream_to_files(rows, out, checkpoint, fmt="parquet")
+
+
+# ---- activity enrichment as a stream --------------------------------------------------
+
+def enrich_stream(msgs: DataFrame, activities: DataFrame, out: str, quarantine: str,
+                  checkpoint: str, city: Callable[[Column], Column] = reference_city):
+    """Enriched events and quarantined messages, written per micro-batch.
+
+    Each batch writes into folders named by its batch id, replacing them on a replay, so
+    after a restart every message lies in exactly one place exactly once. The dimension is
+    read again for every batch, so renamed activities show up without a restart.
+    """
+    from eddy.plans.activity import enrich_events
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        from eddy.plans.activity import parse_messages
+        parsed = parse_messages(batch).persist()
+        (parsed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason")
+         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+        enriched = enrich_events(parsed.where(F.col("reason").isNull()).select(
+            *MESSAGE_KEY, "kafka_ts", "value"), activities, city)
+        enriched.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        parsed.unpersist()
+
+    return start_batches(msgs.dropDuplicates(MESSAGE_KEY), handle, checkpoint)

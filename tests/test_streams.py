@@ -258,3 +258,54 @@ def test_count_windows_in_state_equal_batch(spark, odd, tmp):
         .dropDuplicates(["seq"]), [], "seq", "temperature", 3), f"{tmp}/all", f"{tmp}/ckpt_all",
         fmt="parquet"))
     same_rows(rows_of(spark.read.parquet(f"{tmp}/all")), rows_of(sensors.sensor_count_window_all(spark, odd)))
+
+
+def _two_parts(spark, odd, name, tmp, order):
+    """Write a table in two halves; the second is published only when asked."""
+    df = spark.read.parquet(f"{odd}/{name}.parquet").repartitionByRange(2, order)
+    df.write.parquet(f"{tmp}/staged")
+    parts = sorted(f for f in os.listdir(f"{tmp}/staged") if f.startswith("part-"))
+    os.makedirs(f"{tmp}/{name}.parquet")
+    os.link(f"{tmp}/staged/{parts[0]}", f"{tmp}/{name}.parquet/{parts[0]}")
+    return lambda: os.link(f"{tmp}/staged/{parts[1]}", f"{tmp}/{name}.parquet/{parts[1]}")
+
+
+def test_counts_upsert_continues_after_restart(spark, odd, tmp):
+    from eddy.plans.activity import ACTIVITY_COUNTS_SQL
+    from tests.oracle import connect
+    publish_rest = _two_parts(spark, odd, "activity_msgs", tmp, "kafka_ts")
+    url = derby_url(f"{tmp}/db")
+    for _ in range(2):
+        run_to_end(streams.activity_counts_to_jdbc(table_stream(spark, tmp, "activity_msgs"), url,
+                                                   "COUNTS", f"{tmp}/ckpt", properties=DERBY_PROPERTIES))
+        if not os.path.exists(f"{tmp}/published"):
+            publish_rest()
+            os.makedirs(f"{tmp}/published")
+    got = rows_of(read_jdbc(spark, url, "COUNTS", DERBY_PROPERTIES).select("city", "aid", "event_type", "cnt"))
+    same_rows(got, [tuple(r) for r in connect(odd).execute(ACTIVITY_COUNTS_SQL).fetchall()])
+
+
+def test_word_hash_survives_stop_and_restart(spark, odd, tmp):
+    publish_rest = _two_parts(spark, odd, "text_lines", tmp, "ingest_ts")
+    store = hash_table(spark, f"{tmp}/hash")
+    lines = lambda: table_stream(spark, tmp, "text_lines").dropDuplicates(["src", "pos"])
+    run_to_end(streams.word_totals_to_hash_job(lines(), store, "w", f"{tmp}/ckpt"))
+    publish_rest()
+    run_to_end(streams.word_totals_to_hash_job(lines(), store, "w", f"{tmp}/ckpt"))
+    run_to_end(streams.word_totals_to_hash_job(lines(), store, "w", f"{tmp}/ckpt"))
+    from tests.oracle import connect
+    exp = connect(odd).execute(streams.WORD_TOTALS_TO_HASH_SQL).fetchall()
+    same_rows(rows_of(read_hash(store, "w")), [tuple(r) for r in exp])
+
+
+def test_enrich_stream_lands_every_message_once(spark, odd, tmp):
+    from eddy.plans import activity
+    _split(spark, odd, "activity_msgs", tmp, 3, "kafka_ts")
+    msgs = lambda: table_stream(spark, tmp, "activity_msgs", max_files_per_trigger=1)
+    dim = spark.read.parquet(f"{odd}/activities.parquet")
+    run_to_end(streams.enrich_stream(msgs(), dim, f"{tmp}/out", f"{tmp}/q", f"{tmp}/ckpt"))
+    run_to_end(streams.enrich_stream(msgs(), dim, f"{tmp}/out", f"{tmp}/q", f"{tmp}/ckpt"))
+    got = rows_of(spark.read.parquet(f"{tmp}/out").drop("batch"))
+    same_rows(got, rows_of(activity.activity_enrich(spark, odd)))
+    bad = spark.read.parquet(f"{tmp}/q").drop("batch")
+    same_rows(rows_of(bad), rows_of(activity.activity_bad_messages(spark, odd)))
