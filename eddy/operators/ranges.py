@@ -80,7 +80,7 @@ def first_match_segments(ranges: DataFrame, lo: str, hi: str, priority: str,
     ranges is constant, so the range with the lowest ``priority`` covering the segment's
     first address covers all of it. The result has columns ``lo``, ``hi`` (renamed
     ``_seg_lo``, ``_seg_hi``), ``priority`` and ``payload``, with no overlaps. This works on
-    the range table only, which is a reference table of bounded size.
+    the range table only, which is a lookup table of bounded size.
     """
     ranges = valid_ranges(ranges, lo, hi).select(lo, hi, priority, *payload)
     bounds = (ranges.select(F.col(lo).alias("_b"))

@@ -3,7 +3,7 @@ a quarantine, URL query parameters, and the top paths of each city.
 
 Log lines are ``yyyyMMddHHmmss|address|method|url|status|bytes|agent``. Addresses are
 matched to the rules of ``ip_ranges`` (inclusive ``seg_start``..``seg_end``) by the binned
-range join of :mod:`eddy.operators.ranges`; the rules table is a reference table and is
+range join of :mod:`eddy.operators.ranges`; the rules table is a lookup table and is
 broadcast after its size is checked, so the log is never shuffled for the join.
 """
 

@@ -27,8 +27,8 @@ ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
 EVENT = ["uid", "aid", "event_time", "event_type", "longitude", "latitude"]
 
 
-def reference_city(longitude: Column) -> Column:
-    """The location rule of the original service: 北京市 from longitude 100 east, else 深圳市."""
+def longitude_city(longitude: Column) -> Column:
+    """The default location rule: 北京市 from longitude 100 east, else 深圳市."""
     return F.when(longitude >= 100, F.lit("北京市")).otherwise(F.lit("深圳市"))
 
 
@@ -53,7 +53,7 @@ def parse_messages(msgs: DataFrame) -> DataFrame:
                     lon.alias("longitude"), lat.alias("latitude"), reason.alias("reason"))
 
 
-def valid_events(msgs: DataFrame, city: Callable[[Column], Column] = reference_city) -> DataFrame:
+def valid_events(msgs: DataFrame, city: Callable[[Column], Column] = longitude_city) -> DataFrame:
     parsed = parse_messages(msgs)
     return (parsed.where(F.col("reason").isNull()).drop("reason")
             .withColumn("city", city(F.col("longitude"))))
@@ -70,7 +70,7 @@ def activity_bad_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enrich_events(msgs: DataFrame, activities: DataFrame,
-                  city: Callable[[Column], Column] = reference_city,
+                  city: Callable[[Column], Column] = longitude_city,
                   quarantine_path: str | None = None) -> DataFrame:
     """Valid events with ``activity_name`` (or 'NotFound') and ``city``.
 
@@ -92,13 +92,13 @@ def activity_enrich(spark: SparkSession, base: str) -> DataFrame:
                          quarantine_path=scratch_path(spark, "activity_quarantine"))
 
 
-def reference_resolver(longitude: float) -> str:
-    """The location rule of the original service as a Python resolver (one call per key)."""
+def longitude_resolver(longitude: float) -> str:
+    """The default location rule as a Python resolver (one call per key)."""
     return "北京市" if longitude >= 100 else "深圳市"
 
 
 def activity_enrich_resolver(spark: SparkSession, base: str,
-                             resolver: Callable[[float], str] = reference_resolver,
+                             resolver: Callable[[float], str] = longitude_resolver,
                              concurrency: int = 100, timeout_s: float = 3.0) -> DataFrame:
     """Enrichment whose city comes from a resolver called on the executors.
 

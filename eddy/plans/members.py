@@ -1,7 +1,7 @@
 """Member table jobs: filters, joins to countries, set operations, sorts, samples,
 aggregates, list reshaping, a cleaning pass and exports to files and databases.
 
-``countries`` is a reference table: it is broadcast after its size is checked.
+``countries`` is a lookup table: it is broadcast after its size is checked.
 ``members`` may hold exact duplicate rows (same member_id); jobs that promise one row
 per member drop them with a hash shuffle on member_id, never a sort of the whole table.
 """

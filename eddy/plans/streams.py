@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import double_text, render_reading
 from eddy.operators.transforms import require
-from eddy.plans.activity import MESSAGE_KEY, count_events, reference_city, valid_events
+from eddy.plans.activity import MESSAGE_KEY, count_events, longitude_city, valid_events
 from eddy.plans.changes import latest_images, parse_changes, row_images
 from eddy.plans.words import LINE_KEY, word_rows
-from eddy.session import scratch_path
+from eddy.session import scratch_path, use_utc
 from eddy.sinks.files import stream_to_files
 from eddy.sinks.jdbc import DERBY_PROPERTIES, derby_url, upsert_jdbc
 from eddy.sinks.keyed import (KeyedTable, hash_table, last_per_key, list_folders, read_hash,
@@ -286,7 +286,7 @@ def activity_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activity_counts_to_jdbc(msgs: DataFrame, url: str, table: str, checkpoint: str,
-                            city: Callable[[Column], Column] = reference_city,
+                            city: Callable[[Column], Column] = longitude_city,
                             properties: dict | None = None, dialect: str = "derby"):
     """Counts per (city, aid, event_type) upserted after each micro-batch.
 
@@ -314,7 +314,7 @@ def composite_field(*parts: Column) -> Column:
 
 
 def activity_counts_to_hash(msgs: DataFrame, store: KeyedTable, name: str, checkpoint: str,
-                            city: Callable[[Column], Column] = reference_city):
+                            city: Callable[[Column], Column] = longitude_city):
     counts = count_events(valid_events(msgs, city)).select(
         composite_field(F.col("city"), F.col("aid"), F.col("event_type")).alias("field"),
         F.col("cnt").cast("string").alias("value"))
@@ -394,6 +394,7 @@ def land_changes(msgs: DataFrame, out: str, checkpoint: str):
 
 
 def change_landing_by_date(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
     work = scratch_path(spark, "change_landing")
     run_to_end(land_changes(table_stream(spark, base, "change_msgs"), f"{work}/landing",
                             f"{work}/checkpoint"))
@@ -547,7 +548,7 @@ def event_time_sessions_stream(readings: DataFrame, keys: list[str], gap: str, d
 # ---- activity enrichment as a stream --------------------------------------------------
 
 def enrich_stream(msgs: DataFrame, activities: DataFrame, out: str, quarantine: str,
-                  checkpoint: str, city: Callable[[Column], Column] = reference_city):
+                  checkpoint: str, city: Callable[[Column], Column] = longitude_city):
     """Enriched events and quarantined messages, written per micro-batch.
 
     Each batch writes into folders named by its batch id, replacing them on a replay, so

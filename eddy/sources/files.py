@@ -31,7 +31,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def from_rows(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
-    """Literal records, for small reference inputs such as parameters."""
+    """Literal records, for small lookup inputs such as parameters."""
     return spark.createDataFrame(rows, schema)
 
 
