@@ -89,3 +89,56 @@ def test_url_params_and_reencode(spark, tmp):
     queries = dict(access.url_query_reencode(spark, tmp).collect())
     assert queries == {0: "a=1&b=x+y&c=%E4%B8%AD&d&e=%252&f=%25zz",
                        2: "k=v%2A~%C3%A9&k=2%3F"}
+
+
+def _query_pieces(url: str) -> list[str]:
+    query = url.split("?", 1)[1].split("#", 1)[0]
+    return [p for p in query.split("&") if p]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_url_jobs_match_python_codecs(spark, request, which):
+    from urllib.parse import quote_plus, unquote_plus
+    base = request.getfixturevalue(which)
+    lines = spark.read.parquet(f"{base}/access_log.parquet").collect()
+    params, queries = [], []
+    for r in lines:
+        f = r["line"].split("|")
+        if len(f) != 7 or "?" not in f[3]:
+            continue
+        pieces = _query_pieces(f[3])
+        encoded = []
+        for i, p in enumerate(pieces, 1):
+            name, eq, value = p.partition("=")
+            dn = unquote_plus(name, errors="replace")
+            dv = unquote_plus(value, errors="replace") if eq else None
+            params.append((r["log_id"], i, dn, dv, p))
+            enc = quote_plus(dn, safe="-_.~")
+            encoded.append(enc + "=" + quote_plus(dv, safe="-_.~") if eq else enc)
+        queries.append((r["log_id"], "&".join(encoded)))
+    from tests.oracle import same_rows
+    same_rows(rows_of(access.url_query_params(spark, base)), params)
+    same_rows(rows_of(access.url_query_reencode(spark, base)), queries)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_parse_quarantine_matches_python(spark, request, which, tmp):
+    import datetime as dt
+    import re
+    base = request.getfixturevalue(which)
+    good = []
+    for r in spark.read.parquet(f"{base}/access_log.parquet").collect():
+        f = r["line"].split("|")
+        if len(f) != 7 or not re.fullmatch(r"[0-9]{14}", f[0]):
+            continue
+        try:
+            ts = dt.datetime.strptime(f[0], "%Y%m%d%H%M%S")
+        except ValueError:
+            continue
+        if not (re.fullmatch(r"[0-9]+", f[1]) and int(f[1]) <= 4294967295):
+            continue
+        if not (re.fullmatch(r"[0-9]+", f[4]) and re.fullmatch(r"[0-9]+", f[5])):
+            continue
+        good.append((r["log_id"], ts, int(f[1]), f[2], f[3], int(f[4]), int(f[5]), f[6]))
+    from tests.oracle import same_rows
+    same_rows(rows_of(access.access_log_parse_quarantine(spark, base, f"{tmp}/q")), good)
