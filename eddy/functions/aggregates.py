@@ -1,7 +1,6 @@
 """Aggregate functions composed from built-ins, so they keep Spark's partial aggregation."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -34,8 +33,9 @@ def register_geometric_mean(spark: SparkSession, name: str = "geo_mean") -> None
     function: it receives each group's values in Arrow batches. It has no partial stage,
     so DataFrame code should prefer :func:`geometric_mean`.
     """
-    @F.pandas_udf(DoubleType())
-    def geo_mean(values: pd.Series) -> float:
+    from eddy.functions.udfs import register_aggregate
+
+    def geo_mean(values):
         v = values.dropna().to_numpy(dtype="float64")
         if v.size == 0:
             return None
@@ -47,4 +47,4 @@ def register_geometric_mean(spark: SparkSession, name: str = "geo_mean") -> None
             return float("nan")
         return float(np.exp(np.log(np.abs(v)).mean()))
 
-    spark.udf.register(name, geo_mean)
+    register_aggregate(spark, name, geo_mean, DoubleType())

@@ -25,6 +25,20 @@ def register_scalar(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd
     return udf
 
 
+def register_aggregate(spark: SparkSession, name: str, fn: Callable[[pd.Series], object],
+                       return_type: DataType | str):
+    """Register ``fn`` (a group's values -> one value) as an aggregate callable from SQL.
+
+    It is a grouped-aggregate pandas function: Spark ships every value of a group to one
+    Python worker, with no partial stage. Compose built-in aggregates instead where the
+    logic allows, so hot groups are reduced map-side.
+    """
+    from pyspark.sql.functions import PandasUDFType
+    udf = F.pandas_udf(fn, return_type, PandasUDFType.GROUPED_AGG)
+    spark.udf.register(name, udf)
+    return udf
+
+
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: StructType | str) -> DataFrame:
     """One input row to any number of output rows, through Arrow batches."""
     names = [f.name for f in _fields(df, schema)]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy import reports
-from eddy.functions.aggregates import geometric_mean
+from eddy.functions.aggregates import geometric_mean, register_geometric_mean
 from eddy.functions.text import render_reading
 from eddy.operators.running import (SEQ_BLOCK, Agg, count_windows, running, seq_block)
 from eddy.operators.sessions import gap_sessions
@@ -115,7 +115,12 @@ def sensor_count_window_all(spark: SparkSession, base: str) -> DataFrame:
 # ---- plain aggregates --------------------------------------------------------------------
 
 def sensor_geometric_mean(spark: SparkSession, base: str) -> DataFrame:
-    """Geometric mean of each sensor's non-null temperatures."""
+    """Geometric mean of each sensor's non-null temperatures.
+
+    The job computes it with the mergeable built-in form and also registers the SQL name
+    ``geo_mean`` in the session, so the same aggregate is callable from SQL.
+    """
+    register_geometric_mean(spark, "geo_mean")
     r = unique_readings(readings(spark, base).select(*READING))
     return r.groupBy("sensor_id").agg(geometric_mean("temperature").alias("geo_mean"),
                                       F.count("temperature").alias("n"))

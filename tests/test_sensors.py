@@ -85,3 +85,12 @@ def test_sessions_do_not_depend_on_block_size(spark, odd, block_ms):
     r = spark.read.parquet(f"{odd}/readings.parquet").select(*sensors.READING)
     check(sensors.sessions_of(r, ["sensor_id"], 5000, block_ms=block_ms), odd,
           sensors.SENSOR_SESSIONS_EVENT_TIME_SQL)
+
+
+def test_geometric_mean_job_and_sql_name_agree(spark, sf001):
+    from tests.oracle import rows_of, same_rows
+    job = rows_of(sensors.sensor_geometric_mean(spark, sf001))
+    spark.read.parquet(f"{sf001}/readings.parquet").dropDuplicates(["seq"]).createOrReplaceTempView("r")
+    by_sql = rows_of(spark.sql(
+        "SELECT sensor_id, geo_mean(temperature), count(temperature) FROM r GROUP BY sensor_id"))
+    same_rows(job, by_sql)
