@@ -89,8 +89,8 @@ def test_sessions_do_not_depend_on_block_size(spark, odd, block_ms):
 
 def test_geometric_mean_job_and_sql_name_agree(spark, sf001):
     from tests.oracle import rows_of, same_rows
-    job = rows_of(sensors.sensor_geometric_mean(spark, sf001))
+    job = rows_of(sensors.sensor_geometric_mean(spark, sf001).select("sensor_id", "geo_mean"))
     spark.read.parquet(f"{sf001}/readings.parquet").dropDuplicates(["seq"]).createOrReplaceTempView("r")
-    by_sql = rows_of(spark.sql(
-        "SELECT sensor_id, geo_mean(temperature), count(temperature) FROM r GROUP BY sensor_id"))
+    # a grouped pandas aggregate cannot share its SELECT with built-in aggregates
+    by_sql = rows_of(spark.sql("SELECT sensor_id, geo_mean(temperature) FROM r GROUP BY sensor_id"))
     same_rows(job, by_sql)
