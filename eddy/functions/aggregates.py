@@ -31,7 +31,8 @@ def register_geometric_mean(spark: SparkSession, name: str = "geo_mean") -> None
 
     SQL functions cannot hold aggregates, so the SQL name is a grouped-aggregate pandas
     function: it receives each group's values in Arrow batches. It has no partial stage,
-    so DataFrame code should prefer :func:`geometric_mean`.
+    so DataFrame code should prefer :func:`geometric_mean`. Arrow hands a NaN result back
+    as null, so an odd number of negative values gives null here instead of NaN.
     """
     from eddy.functions.udfs import register_aggregate
 

@@ -93,4 +93,5 @@ def test_geometric_mean_job_and_sql_name_agree(spark, sf001):
     spark.read.parquet(f"{sf001}/readings.parquet").dropDuplicates(["seq"]).createOrReplaceTempView("r")
     # a grouped pandas aggregate cannot share its SELECT with built-in aggregates
     by_sql = rows_of(spark.sql("SELECT sensor_id, geo_mean(temperature) FROM r GROUP BY sensor_id"))
-    same_rows(job, by_sql)
+    # Arrow returns the pandas aggregate's NaN (odd number of negatives) as null
+    same_rows([(k, None if v == "nan" else v) for k, v in job], by_sql)
