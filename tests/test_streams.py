@@ -309,3 +309,31 @@ def test_enrich_stream_lands_every_message_once(spark, odd, tmp):
     same_rows(got, rows_of(activity.activity_enrich(spark, odd)))
     bad = spark.read.parquet(f"{tmp}/q").drop("batch")
     same_rows(rows_of(bad), rows_of(activity.activity_bad_messages(spark, odd)))
+
+
+def test_activity_fixture_counts_through_update_path(spark, tmp):
+    import datetime as dt
+    # the nine example events of one day, all at latitude 39.904030
+    events = [("u001", "A1", "12:02:01", 1, "101"), ("u002", "A1", "12:02:01", 2, "99"),
+              ("u003", "A1", "12:02:04", 1, "99"), ("u004", "A2", "12:02:02", 1, "101"),
+              ("u005", "A2", "12:02:02", 2, "102"), ("u006", "A2", "12:02:02", 2, "99"),
+              ("u007", "A3", "12:02:03", 1, "88"), ("u007", "A3", "12:02:03", 3, "89"),
+              ("u008", "A3", "12:02:03", 3, "100")]
+    schema = "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
+    t0 = dt.datetime(2020, 1, 1, 12, 2, 5)
+    for batch in range(2):  # sent twice, as two files and two micro-batches
+        rows = [(0, batch * 100 + i, t0, f"{u},{a},2020-01-01 {t},{e},{lon},39.904030")
+                for i, (u, a, t, e, lon) in enumerate(events)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp}/in/b={batch}")
+    expected_city = {"u001": "北京市", "u002": "深圳市", "u003": "深圳市", "u004": "北京市",
+                     "u005": "北京市", "u006": "深圳市", "u008": "北京市"}
+    from eddy.plans.activity import valid_events
+    cities = {r.uid: r.city for r in valid_events(spark.read.parquet(f"{tmp}/in/b=0")).collect()}
+    assert {k: v for k, v in cities.items() if k != "u007"} == expected_city
+    store = hash_table(spark, f"{tmp}/hash")
+    msgs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/in/b=*")
+    q = run_to_end(streams.activity_counts_to_hash(msgs, store, "counts", f"{tmp}/ckpt"))
+    assert len(q.recentProgress) >= 2
+    got = dict(rows_of(read_hash(store, "counts")))
+    assert len(got) == 9 and set(got.values()) == {"2"}
+    assert got["北京市_A1_1"] == "2" and got["深圳市_A3_3"] == "2"
