@@ -495,16 +495,19 @@ SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset
 
 # ---- per-record running values in keyed state ----------------------------------------
 
-def word_running_totals_stream(lines: DataFrame, out: str, checkpoint: str):
+def word_running_totals_stream(lines: DataFrame, out: str, checkpoint: str,
+                               buckets: int | None = 64):
     """Each word occurrence with the running total of its word, kept in per-word state.
 
     Lines are (src, pos, ingest_ts, line) with redeliveries already dropped; within a
-    micro-batch occurrences are taken in (ingest_ts, src, pos, word_no) order.
+    micro-batch occurrences are taken in (ingest_ts, src, pos, word_no) order. Words are
+    many, so their totals are held in ``buckets`` state groups (None: one group per word).
     """
     from eddy.streaming.state import running_state
     occ = word_rows(lines, keep=["ingest_ts", "src", "pos"])
     totals = running_state(occ, ["word"], ["ingest_ts", "src", "pos", "word_no"],
-                           [("total", "rows", None)], ["src", "pos", "word_no", "word"])
+                           [("total", "rows", None)], ["src", "pos", "word_no", "word"],
+                           buckets=buckets)
     return stream_to_files(totals, out, checkpoint, fmt="parquet")
 
 

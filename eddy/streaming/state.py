@@ -10,25 +10,45 @@ it grows with the number of keys, not with the stream.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (DoubleType, LongType, StructField, StructType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 KINDS = ("sum", "count", "rows", "min", "max")
 
 
+def _step(kind: str, cur, x):
+    if kind == "rows":
+        return (cur or 0) + 1
+    if kind == "count":
+        return (cur or 0) + (x is not None)
+    if x is None:
+        return cur
+    if cur is None:
+        return float(x)
+    if kind == "sum":
+        return cur + x
+    return min(cur, x) if kind == "min" else max(cur, x)
+
+
 def running_state(stream: DataFrame, keys: list[str], order: list[str],
-                  aggs: list[tuple[str, str, str | None]], out_columns: list[str]) -> DataFrame:
+                  aggs: list[tuple[str, str, str | None]], out_columns: list[str],
+                  buckets: int | None = None) -> DataFrame:
     """Add running aggregates per key to a stream, one output row per input row.
 
     ``aggs`` holds (output name, kind, value column) with kind in sum, count (non-null
     values), rows, min and max; values are doubles, counts longs. ``out_columns`` are the
     input columns kept in the output. Order within a micro-batch follows ``order``; across
     micro-batches it is arrival order.
+
+    With ``buckets`` the keys are hashed into that many state groups, each holding the
+    accumulators of all its keys, so Python runs once per bucket and micro-batch instead
+    of once per key; use it when keys are many and small (words, users).
     """
     for _n, kind, _v in aggs:
         if kind not in KINDS:
@@ -73,8 +93,35 @@ def running_state(stream: DataFrame, keys: list[str], order: list[str],
             out[name] = results[i]
         yield out
 
-    return stream.groupBy(*keys).applyInPandasWithState(
-        fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    if not buckets:
+        return stream.groupBy(*keys).applyInPandasWithState(
+            fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+    def fold_bucket(_bucket, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        table = json.loads(state.get[0]) if state.exists else {}
+        key_values = [pdf[k].tolist() for k in keys]
+        values = [pdf[v].tolist() if v else None for _n, _k, v in aggs]
+        results = [[] for _ in aggs]
+        for row in range(len(pdf)):
+            key = json.dumps([kv[row] for kv in key_values], default=str, ensure_ascii=False)
+            acc = table.get(key) or [None] * len(aggs)
+            for i, (_n, kind, _v) in enumerate(aggs):
+                x = values[i][row] if values[i] is not None else None
+                acc[i] = _step(kind, acc[i], None if x is None or x != x else x)
+                results[i].append(acc[i])
+            table[key] = acc
+        state.update((json.dumps(table, ensure_ascii=False),))
+        out = pd.DataFrame({c: pdf[c].tolist() for c in out_columns})
+        for i, (name, _k, _v) in enumerate(aggs):
+            out[name] = results[i]
+        yield out
+
+    bucketed = stream.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
+    return bucketed.groupBy("_bucket").applyInPandasWithState(
+        fold_bucket, out_schema, StructType([StructField("table", StringType())]), "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def count_windows_state(stream: DataFrame, keys: list[str], order: str, value: str,

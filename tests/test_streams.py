@@ -174,7 +174,7 @@ def test_word_running_totals_in_state_equal_batch(spark, tmp):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp}/text_lines.parquet/b={i}")
     lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
              .parquet(f"{tmp}/text_lines.parquet/b=*").dropDuplicates(["src", "pos"]))
-    run_to_end(streams.word_running_totals_stream(lines, f"{tmp}/out", f"{tmp}/ckpt"))
+    run_to_end(streams.word_running_totals_stream(lines, f"{tmp}/out", f"{tmp}/ckpt", buckets=None))
     got = rows_of(spark.read.parquet(f"{tmp}/out").select("src", "pos", "word_no", "word", "total"))
     same_rows(got, rows_of(words.word_running_totals(spark, tmp)))
     assert ("f0", 2, 2, "a", 3) in got  # "a\tb" is one word
@@ -337,3 +337,12 @@ def test_activity_fixture_counts_through_update_path(spark, tmp):
     got = dict(rows_of(read_hash(store, "counts")))
     assert len(got) == 9 and set(got.values()) == {"2"}
     assert got["北京市_A1_1"] == "2" and got["深圳市_A3_3"] == "2"
+
+
+def test_bucketed_state_equals_batch_on_the_feed(spark, odd, tmp):
+    buckets = 7
+    _split(spark, odd, "text_lines", tmp, 3, "ingest_ts")
+    lines = table_stream(spark, tmp, "text_lines", max_files_per_trigger=1).dropDuplicates(["src", "pos"])
+    run_to_end(streams.word_running_totals_stream(lines, f"{tmp}/out", f"{tmp}/ckpt", buckets=buckets))
+    got = rows_of(spark.read.parquet(f"{tmp}/out").select("src", "pos", "word_no", "word", "total"))
+    same_rows(got, rows_of(words.word_running_totals(spark, odd)))
