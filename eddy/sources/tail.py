@@ -7,13 +7,16 @@ Byte ranges become input partitions read in parallel on the executors; a large r
 cut into chunks, and a chunk starts at the first line beginning inside it, as Hadoop line
 readers do, so a line crossing a chunk edge is read once. Only the last few bytes of each
 file are read on the Spark driver, to find that newline. A file that shrinks fails the
-query rather than silently re-reading it. Files must sit on storage every executor sees.
+query rather than silently re-reading it. Paths go through pyarrow's file systems (local
+paths, ``hdfs://``, ``s3://`` and others it supports), so the files can sit on any shared
+storage the executors reach.
 """
 
 from __future__ import annotations
 
 import fnmatch
-import os
+
+import pyarrow.fs as pafs
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -30,9 +33,9 @@ class ByteRange(InputPartition):
         self.range_end = range_end
 
 
-def _complete_length(path: str, size: int) -> int:
+def _complete_length(fs, path: str, size: int) -> int:
     """Bytes up to and including the last newline of the first ``size`` bytes."""
-    with open(path, "rb") as f:
+    with fs.open_input_file(path) as f:
         pos = size
         while pos > 0:
             lo = max(0, pos - _TAIL_PROBE)
@@ -45,25 +48,65 @@ def _complete_length(path: str, size: int) -> int:
     return 0
 
 
+_READ = 1 << 20
+
+
+def _after_newline(f, pos: int, limit: int) -> int:
+    """The offset just after the first newline at or after ``pos`` (``limit`` if none)."""
+    f.seek(pos)
+    while pos < limit:
+        block = f.read(min(_READ, limit - pos))
+        if not block:
+            break
+        i = block.find(b"\n")
+        if i >= 0:
+            return pos + i + 1
+        pos += len(block)
+    return limit
+
+
+def _lines(f, pos: int, stop: int, limit: int):
+    """(offset, bytes) of every line starting in [pos, stop); lines may run up to ``limit``,
+    which always sits just after a newline."""
+    f.seek(pos)
+    buf, at = b"", 0
+    while pos < stop:
+        i = buf.find(b"\n", at)
+        if i < 0:
+            block = f.read(min(_READ, limit - pos - (len(buf) - at)))
+            if not block:
+                break
+            buf, at = buf[at:] + block, 0
+            continue
+        yield pos, buf[at:i]
+        pos += i + 1 - at
+        at = i + 1
+
+
 class TailReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.root = options["path"]
         self.pattern = options.get("pattern", "*")
         self.chunk = int(options.get("chunkBytes", CHUNK_BYTES))
 
-    def _files(self) -> list[str]:
-        found = []
-        for folder, _dirs, names in os.walk(self.root):
-            for n in names:
-                if fnmatch.fnmatch(n, self.pattern) and not n.startswith((".", "_")):
-                    found.append(os.path.join(folder, n))
-        return sorted(found)
+    def _files(self):
+        root_uri = self.root.rstrip("/")
+        fs, root = pafs.FileSystem.from_uri(root_uri)
+        # scheme and host of the root URI, so offset keys stay full URIs
+        base = root_uri[: len(root_uri) - len(root.rstrip("/"))] if root_uri.endswith(
+            root.rstrip("/")) else ""
+        infos = fs.get_file_info(pafs.FileSelector(root, recursive=True))
+        found = [i for i in infos if i.type == pafs.FileType.File
+                 and fnmatch.fnmatch(i.base_name, self.pattern)
+                 and not i.base_name.startswith((".", "_"))]
+        return fs, base, sorted(found, key=lambda i: i.path)
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        return {p: _complete_length(p, os.path.getsize(p)) for p in self._files()}
+        fs, base, files = self._files()
+        return {base + i.path: _complete_length(fs, i.path, i.size) for i in files}
 
     def partitions(self, start: dict, end: dict):
         parts = []
@@ -76,21 +119,14 @@ class TailReader(DataSourceStreamReader):
         return parts
 
     def read(self, part: ByteRange):
-        with open(part.path, "rb") as f:
+        fs, path = pafs.FileSystem.from_uri(part.path)
+        with fs.open_input_file(path) as f:
             pos = part.start
-            f.seek(pos)
             if pos != part.range_start:
                 # the line holding byte pos-1 belongs to the previous chunk
-                f.seek(pos - 1)
-                f.readline()
-                pos = f.tell()
-            while pos < part.end and pos < part.range_end:
-                raw = f.readline()
-                if not raw:
-                    break
-                yield (part.path, pos, raw[:-1].decode("utf-8", errors="replace")
-                       if raw.endswith(b"\n") else raw.decode("utf-8", errors="replace"))
-                pos += len(raw)
+                pos = _after_newline(f, pos - 1, part.range_end)
+            for offset, raw in _lines(f, pos, min(part.end, part.range_end), part.range_end):
+                yield (part.path, offset, raw.decode("utf-8", errors="replace"))
 
     def commit(self, end: dict) -> None:
         pass

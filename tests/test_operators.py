@@ -111,3 +111,24 @@ def test_number_checks(spark):
     assert got == [(0, 0), (4294967295, None), (None, None), (12, 12), (None, -1), (None, None),
                    (None, None), (None, None), (None, None), (2147483648, None),
                    (None, -2147483648)]
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.text(alphabet=st.characters(blacklist_characters="\n", blacklist_categories=("Cs",)),
+                              max_size=12), max_size=30),
+       tail=st.text(alphabet="ab", max_size=5), chunk=st.integers(1, 40), cut=st.integers(0, 200))
+def test_tail_reader_delivers_each_complete_line_once(tmp_path_factory, lines, tail, chunk, cut):
+    from eddy.sources.tail import TailReader
+    folder = tmp_path_factory.mktemp("tail")
+    data = "".join(f"{x}\n" for x in lines).encode("utf-8")
+    path = folder / "f.txt"
+    path.write_bytes(data[: min(cut, len(data))])
+    reader = TailReader({"path": str(folder), "chunkBytes": str(chunk)})
+    got, start = [], {}
+    for _ in range(2):  # before and after the rest of the file arrives
+        end = reader.latestOffset()
+        for part in reader.partitions(start, end):
+            got.extend(line for _f, _o, line in reader.read(part))
+        start = end
+        path.write_bytes(data + tail.encode("utf-8"))
+    assert got == lines
