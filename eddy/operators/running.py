@@ -69,6 +69,16 @@ def _combine(kind: str, local: Column, prior: Column, has_prior: Column) -> Colu
     raise ValueError(f"unsupported running aggregate: {kind}")
 
 
+def _keyed(df: DataFrame, keys: list[str], block: Column) -> tuple[DataFrame, list[str]]:
+    """Add the block and, with keys, one struct of them: structs compare equal when their
+    null fields match, so grouping and joining on it are null-safe plain equalities and
+    keep the hash partitioning of the block shuffle."""
+    d = df.withColumn("_blk", block)
+    if not keys:
+        return d, ["_blk"]
+    return d.withColumn("_key", F.struct(*[F.col(k) for k in keys])), ["_key", "_blk"]
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
             block: Column, frame: str = "inclusive",
             distinct_on: list[str] | None = None) -> DataFrame:
@@ -77,8 +87,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     ``order`` must be unique within a key. ``distinct_on`` drops exact redeliveries
     (rows equal on those columns) inside the same shuffle that groups the blocks.
     """
-    part = [*keys, "_blk"]
-    d = df.withColumn("_blk", block)
+    d, part = _keyed(df, keys, block)
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_v{i}", F.lit(1) if a.value is None
                          else (F.col(a.value) if isinstance(a.value, str) else a.value))
@@ -100,24 +109,20 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         (F.min_by(F.col(f"_v{i}"), order_key) if a.kind == "first"
          else _local(a.kind, F.col(f"_v{i}"))).alias(f"_t{i}")
         for i, a in enumerate(aggs)])
-    pw = (Window.partitionBy(*keys).orderBy("_blk")
-          .rowsBetween(Window.unboundedPreceding, -1))
+    pw = Window.partitionBy(*part[:-1]).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     merge = {"sum": F.sum, "count": F.sum, "rows": F.sum, "min": F.min, "max": F.max}
     prior = totals.select(
-        *[F.col(k).alias(f"_pk{j}") for j, k in enumerate(keys)],
-        F.col("_blk").alias("_pblk"),
+        *part,
         (F.count(F.lit(1)).over(pw) > 0).alias("_has_prior"),
         *[(F.first(f"_t{i}", ignorenulls=False).over(pw) if a.kind == "first"
            else merge[a.kind](f"_t{i}").over(pw)).alias(f"_p{i}")
           for i, a in enumerate(aggs)])
-    cond = [d[k].eqNullSafe(prior[f"_pk{j}"]) for j, k in enumerate(keys)]
-    joined = d.join(prior, [*cond, d["_blk"] == prior["_pblk"]], "left")
-    out = joined.select(
+    joined = d.join(prior, part, "left")
+    return joined.select(
         *df.columns,
         *[_combine(a.kind, F.col(f"_l{i}"), F.col(f"_p{i}"),
                    F.coalesce(F.col("_has_prior"), F.lit(False))).alias(a.name)
           for i, a in enumerate(aggs)])
-    return out
 
 
 def running_sum(df, keys, value, order, block, name="running_sum", **kw):
@@ -172,21 +177,18 @@ def running_concat(df: DataFrame, keys: list[str], value: str, order: list[str],
     histories; the final string alone is a grouped ``array_join`` over sorted values.
     Each (key, block) joins its own part; earlier blocks contribute their whole parts.
     """
-    part = [*keys, "_blk"]
-    d = df.withColumn("_blk", block).repartition(*part)
+    d, part = _keyed(df, keys, block)
+    d = d.repartition(*part)
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_local", F.array_join(F.collect_list(F.col(value)).over(w), sep))
     order_key = F.struct(*[F.col(c) for c in order])
     totals = d.groupBy(*part).agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct(order_key.alias("o"), F.col(value).alias("v")))),
         lambda s: s["v"]), sep).alias("_whole"))
-    pw = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    prior = totals.select(*[F.col(k).alias(f"_pk{j}") for j, k in enumerate(keys)],
-                          F.col("_blk").alias("_pblk"),
-                          F.array_join(F.collect_list("_whole").over(pw), sep).alias("_prior"),
+    pw = Window.partitionBy(*part[:-1]).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(*part, F.array_join(F.collect_list("_whole").over(pw), sep).alias("_prior"),
                           F.count(F.lit(1)).over(pw).alias("_np"))
-    cond = [d[k].eqNullSafe(prior[f"_pk{j}"]) for j, k in enumerate(keys)]
-    joined = d.join(prior, [*cond, d["_blk"] == prior["_pblk"]], "left")
+    joined = d.join(prior, part, "left")
     return joined.select(*df.columns, F.when(F.coalesce("_np", F.lit(0)) > 0,
                                              F.concat_ws(sep, "_prior", "_local"))
                          .otherwise(F.col("_local")).alias(name))

@@ -19,9 +19,10 @@ def gap_sessions(df: DataFrame, keys: list[str], time: str, gap: int | float, bl
     """One row per session of each key: ``keys``, ``session_first`` and ``session_last``
     (the first and last ``time`` value) and ``aggs``. A row more than ``gap`` after the
     previous one (in ``time`` order) opens a session; one exactly ``gap`` later joins it."""
-    part = [*keys, "_blk"]
+    from eddy.operators.running import _keyed
     order = [time, *(tiebreak or [])]
-    d = df.withColumn("_blk", F.floor(F.col(time) / F.lit(block_size))).repartition(*part)
+    d, part = _keyed(df, keys, F.floor(F.col(time) / F.lit(block_size)))
+    d = d.repartition(*part)
     if distinct_on:
         d = d.dropDuplicates([*part, *distinct_on])
     w = Window.partitionBy(*part).orderBy(*order)
@@ -31,16 +32,14 @@ def gap_sessions(df: DataFrame, keys: list[str], time: str, gap: int | float, bl
 
     blocks = d.groupBy(*part).agg(F.min(time).alias("_first"), F.max(time).alias("_last"),
                                   F.sum("_open").alias("_inside"))
-    pw = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    pw = Window.partitionBy(*part[:-1]).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_prior_last", F.max("_last").over(pw))
     blocks = blocks.withColumn("_opens_first", F.when(
         F.col("_prior_last").isNull() | (F.col("_first") - F.col("_prior_last") > gap), 1).otherwise(0))
     blocks = blocks.withColumn("_prior_sessions", F.coalesce(
         F.sum(F.col("_opens_first") + F.col("_inside")).over(pw), F.lit(0)))
-    prior = blocks.select(*[F.col(k).alias(f"_pk{j}") for j, k in enumerate(keys)],
-                          F.col("_blk").alias("_pblk"), "_opens_first", "_prior_sessions")
-    cond = [d[k].eqNullSafe(prior[f"_pk{j}"]) for j, k in enumerate(keys)]
-    joined = d.join(prior, [*cond, d["_blk"] == prior["_pblk"]], "left")
+    prior = blocks.select(*part, "_opens_first", "_prior_sessions")
+    joined = d.join(prior, part, "left")
     numbered = joined.withColumn(
         "_session", F.col("_prior_sessions") + F.col("_opens_first") + F.col("_opened"))
     return numbered.groupBy(*keys, "_session").agg(
