@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.operators.sizing import BROADCAST_MAX_ROWS
+from eddy.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 
 _BIN = "_range_bin"
 
@@ -60,7 +60,8 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str | Column, lo: st
     point_col = F.col(point) if isinstance(point, str) else point
     ranges = valid_ranges(ranges, lo, hi)
     if method == "plain":
-        return points.join(F.broadcast(ranges), point_col.between(F.col(lo), F.col(hi)), how)
+        return points.join(broadcast_if_small(ranges, broadcast_max_rows),
+                           point_col.between(F.col(lo), F.col(hi)), how)
     stats = stats or range_stats(ranges, lo, hi)
     binned = _binned(ranges, lo, hi, stats.bin_width)
     # each range spans at most width_i / bin + 2 bins; the sum is at most 3 * ranges
