@@ -47,7 +47,8 @@ def resolve(df: DataFrame, keys: list[str], resolver: Callable[..., str | None],
     schema = StructType([*df.select(*keys).schema.fields, StructField(out, StringType())])
 
     def call_batches(batches):
-        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        pool = ThreadPoolExecutor(max_workers=concurrency)
+        try:
             for pdf in batches:
                 uniq = pdf.drop_duplicates()
                 futures = [pool.submit(resolver, *row) for row in uniq.itertuples(index=False)]
@@ -58,6 +59,9 @@ def resolve(df: DataFrame, keys: list[str], resolver: Callable[..., str | None],
                     except (FutureTimeout, Exception):
                         answers.append(fallback)
                 yield uniq.assign(**{out: answers})
+        finally:
+            # a stalled call must not hold the task: do not wait for it
+            pool.shutdown(wait=False, cancel_futures=True)
 
     answers = df.select(*keys).mapInPandas(call_batches, schema)
     # answers hold one row per distinct key per batch: reduce to one per key and join back

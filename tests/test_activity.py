@@ -54,3 +54,18 @@ def test_resolver_errors_fall_back(spark):
 
 def test_enrichment_through_executor_resolver(spark, sf001):
     check(activity.activity_enrich_resolver(spark, sf001), sf001, activity.ACTIVITY_ENRICH_SQL)
+
+
+def test_slow_resolver_calls_time_out_to_the_fallback(spark):
+    import time
+
+    from eddy.operators.enrich import resolve
+
+    def slow(lon):
+        if lon == 1.0:
+            time.sleep(2.0)  # a made-up stalled call
+        return "北京市"
+
+    df = spark.createDataFrame([(1.0,), (200.0,)], "longitude double")
+    got = dict(resolve(df, ["longitude"], slow, "city", timeout_s=0.3).collect())
+    assert got == {1.0: "", 200.0: "北京市"}
