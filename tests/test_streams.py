@@ -346,3 +346,23 @@ def test_bucketed_state_equals_batch_on_the_feed(spark, odd, tmp):
     run_to_end(streams.word_running_totals_stream(lines, f"{tmp}/out", f"{tmp}/ckpt", buckets=buckets))
     got = rows_of(spark.read.parquet(f"{tmp}/out").select("src", "pos", "word_no", "word", "total"))
     same_rows(got, rows_of(words.word_running_totals(spark, odd)))
+
+
+def test_event_time_sessions_stream_fixture(spark, tmp):
+    # the session example with a 5 s gap and no delay, offsets from 1594829800000 ms;
+    # a later reading in a second file moves the watermark past the open sessions
+    base = 1594829800000
+    schema = "seq bigint, sensor_id string, ts_ms bigint, temperature double"
+    first = [(1, "a", base + 1000, 1.0), (2, "b", base + 2000, 1.0), (3, "a", base + 1000, 2.0),
+             (4, "b", base + 2000, 3.0), (5, "a", base + 7000, 1.0)]
+    later = [(6, "c", base + 60000, 0.0)]
+    for i, rows in enumerate((first, later)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp}/in/b={i}")
+        s = spark.readStream.schema(schema).parquet(f"{tmp}/in/b=*")
+        run_to_end(streams.event_time_sessions_stream(s, ["sensor_id"], "5 seconds", "0 seconds",
+                                                      f"{tmp}/out", f"{tmp}/ckpt"))
+    got = sorted((r.sensor_id, int(r.session_start.timestamp() * 1000) - base,
+                  int(r.session_end.timestamp() * 1000) - base, r.n, r.temp_sum)
+                 for r in spark.read.parquet(f"{tmp}/out").collect())
+    assert ("a", 1000, 6000, 2, 3.0) in got and ("b", 2000, 7000, 2, 4.0) in got
+    assert all(g[0] != "c" for g in got)  # the latest session stays open
