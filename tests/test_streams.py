@@ -366,3 +366,15 @@ def test_event_time_sessions_stream_fixture(spark, tmp):
                  for r in spark.read.parquet(f"{tmp}/out").collect())
     assert ("a", 1000, 6000, 2, 3.0) in got and ("b", 2000, 7000, 2, 4.0) in got
     assert all(g[0] != "c" for g in got)  # the latest session stays open
+
+
+def test_merge_statements_per_dialect():
+    from eddy.sinks.jdbc import merge_statement
+    mysql = merge_statement("T", "T_STAGE", ["sensor_id"], ["seq", "temperature"], "mysql", guard="seq")
+    assert mysql == ("INSERT INTO T (`sensor_id`, `seq`, `temperature`) SELECT `sensor_id`, `seq`, "
+                     "`temperature` FROM T_STAGE ON DUPLICATE KEY UPDATE `temperature` = "
+                     "IF(VALUES(`seq`) >= `seq`, VALUES(`temperature`), `temperature`), "
+                     "`seq` = GREATEST(`seq`, VALUES(`seq`))")
+    derby = merge_statement("T", "T_STAGE", ["k"], ["v"], "derby")
+    assert derby == ('MERGE INTO T t USING T_STAGE s ON t."k" = s."k" WHEN MATCHED THEN UPDATE SET '
+                     '"v" = s."v" WHEN NOT MATCHED THEN INSERT ("k", "v") VALUES (s."k", s."v")')
