@@ -55,3 +55,8 @@ def test_results_do_not_depend_on_partition_count(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(base) == sorted(three) == sorted(many)
+
+
+def test_first_match_lookup_has_no_nested_loop(spark, sf001):
+    plan = executed(access.visits_by_city_first_match(spark, sf001))
+    assert "NestedLoopJoin" not in plan
