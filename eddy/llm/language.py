@@ -22,6 +22,7 @@ from eddy.sources.tables import table
 
 # Texts to learn from, for each language; more would not change the probabilities much.
 LEARN_TEXTS = 400
+LEARN_TASKS = 24
 ROUNDS = 2
 UNKNOWN = "und"
 # Words are runs of letters; longer runs are scored in parts of this length.
@@ -110,8 +111,8 @@ def learn(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_c
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     counts = staged(rows.where(drawn).select("lang", F.explode(words(F.col("text"))).alias("word"))
                     .groupBy("word").pivot("lang", languages).count().na.fill(0)
-                    .select("word", F.array(*(F.col(f"`{k}`") for k in languages)).alias("n")),
-                    "language-words")
+                    .select("word", F.array(*(F.col(f"`{k}`") for k in languages)).alias("n"))
+                    .repartition(LEARN_TASKS), "language-words")
 
     for _ in range(rounds):
         now = model
