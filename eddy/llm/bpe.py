@@ -25,6 +25,7 @@ from eddy.llm.common import in_blocks, pack, tokenizer_file, unpack
 from eddy.sources.tables import table
 
 BLOCK_BYTES = 16 << 20
+PART_WORDS = 1 << 18
 
 
 class ByteLevelBpe:
@@ -174,7 +175,7 @@ def word_codes(texts, bpe: ByteLevelBpe) -> tuple[pa.Array, np.ndarray, np.ndarr
                                              pa.py_buffer(data))
     coded = words.dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order))
     return (coded.dictionary.take(order), rank[coded.indices.to_numpy()],
             np.searchsorted(starts, offsets))
@@ -246,17 +247,25 @@ def encode_documents(docs: DataFrame, bpe: ByteLevelBpe, id_col: str = "doc_id",
                               *(unpack(x.as_py(), np.int32) for x in answers.column("ids"))])
         table_ids = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
-        at = place[codes]
-        joined = table_ids.take(pa.array(at)).flatten()
-        token_starts = np.concatenate([[0], np.cumsum(sizes[at], dtype=np.int64)])[starts]
-        pieces = bpe.pieces.take(joined)
-        ends = np.frombuffer(pieces.buffers()[1], np.int64)[:len(pieces) + 1]
-        text = memoryview(pieces.buffers()[2] or b"")
-        cut = ends[token_starts] if len(pieces) else np.zeros(len(starts), np.int64)
-        decoded = [str(text[a:b], "utf-8", "replace") for a, b in zip(cut[:-1], cut[1:])]
-        return pa.table([batch.column("id"),
-                         pa.ListArray.from_arrays(pa.array(token_starts, pa.int32()), joined),
-                         pa.array(decoded, pa.string())], schema=result)
+        # Texts are put together a part at a time, as ids and pieces take several times their size.
+        done, first = [], 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(starts, starts[first] + PART_WORDS)))
+            last = min(last, len(batch))
+            at = place[codes[starts[first]:starts[last]]]
+            joined = table_ids.take(pa.array(at)).flatten()
+            tokens = np.concatenate([[0], np.cumsum(sizes[at], dtype=np.int64)])
+            tokens = tokens[starts[first:last + 1] - starts[first]]
+            pieces = bpe.pieces.take(joined)
+            ends = np.frombuffer(pieces.buffers()[1], np.int64)[:len(pieces) + 1]
+            text = memoryview(pieces.buffers()[2] or b"")
+            cut = ends[tokens] if len(pieces) else np.zeros(len(tokens), np.int64)
+            decoded = [str(text[a:b], "utf-8", "replace") for a, b in zip(cut[:-1], cut[1:])]
+            done.append(pa.table([batch.column("id")[first:last],
+                                  pa.ListArray.from_arrays(pa.array(tokens, pa.int32()), joined),
+                                  pa.array(decoded, pa.string())], schema=result))
+            first = last
+        return pa.concat_tables(done)
 
     asked = rows.groupBy("block").applyInArrow(
         ask, "bucket int, block int, lengths binary, letters binary")
