@@ -113,6 +113,11 @@ def _ranges(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
         F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes))).alias("start"))
 
 
+def _tasks(ranges: DataFrame) -> int:
+    """One task per range: rows this short would otherwise be put into one task."""
+    return max(1, ranges.count())
+
+
 def _successors(range_bytes: int):
     """Rows ``(path, at, next)``: each record start seen in a range, and the first successor
     that lies beyond the range."""
@@ -141,7 +146,7 @@ def _successors(range_bytes: int):
 
 def _entries(ranges: DataFrame, range_bytes: int) -> DataFrame:
     """``(path, at)``: for each range, the first record that starts in it."""
-    seen = staged(ranges.repartition("path", "start").mapInArrow(
+    seen = staged(ranges.repartition(_tasks(ranges), "path", "start").mapInArrow(
         _successors(range_bytes), "path string, at long, next long"), "archive-records")
     longest = ranges.groupBy("path").count().agg(F.max("count")).first()[0] or 0
     entry = seen.select("path", F.col("next").alias("at")).distinct()
@@ -203,7 +208,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
                             out, held = [], 0
                 yield pa.RecordBatch.from_pylist(out, RECORD)
 
-    return entries.repartition("path", "at").mapInArrow(
+    return entries.repartition(_tasks(ranges), "path", "at").mapInArrow(
         read, "record_id string, record_type string, url string, refers_to string, "
               "payload_digest string, payload_bytes long, payload binary")
 
