@@ -23,6 +23,7 @@ from eddy.sources.tables import table
 # Texts to learn from, for each language; more would not change the probabilities much.
 LEARN_TEXTS = 400
 LEARN_TASKS = 24
+SCORED_TOGETHER = 20_000
 ROUNDS = 2
 UNKNOWN = "und"
 # Words are runs of letters; longer runs are scored in parts of this length.
@@ -50,7 +51,7 @@ class PieceModel:
         self.pieces, self.languages, self.chance = pieces, languages, chance
         # A letter outside the vocabulary is as unlikely in every language.
         self.other = np.full(len(languages), 1e-7)
-        self.number = {p: i for i, p in enumerate(pieces)}
+        self.number = dict(zip(pieces, range(len(pieces))))
         self.longest = max(map(len, pieces), default=1)
 
     def cuts(self, word: str):
@@ -77,9 +78,28 @@ class PieceModel:
         return ways, cuts
 
     def score(self, distinct: list[str]) -> np.ndarray:
-        """Log probabilities, one row per word."""
-        return np.log(np.array([self.forward(w)[0][-1] for w in distinct])
-                      .reshape(len(distinct), len(self.languages)))
+        """Log probabilities, one row per word: the forward algorithm over all words of one
+        length at a time."""
+        none, other = len(self.pieces), len(self.pieces) + 1
+        chance = np.vstack([self.chance, np.zeros(len(self.languages)), self.other])
+        get, out = self.number.get, np.empty((len(distinct), len(self.languages)))
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        for size in np.unique(sizes).tolist():
+            same = np.flatnonzero(sizes == size)
+            for at in range(0, len(same), SCORED_TOGETHER):
+                which = same[at:at + SCORED_TOGETHER]
+                own = [distinct[i] for i in which]
+                ways = [np.ones((len(own), len(self.languages)))]
+                for end in range(1, size + 1):
+                    total = 0.0
+                    for start in range(max(0, end - self.longest), end):
+                        missing = other if start == end - 1 else none
+                        numbers = (get(w[start:end], missing) for w in own) if start else \
+                            (get("▁" + w[:end], get(w[:end], missing)) for w in own)
+                        total = total + ways[start] * chance[np.fromiter(numbers, np.int64, len(own))]
+                    ways.append(total)
+                out[which] = np.log(ways[-1])
+        return out
 
     def expect(self, word: str, counts: np.ndarray, into: np.ndarray) -> None:
         """Adds how often each piece is used over all segmentations of the word."""
