@@ -1,6 +1,7 @@
 """Aggregate functions composed from built-ins, so they keep Spark's partial aggregation."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -29,15 +30,12 @@ def geometric_mean(x: "Column | str") -> Column:
 def register_geometric_mean(spark: SparkSession, name: str = "geo_mean") -> None:
     """Make ``name(x)`` callable from SQL with the same rules as :func:`geometric_mean`.
 
-    SQL functions cannot hold aggregates, so the SQL name is a grouped-aggregate pandas
-    function: it receives each group's values in Arrow batches. It has no partial stage,
-    so DataFrame code should prefer :func:`geometric_mean`. Arrow hands a NaN result back
-    as null, so an odd number of negative values gives null here instead of NaN.
+    SQL functions cannot hold aggregates, so the SQL name is a grouped-aggregate Arrow
+    function: it receives each group's values as one array. It has no partial stage, so
+    DataFrame code should prefer :func:`geometric_mean`.
     """
-    from eddy.functions.udfs import register_aggregate
-
-    def geo_mean(values):
-        v = values.dropna().to_numpy(dtype="float64")
+    def geo_mean(values: pa.Array) -> float:
+        v = values.drop_null().to_numpy(zero_copy_only=False).astype("float64")
         if v.size == 0:
             return None
         if v.size == 1:
@@ -48,4 +46,4 @@ def register_geometric_mean(spark: SparkSession, name: str = "geo_mean") -> None
             return float("nan")
         return float(np.exp(np.log(np.abs(v)).mean()))
 
-    register_aggregate(spark, name, geo_mean, DoubleType())
+    spark.udf.register(name, F.arrow_udf(geo_mean, DoubleType()))

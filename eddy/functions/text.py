@@ -22,7 +22,7 @@ def field(parts: Column, position: int) -> Column:
 
 def is_digits(text: Column) -> Column:
     """Only decimal digits: no sign, no spaces, at least one digit."""
-    return F.coalesce(text.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def unsigned_up_to(text: Column, limit: int) -> Column:
@@ -46,14 +46,14 @@ def int_text(text: Column) -> Column:
     """An optional '-' and digits within the 32-bit range as an int, else null."""
     stripped = F.regexp_replace(text, "^(-?)0+(?=[0-9])", "$1")
     value = stripped.try_cast("decimal(38,0)")
-    ok = (F.coalesce(text.rlike("^-?[0-9]+$"), F.lit(False)) & (F.length(stripped) <= 39)
+    ok = (F.coalesce(text.rlike(r"^-?[0-9]+\z"), F.lit(False)) & (F.length(stripped) <= 39)
           & value.between(INT_MIN, INT_MAX))
     return F.when(ok, value.cast("int"))
 
 
 def decimal_text(text: Column) -> Column:
     """A plain decimal number without spaces or exponent as a double, else null."""
-    ok = F.coalesce(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), F.lit(False))
+    ok = F.coalesce(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), F.lit(False))
     return F.when(ok, text.try_cast("double"))
 
 
@@ -61,7 +61,7 @@ def utc_time(text: Column, pattern: str, digits: int | None = None) -> Column:
     """A real calendar time written in ``pattern``, read in the session's UTC clock."""
     parsed = F.try_to_timestamp(text, F.lit(pattern))
     if digits is not None:
-        parsed = F.when(F.coalesce(text.rlike(f"^[0-9]{{{digits}}}$"), F.lit(False)), parsed)
+        parsed = F.when(F.coalesce(text.rlike(rf"^[0-9]{{{digits}}}\z"), F.lit(False)), parsed)
     return parsed
 
 

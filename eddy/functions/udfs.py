@@ -89,7 +89,8 @@ def running_reduce(df: DataFrame, keys: list[str], order: list[str], value: str,
             values = pdf[value].tolist()
             results = []
             for i, x in enumerate(values):
-                key = tuple(col[i] for col in key_cols)
+                # pandas holds a null number as NaN, which would not equal itself
+                key = tuple(None if col[i] != col[i] else col[i] for col in key_cols)
                 acc = x if key != current_key else fn(acc, x)
                 current_key = key
                 results.append(acc)

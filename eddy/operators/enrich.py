@@ -9,9 +9,10 @@ timeout and a fallback value, so one slow or failing call never fails the job.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from concurrent.futures import TimeoutError as FutureTimeout
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,35 @@ def lookup(df: DataFrame, dim: DataFrame, on: str, value: str, out: str,
                              .otherwise(F.col("_dv"))).drop("_dk", "_dv", "_hit")
 
 
+def _call_all(call: Callable, rows: list[tuple], fallback, concurrency: int,
+              timeout_s: float) -> list:
+    """The answers of all calls. A call's time runs from its own start; one that exceeds it
+    is given up and makes room for the next."""
+    answers, running, finished = [fallback] * len(rows), {}, SimpleQueue()
+    waiting = iter(enumerate(rows))
+
+    def run(i: int, row: tuple) -> None:
+        try:
+            finished.put((i, call(*row)))
+        except Exception:
+            finished.put((i, fallback))
+
+    while True:
+        while len(running) < concurrency and (following := next(waiting, None)):
+            running[following[0]] = time.monotonic()
+            Thread(target=run, args=following, daemon=True).start()
+        if not running:
+            return answers
+        try:
+            i, answer = finished.get(
+                timeout=max(0.0, min(running.values()) + timeout_s - time.monotonic()))
+            if running.pop(i, None) is not None:
+                answers[i] = answer
+        except Empty:
+            now = time.monotonic()
+            running = {i: t for i, t in running.items() if now - t < timeout_s}
+
+
 def resolve(df: DataFrame, keys: list[str], resolver: Callable[..., str | None], out: str,
             fallback: str = "", concurrency: int = 100, timeout_s: float = 3.0) -> DataFrame:
     """Add ``out`` = ``resolver(*key values)`` computed on the executors.
@@ -47,21 +77,10 @@ def resolve(df: DataFrame, keys: list[str], resolver: Callable[..., str | None],
     schema = StructType([*df.select(*keys).schema.fields, StructField(out, StringType())])
 
     def call_batches(batches):
-        pool = ThreadPoolExecutor(max_workers=concurrency)
-        try:
-            for pdf in batches:
-                uniq = pdf.drop_duplicates()
-                futures = [pool.submit(resolver, *row) for row in uniq.itertuples(index=False)]
-                answers = []
-                for fut in futures:
-                    try:
-                        answers.append(fut.result(timeout=timeout_s))
-                    except (FutureTimeout, Exception):
-                        answers.append(fallback)
-                yield uniq.assign(**{out: answers})
-        finally:
-            # a stalled call must not hold the task: do not wait for it
-            pool.shutdown(wait=False, cancel_futures=True)
+        for pdf in batches:
+            uniq = pdf.drop_duplicates()
+            rows = list(uniq.itertuples(index=False))
+            yield uniq.assign(**{out: _call_all(resolver, rows, fallback, concurrency, timeout_s)})
 
     answers = df.select(*keys).mapInPandas(call_batches, schema)
     # answers hold one row per distinct key per batch: reduce to one per key and join back

@@ -9,14 +9,24 @@ from pyspark.sql import functions as F
 from eddy.operators.sizing import broadcast_if_small
 
 
-def sample_by(df: DataFrame, key: str, fractions: DataFrame, seed: int) -> DataFrame:
+def file_row_draw(seed: int) -> Column:
+    """A number in [0, 1) for each row of a Parquet table, fixed by the seed, the file and the
+    row's place in it, so that it does not depend on how the files are split into tasks."""
+    row = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return F.pmod(row, F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
+def sample_by(df: DataFrame, key: str, fractions: DataFrame, seed: int,
+              draw: str | None = None) -> DataFrame:
     """Keep each row with the fraction of its key; keys absent from ``fractions`` keep none.
 
     ``fractions`` is a (key, fraction) table, joined rather than collected, so the strata
-    never pass through the Spark driver. The uniform draw is fixed before the join, so the
-    same seed on the same input keeps the same rows.
+    never pass through the Spark driver. ``draw`` names a column of uniform numbers such as
+    :func:`file_row_draw` gives, which is left out of the result; without it the draw depends
+    on the partitions of ``df``.
     """
-    drawn = df.withColumn("_u", F.rand(seed))
+    drawn = df.withColumn("_u", F.col(draw) if draw else F.rand(seed))
+    df = df.drop(draw) if draw else df
     f = broadcast_if_small(fractions.select(F.col(key).alias("_k"), F.col("fraction")))
     joined = drawn.join(f, drawn[key] == f["_k"], "left")
     return joined.where(F.col("_u") < F.coalesce("fraction", F.lit(0.0))).select(*df.columns)

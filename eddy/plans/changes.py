@@ -30,9 +30,14 @@ def parse_changes(msgs: DataFrame) -> DataFrame:
     ``reason`` is 'not_json' when the value is null or not one complete JSON object,
     'missing_fields' when table or type is not a string or es not a number, else null.
     """
+    # A key that an object repeats keeps its last value, as in other JSON readers.
+    msgs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     m = msgs.dropDuplicates(MESSAGE_KEY)
-    v = F.try_parse_json("value")
-    parsed = m.withColumn("_v", v)
+    # The parser stops after one value; as the first of exactly two list elements, the
+    # message can have nothing behind it.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"end"]')))
+    alone = (_type_of(pair, "$[1]") == "STRING") & _type_of(pair, "$[2]").isNull()
+    parsed = m.withColumn("_v", F.when(alone, F.try_variant_get(pair, "$[0]", "variant")))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     fields_ok = ((_type_of(F.col("_v"), "$.table") == "STRING")
                  & (_type_of(F.col("_v"), "$.type") == "STRING")
@@ -63,11 +68,9 @@ def row_images(parsed: DataFrame, ops: tuple[str, ...] = ROW_OPS,
     cols = [c for c in m.columns if c != "_v"]
     if with_old:
         old = F.try_variant_get("_v", "$.old", "array<variant>")
-        m = m.select(*cols, F.arrays_zip(data.alias("d"), F.coalesce(old, F.array()).alias("o"))
-                     .alias("_pairs"))
-        ex = m.select(*cols, F.posexplode("_pairs").alias("_i", "_p"))
-        ex = ex.withColumn("_e", F.col("_p.d")).withColumn(
-            "old_fields", F.try_variant_get(F.col("_p.o"), "$", "map<string,string>")).drop("_p")
+        ex = m.select(*cols, old.alias("_old"), F.posexplode(data).alias("_i", "_e"))
+        ex = ex.withColumn("old_fields", F.try_variant_get(
+            F.get("_old", F.col("_i")), "$", "map<string,string>")).drop("_old")
     else:
         ex = m.select(*cols, F.posexplode(data).alias("_i", "_e"))
     fields = F.try_variant_get(F.col("_e"), "$", "map<string,string>")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators.sizing import broadcast_if_small
-from eddy.operators.transforms import sample_by
+from eddy.operators.transforms import file_row_draw, sample_by
 from eddy.session import scratch_path
 from eddy.sinks.files import write_files
 from eddy.sources.tables import table
@@ -55,10 +55,13 @@ def members_sorted(spark: SparkSession, base: str) -> DataFrame:
 
 
 def members_sorted_by_name(spark: SparkSession, base: str) -> DataFrame:
-    """Members by lower-cased name descending (null names last), then id ascending."""
+    """Members by lower-cased name descending (null names last), then id ascending.
+
+    Each character is lowered on its own: a capital sigma never becomes the final form.
+    """
     m = table(spark, base, "members")
     return (m.select("member_id", "name")
-            .orderBy(F.lower("name").desc_nulls_last(), F.asc("member_id")))
+            .orderBy(F.lower(F.translate("name", "Σ", "σ")).desc_nulls_last(), F.asc("member_id")))
 
 
 def members_distinct(spark: SparkSession, base: str) -> DataFrame:
@@ -83,17 +86,17 @@ def member_codes_difference(spark: SparkSession, base: str) -> DataFrame:
 def members_sample(spark: SparkSession, base: str, fraction: float = 0.1,
                    seed: int = SAMPLE_SEED) -> DataFrame:
     """A reproducible Bernoulli sample: each row is kept with probability ``fraction``."""
-    m = table(spark, base, "members").select(*MEMBER_BRIEF)
-    return m.sample(withReplacement=False, fraction=fraction, seed=seed)
+    m = table(spark, base, "members").where(file_row_draw(seed) < fraction)
+    return m.select(*MEMBER_BRIEF)
 
 
 def members_sample_by_country(spark: SparkSession, base: str, fraction: float = 0.2,
                               seed: int = SAMPLE_SEED) -> DataFrame:
     """A stratified sample: ``fraction`` for every code of the country table, 0 otherwise."""
-    m = table(spark, base, "members").select(*MEMBER_BRIEF)
+    m = table(spark, base, "members").select(*MEMBER_BRIEF, file_row_draw(seed).alias("draw"))
     fractions = table(spark, base, "countries").select(
         F.col("code").alias("country_code"), F.lit(fraction).alias("fraction"))
-    return sample_by(m, "country_code", fractions, seed)
+    return sample_by(m, "country_code", fractions, seed, draw="draw")
 
 
 def members_average_age(spark: SparkSession, base: str) -> DataFrame:
@@ -151,9 +154,11 @@ def members_clean(spark: SparkSession, base: str) -> DataFrame:
         F.when(name != "", name).alias("name"),
         F.when(F.col("age").between(1, 120), F.col("age")).alias("age"),
         code.alias("country_code"),
-        # half-to-even on the shortest decimal text of the double, not on its binary value
-        F.bround(F.col("balance").cast("string").cast("decimal(38,12)"), 2)
-        .cast("double").alias("balance"))
+        # half-to-even on the shortest decimal text of the double, not on its binary value;
+        # doubles from 1e16 on are whole numbers
+        F.when(F.abs("balance") < 1e16, F.bround(
+            F.col("balance").cast("string").cast("decimal(38,20)"), 2).cast("double"))
+        .otherwise(F.col("balance")).alias("balance"))
     c = _countries(spark, base)
     joined = cleaned.join(c, cleaned["country_code"] == c["code"], "left")
     return joined.select("member_id", "name", "age", "country_code",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eddy import reports
 from eddy.functions.aggregates import geometric_mean, register_geometric_mean
 from eddy.functions.text import render_reading
+from eddy.functions.udfs import running_reduce
 from eddy.operators.running import (SEQ_BLOCK, Agg, count_windows, running, seq_block)
 from eddy.operators.sessions import gap_sessions
 from eddy.operators.transforms import require, select_tags, split_by_rule, tag
@@ -55,6 +56,20 @@ def sensor_running_sum(spark: SparkSession, base: str) -> DataFrame:
     return sensor_running_sum_of(readings(spark, base))
 
 
+def smoothed(so_far: float, temperature: float) -> float:
+    """Exponential smoothing: each reading counts for a fifth."""
+    return 0.8 * so_far + 0.2 * temperature
+
+
+def sensor_running_reduce(spark: SparkSession, base: str, reducer=smoothed) -> DataFrame:
+    """Folds each sensor's temperatures of 10 and more in arrival order with ``reducer``, a
+    function of the result so far and the next temperature; one result per reading."""
+    kept = readings(spark, base).select("seq", "sensor_id", "temperature").where(
+        ~F.isnan("temperature") & (F.col("temperature") >= 10))
+    return running_reduce(kept, ["sensor_id"], ["seq"], "temperature", reducer, "reduced",
+                          "double").select("seq", "sensor_id", "reduced")
+
+
 def sensor_running_max_of(df: DataFrame, block_size: int = SEQ_BLOCK) -> DataFrame:
     out = _running(df.select(*READING), [Agg("running_max", "max", "temperature")], block_size)
     return out.select("seq", "sensor_id", "running_max")

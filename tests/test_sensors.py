@@ -93,5 +93,16 @@ def test_geometric_mean_job_and_sql_name_agree(spark, sf001):
     spark.read.parquet(f"{sf001}/readings.parquet").dropDuplicates(["seq"]).createOrReplaceTempView("r")
     # a grouped pandas aggregate cannot share its SELECT with built-in aggregates
     by_sql = rows_of(spark.sql("SELECT sensor_id, geo_mean(temperature) FROM r GROUP BY sensor_id"))
-    # Arrow returns the pandas aggregate's NaN (odd number of negatives) as null
-    same_rows([(k, None if v == "nan" else v) for k, v in job], by_sql)
+    same_rows(job, by_sql)
+
+
+def test_reducer_folds_in_arrival_order(spark, sf001):
+    got = {r.seq: r.reduced for r in sensors.sensor_running_reduce(spark, sf001).collect()}
+    rows = sorted({(r.seq, r.sensor_id, r.temperature) for r in
+                   spark.read.parquet(f"{sf001}/readings.parquet").collect()
+                   if r.temperature is not None and r.temperature >= 10})
+    last = {}
+    for seq, sensor, t in rows:
+        last[sensor] = 0.8 * last[sensor] + 0.2 * t if sensor in last else t
+        assert abs(got.pop(seq) - last[sensor]) < 1e-9
+    assert not got
