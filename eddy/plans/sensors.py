@@ -64,7 +64,8 @@ def smoothed(so_far: float, temperature: float) -> float:
 def sensor_running_reduce(spark: SparkSession, base: str, reducer=smoothed) -> DataFrame:
     """Folds each sensor's temperatures of 10 and more in arrival order with ``reducer``, a
     function of the result so far and the next temperature; one result per reading."""
-    kept = readings(spark, base).select("seq", "sensor_id", "temperature").where(
+    once = readings(spark, base).select("seq", "sensor_id", "temperature").dropDuplicates(["seq"])
+    kept = once.where(
         ~F.isnan("temperature") & (F.col("temperature") >= 10))
     return running_reduce(kept, ["sensor_id"], ["seq"], "temperature", reducer, "reduced",
                           "double").select("seq", "sensor_id", "reduced")
