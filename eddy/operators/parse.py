@@ -9,20 +9,23 @@ from eddy.functions.text import field, fields
 
 
 def parse_delimited(df: DataFrame, column: str, schema: list[tuple[str, str]], sep: str = ",",
-                    on_error: str = "fail", keep: list[str] | None = None) -> DataFrame:
+                    on_error: str = "fail", keep: list[str] | None = None,
+                    null_text: str | None = None) -> DataFrame:
     """Split ``column`` at ``sep`` (no quoting) into typed columns named by ``schema``.
 
     Extra fields are ignored. A short line or a field that does not cast to its type is an
     error: ``on_error`` "fail" stops the job with a message, "drop" removes the row,
-    "null" keeps it with nulls where values were missing or bad.
+    "null" keeps it with nulls where values were missing or bad. A field that is exactly
+    ``null_text`` stands for a null.
     """
     parts = fields(F.col(column), sep)
     typed, ok = [], F.size(parts) >= len(schema)
     for i, (name, dtype) in enumerate(schema, start=1):
         raw = field(parts, i)
         value = raw if dtype == "string" else raw.try_cast(dtype)
-        typed.append(value.alias(name))
-        ok = ok & (raw.isNotNull() & value.isNotNull() if dtype != "string" else raw.isNotNull())
+        ok = ok & (raw.isNotNull() & (value.isNotNull() | (raw == null_text))
+                   if dtype != "string" else raw.isNotNull())
+        typed.append((value if null_text is None else F.when(raw != null_text, value)).alias(name))
     out = df.select(*(keep or []), *typed, F.coalesce(ok, F.lit(False)).alias("_ok"))
     if on_error == "fail":
         out = out.where(F.assert_true("_ok", F.lit(f"unparsable {column}: expected {len(schema)} "

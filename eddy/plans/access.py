@@ -9,13 +9,17 @@ broadcast after its size is checked, so the log is never shuffled for the join.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy import reports
 from eddy.functions.text import (field, fields, ipv4_number, is_digits, unsigned_up_to,
                                  url_decode_lenient, url_encode_strict, utc_time)
-from eddy.operators.ranges import range_join, range_lookup
+from eddy.functions.udfs import register_scalar
+from eddy.operators.ranges import first_match_segments, range_join, range_lookup
 from eddy.session import scratch_path, use_utc
 from eddy.sources.tables import table
 
@@ -196,6 +200,57 @@ def top_paths_per_city(spark: SparkSession, base: str, top: int = 10) -> DataFra
         "city", F.col("rank").cast("int").alias("rank"), "path", "visit_cnt")
 
 
+# Addresses whose cities one lookup function holds: 16 bytes for each stretch of them.
+LOOKUP_STRETCHES = 20_000_000
+
+CITY_ACCESS_REPORT = """
+SELECT city, sum(visits) AS visits, count(*) AS addresses, sum(errors) AS errors,
+  sum(bytes) AS bytes_sent
+FROM (SELECT city_of_address(address) AS city, * FROM {by_address})
+GROUP BY city"""
+
+
+def register_city_lookup(spark: SparkSession, rules: DataFrame, name: str = "city_of_address"):
+    """Makes ``name(address)`` callable from SQL: the city of the first rule that holds the
+    address, or null. The rules travel to the executors once, as disjoint stretches of
+    addresses; a table with more of them than fit needs :func:`range_lookup`, which joins."""
+    stretches = first_match_segments(rules, "seg_start", "seg_end", "rule_no", ["city"]).select(
+        F.col("_seg_lo").alias("first"), F.col("_seg_hi").alias("last"), "city").persist()
+    if stretches.count() > LOOKUP_STRETCHES:
+        raise ValueError("too many address ranges for a lookup function; use range_lookup")
+    found = stretches.toPandas().sort_values("first")
+    stretches.unpersist()
+    codes, cities = pd.factorize(found["city"])  # a missing city has code -1
+    held = spark.sparkContext.broadcast((
+        found["first"].to_numpy("int64"), found["last"].to_numpy("int64"), codes.astype("int32"),
+        np.array([*cities, None], object)))
+
+    def city(address: pd.Series) -> pd.Series:
+        first, last, codes, cities = held.value
+        if not len(first):
+            return pd.Series([None] * len(address), dtype=object)
+        at = np.searchsorted(first, address, "right") - 1
+        inside = (at >= 0) & (address.to_numpy() <= last[at])
+        return pd.Series(cities[np.where(inside, codes[at], -1)], dtype=object)
+
+    return register_scalar(spark, name, city, "string")
+
+
+def city_access_report(spark: SparkSession, base: str) -> DataFrame:
+    """Visits, addresses, failed requests and bytes per city. Lines are summed up by address
+    first, so the lookup runs once for each."""
+    register_city_lookup(spark, table(spark, base, "ip_ranges"))
+    lines = with_address(table(spark, base, "access_log").select("line"))
+    status, size = field(F.col("_f"), 5), field(F.col("_f"), 6)
+    valid = lines.where((F.col("_n") == 7) & F.col("address").isNotNull()
+                        & is_digits(status) & is_digits(size))
+    by_address = valid.groupBy("address").agg(
+        F.count("*").alias("visits"),
+        F.count_if(status.cast("decimal(38,0)") >= 400).alias("errors"),
+        F.sum(size.cast("bigint")).alias("bytes"))
+    return spark.sql(CITY_ACCESS_REPORT, by_address=by_address)
+
+
 # Reference statements of the same rules in DuckDB SQL over tables registered under their
 # own names; the tests compare the jobs above with them.
 VISITS_BY_CITY_SQL = """
@@ -251,3 +306,16 @@ ranked AS (
   FROM counts)
 SELECT city, rank, path, visit_cnt FROM ranked WHERE rank <= 10
 """
+
+CITY_ACCESS_REPORT_SQL = r"""
+WITH l AS (SELECT string_split(line, '|') AS f FROM access_log),
+v AS (SELECT CAST(f[2] AS HUGEINT) AS address, CAST(f[5] AS HUGEINT) AS status,
+        CAST(f[6] AS BIGINT) AS size FROM l
+      WHERE len(f) = 7 AND regexp_full_match(f[2], '[0-9]+') AND regexp_full_match(f[5], '[0-9]+')
+        AND regexp_full_match(f[6], '[0-9]+') AND TRY_CAST(f[2] AS HUGEINT) <= 4294967295),
+a AS (SELECT DISTINCT address FROM v),
+c AS (SELECT address, min_by(struct_pack(city := city), rule_no).city AS city
+      FROM a JOIN ip_ranges ON address BETWEEN seg_start AND seg_end GROUP BY address)
+SELECT city, count(*) AS visits, count(DISTINCT address) AS addresses,
+  count(*) FILTER (status >= 400) AS errors, CAST(sum(size) AS BIGINT) AS bytes_sent
+FROM v LEFT JOIN c USING (address) GROUP BY city"""

@@ -33,12 +33,16 @@ def longitude_city(longitude: Column) -> Column:
 
 
 def parse_messages(msgs: DataFrame) -> DataFrame:
-    """Distinct messages with their typed fields and ``reason`` (null when valid).
+    """Distinct messages with their typed fields and ``reason`` (null when valid)."""
+    return read_fields(msgs.dropDuplicates(MESSAGE_KEY))
+
+
+def read_fields(m: DataFrame) -> DataFrame:
+    """Every message row with its typed fields and ``reason`` (null when valid).
 
     Reasons in order: 'empty', 'too_few_fields' (under 6), 'empty_id' (uid or aid
     empty), 'bad_number' (event_type not an int, longitude or latitude not decimal).
     """
-    m = msgs.dropDuplicates(MESSAGE_KEY)
     parts = fields(F.col("value"), ",")
     n = F.size(parts)
     uid, aid = field(parts, 1), field(parts, 2)

@@ -9,10 +9,11 @@ checks; row images become ``map<string,string>`` with JSON null kept as null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.maps import merge_attributes
+from eddy.session import use_utc
 from eddy.sources.tables import table
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
@@ -98,6 +99,20 @@ def change_rows_flattened(spark: SparkSession, base: str) -> DataFrame:
                        F.timestamp_millis("es_ms").alias("es"), "id", "fields")
 
 
+def change_row_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every row, with the time from its own change to the row's next one.
+    Changes count in order of ``es``, then of the messages; rows without an id have no history."""
+    use_utc(spark)
+    rows = row_images(_changes(spark, base).where(F.col("reason").isNull())).where(
+        F.col("id").isNotNull())
+    order = Window.partitionBy("table_name", "id").orderBy("es_ms", *MESSAGE_KEY, "row_no")
+    return (rows.select("table_name", "id", F.count_if(F.col("op") != "DELETE").over(order)
+                        .alias("version"), F.timestamp_millis("es_ms").alias("valid_from"),
+                        F.timestamp_millis(F.lead("es_ms").over(order)).alias("valid_to"),
+                        "fields", "op")
+            .where(F.col("op") != "DELETE").drop("op"))
+
+
 def before_image(after: Column, old: Column) -> Column:
     """``after`` with the changed columns set back to their ``old`` values."""
     return F.when(after.isNotNull(), merge_attributes(after, old))

@@ -14,12 +14,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.text import double_text, render_reading
+from eddy.functions.text import double_text, field, fields, render_reading
+from eddy.operators.enrich import lookup, resolve
 from eddy.operators.transforms import require
-from eddy.plans.activity import MESSAGE_KEY, count_events, longitude_city, valid_events
+from eddy.plans.activity import (EVENT, MESSAGE_KEY, count_events, event_timestamp, longitude_city,
+                                 longitude_resolver, read_fields, valid_events)
 from eddy.plans.changes import latest_images, parse_changes, row_images
 from eddy.plans.words import LINE_KEY, word_rows
 from eddy.session import scratch_path, use_utc
@@ -28,8 +31,9 @@ from eddy.sinks.jdbc import DERBY_PROPERTIES, derby_url, upsert_jdbc
 from eddy.sinks.keyed import (KeyedTable, hash_table, last_per_key, list_folders, read_hash,
                               write_hash)
 from eddy.sources.jdbc import read_jdbc
-from eddy.sources.tables import table_stream
+from eddy.sources.tables import table, table_stream
 from eddy.streaming.runner import run_to_end, start_batches
+from eddy.streaming.state import map_with_state
 
 READING = ["seq", "sensor_id", "ts_ms", "temperature"]
 
@@ -358,13 +362,26 @@ def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     return store.read().select("word", "cnt")
 
 
-def word_count_poison_restart(spark: SparkSession, base: str, poison: str = "\u0000poison") -> DataFrame:
-    """Running word counts that fail on a poison word; a restart on the same checkpoint
-    resumes from the last committed batch with the totals kept in state."""
+def word_count_poison_restart(spark: SparkSession, base: str,
+                              poison: str | None = None) -> DataFrame:
+    """Running word counts that fail on a poison word (by default the feed's first word), and
+    the totals after a restart that no longer rejects it: the batch that failed is read again
+    on the same checkpoint, so no line is lost or counted twice."""
     work = scratch_path(spark, "word_count_poison")
     store = KeyedTable(spark, f"{work}/table", ["word"])
-    run_to_end(word_counts_to_table(_line_stream(spark, base), store, f"{work}/checkpoint",
-                                    poison=poison))
+    poison = poison or table(spark, base, "text_lines").transform(word_rows).agg(
+        F.min("word")).first()[0]
+
+    def start(rejected: str | None):
+        return run_to_end(word_counts_to_table(_line_stream(spark, base), store,
+                                               f"{work}/checkpoint", poison=rejected))
+
+    try:
+        start(poison)
+    except StreamingQueryException as failure:
+        if "poison word received" not in str(failure):
+            raise
+        start(None)
     return store.read().select("word", "cnt")
 
 
@@ -551,23 +568,112 @@ def event_time_sessions_stream(readings: DataFrame, keys: list[str], gap: str, d
 # ---- activity enrichment as a stream --------------------------------------------------
 
 def enrich_stream(msgs: DataFrame, activities: DataFrame, out: str, quarantine: str,
-                  checkpoint: str, city: Callable[[Column], Column] = longitude_city):
+                  checkpoint: str, resolver: Callable[[float], str | None] = longitude_resolver):
     """Enriched events and quarantined messages, written per micro-batch.
 
     Each batch writes into folders named by its batch id, replacing them on a replay, so
     after a restart every message lies in exactly one place exactly once. The dimension is
-    read again for every batch, so renamed activities show up without a restart.
+    read again for every batch, so renamed activities show up without a restart. A resolver
+    call that fails or takes too long gives the city ''.
     """
-    from eddy.plans.activity import enrich_events
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from eddy.plans.activity import parse_messages
-        parsed = parse_messages(batch).persist()
+        parsed = read_fields(batch).persist()
         (parsed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "value", "reason")
          .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
-        enriched = enrich_events(parsed.where(F.col("reason").isNull()).select(
-            *MESSAGE_KEY, "kafka_ts", "value"), activities, city)
-        enriched.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        named = lookup(parsed.where(F.col("reason").isNull()), activities, "aid", "name",
+                       "activity_name")
+        (resolve(named, ["longitude"], resolver, "city")
+         .select(*MESSAGE_KEY, *EVENT, "activity_name", "city")
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
         parsed.unpersist()
 
     return start_batches(msgs.dropDuplicates(MESSAGE_KEY), handle, checkpoint)
+
+
+def enriched_and_quarantined(spark: SparkSession, out: str, quarantine: str) -> DataFrame:
+    """Both outputs of :func:`enrich_stream` as one table, a row per message."""
+    good = spark.read.parquet(out).drop("batch").withColumn("reason", F.lit(None).cast("string"))
+    bad = spark.read.parquet(quarantine).select(*MESSAGE_KEY, "reason")
+    return good.unionByName(bad, allowMissingColumns=True)
+
+
+# ---- clicks that follow an exposure ----------------------------------------------------
+
+def click_through_stream(msgs: DataFrame, out: str, checkpoint: str, delay: str,
+                         within: str = "30 minutes"):
+    """Lands every exposure, and once more with ``clicked`` true when the same user clicks
+    the same activity within the given time.
+
+    Events wait in the join's state until the watermark, ``delay`` behind the latest event
+    time, shows that no partner can come any more. A redelivered exposure is landed again
+    under the same message key, so readers take each key once; this needs no state.
+    """
+    events = (read_fields(msgs).where(F.col("reason").isNull())
+              .select(*MESSAGE_KEY, "uid", "aid", "event_type",
+                      event_timestamp(F.col("event_time")).alias("event_at"))
+              .where(F.col("event_at").isNotNull()).withWatermark("event_at", delay))
+    shown = events.where(F.col("event_type") == 1).drop("event_type")
+    clicks = events.where(F.col("event_type") == 2).select(
+        F.col("uid").alias("click_uid"), F.col("aid").alias("click_aid"),
+        F.col("event_at").alias("click_at"))
+    followed = shown.join(clicks, F.expr(
+        "uid = click_uid AND aid = click_aid AND click_at >= event_at "
+        f"AND click_at <= event_at + INTERVAL {within}"), "left_semi")
+    rows = (shown.withColumn("clicked", F.lit(False))
+            .unionByName(followed.withColumn("clicked", F.lit(True))))
+    return stream_to_files(rows, out, checkpoint, fmt="parquet")
+
+
+def click_through_rates(landed: DataFrame) -> DataFrame:
+    """Exposures per hour of event time and activity, and the share that was clicked."""
+    once = landed.groupBy(*MESSAGE_KEY, "aid", "event_at").agg(F.max("clicked").alias("clicked"))
+    counts = once.groupBy(F.window("event_at", "1 hour").alias("w"), "aid").agg(
+        F.count("*").alias("exposures"), F.count_if("clicked").alias("clicked"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "aid", "exposures", "clicked",
+                         (F.col("clicked") / F.col("exposures")).alias("click_rate"))
+
+
+def activity_click_through_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Click-through per hour and activity after the whole stream was read. A replayed table
+    can deliver events as late as its event times lie apart, so that is the allowed delay."""
+    use_utc(spark)
+    work = scratch_path(spark, "click_through")
+    at = F.unix_timestamp(event_timestamp(field(fields(F.col("value"), ","), 3)))
+    apart = table(spark, base, "activity_msgs").agg(F.max(at) - F.min(at)).first()[0] or 0
+    run_to_end(click_through_stream(activity_stream(spark, base), f"{work}/exposures",
+                                    f"{work}/checkpoint", delay=f"{apart + 1} seconds"))
+    return click_through_rates(spark.read.schema(
+        "kafka_partition int, kafka_offset long, uid string, aid string, event_at timestamp, "
+        "clicked boolean").parquet(f"{work}/exposures"))
+
+
+# ---- incidents: a user's function over the state of each sensor -------------------------
+
+INCIDENT = ("sensor_id string, first_seq long, last_seq long, started_ms long, ended_ms long, "
+            "readings long, peak_temp double")
+
+
+def high_incident(reading: dict, run: list | None, limit: float = 11.0) -> tuple[list, list | None]:
+    """Gathers a sensor's readings above ``limit``; the next one at or below it closes them."""
+    seq, at, heat = reading["seq"], reading["ts_ms"], reading["temperature"]
+    if heat <= limit:
+        return ([(reading["sensor_id"], *run)] if run else []), None
+    if run is None:
+        return [], [seq, seq, at, at, 1, heat]
+    first, _, start, end, count, peak = run
+    return [], [first, seq, min(start, at), max(end, at), count + 1, max(peak, heat)]
+
+
+def sensor_high_incidents(spark: SparkSession, base: str,
+                          fn: Callable[[dict, list | None], tuple] = high_incident) -> DataFrame:
+    """Every closed run of high temperatures per sensor; readings below 10 do not count."""
+    use_utc(spark)
+    work = scratch_path(spark, "sensor_incidents")
+    kept = table_stream(spark, base, "readings").select(*READING).where(
+        (F.col("temperature") >= 10) & ~F.isnan("temperature"))
+    run_to_end(stream_to_files(map_with_state(kept, ["sensor_id"], "seq", fn, INCIDENT),
+                               f"{work}/incidents", f"{work}/checkpoint", fmt="parquet"))
+    return spark.read.schema(INCIDENT).parquet(f"{work}/incidents").select(
+        "sensor_id", "first_seq", "last_seq", F.timestamp_millis("started_ms").alias("started_at"),
+        F.timestamp_millis("ended_ms").alias("ended_at"), "readings", "peak_temp")

@@ -11,7 +11,7 @@ it grows with the number of keys, not with the stream.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -162,3 +162,30 @@ def count_windows_state(stream: DataFrame, keys: list[str], order: str, value: s
 
     return src.groupBy(*key_cols).applyInPandasWithState(
         fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def map_with_state(stream: DataFrame, keys: list[str], order: str,
+                   fn: Callable[[dict, object], tuple[list, object]],
+                   schema: StructType | str) -> DataFrame:
+    """Calls ``fn(row, saved)`` for every row of a key in ``order``; it returns output rows and
+    what to save for the key's next row (JSON values; None at first).
+
+    The stream must deliver a key's rows in ascending ``order``, an integer that no two rows
+    of a key share. A row that is not beyond the key's last one is a redelivery and is left
+    out, so repeats need no state of their own.
+    """
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fieldNames()
+
+    def fold(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, saved = state.get if state.exists else (None, "null")
+        saved, out = json.loads(saved), []
+        for row in pd.concat(list(batches)).sort_values(order).to_dict("records"):
+            if last is None or row[order] > last:
+                rows, saved = fn(row, saved)
+                out.extend(rows)
+                last = row[order]
+        state.update((last, json.dumps(saved)))
+        yield pd.DataFrame(out, columns=names)
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        fold, schema, "last long, saved string", "append", GroupStateTimeout.NoTimeout)
