@@ -528,6 +528,15 @@ def word_running_totals_stream(lines: DataFrame, out: str, checkpoint: str,
     return stream_to_files(totals, out, checkpoint, fmt="parquet")
 
 
+def word_running_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The running total of its word for every word of the feed, read as a stream."""
+    work = scratch_path(spark, "word_running_totals")
+    run_to_end(word_running_totals_stream(_line_stream(spark, base), f"{work}/totals",
+                                          f"{work}/checkpoint"))
+    return spark.read.schema("src string, pos long, word_no int, word string, total long").parquet(
+        f"{work}/totals")
+
+
 def sensor_running_stream(readings: DataFrame, out: str, checkpoint: str):
     """Running sum, minimum and maximum temperature per sensor for every reading."""
     from eddy.streaming.state import running_state
@@ -597,6 +606,17 @@ def enriched_and_quarantined(spark: SparkSession, out: str, quarantine: str) ->
     return good.unionByName(bad, allowMissingColumns=True)
 
 
+def activity_enrich(spark: SparkSession, base: str,
+                    resolver: Callable[[float], str | None] = longitude_resolver) -> DataFrame:
+    """The enriched events after the whole message stream was read; the others are set aside
+    with their reason."""
+    work = scratch_path(spark, "activity_enrich")
+    run_to_end(enrich_stream(activity_stream(spark, base), table(spark, base, "activities"),
+                             f"{work}/enriched", f"{work}/quarantine", f"{work}/checkpoint",
+                             resolver))
+    return spark.read.parquet(f"{work}/enriched").drop("batch")
+
+
 # ---- clicks that follow an exposure ----------------------------------------------------
 
 def click_through_stream(msgs: DataFrame, out: str, checkpoint: str, delay: str,

@@ -6,7 +6,9 @@ import json
 
 import pytest
 
-from eddy.plans import access, changes, feeds, streams
+from eddy.plans import access, activity, changes, feeds, streams, words
+from eddy.sinks.jdbc import DERBY_PROPERTIES, derby_url, upsert_jdbc
+from eddy.sources.jdbc import read_jdbc
 from eddy.sources.tables import table
 from tests.oracle import check, connect, rows_of, same_rows
 
@@ -95,3 +97,28 @@ def test_high_incidents(spark, base):
 
 def test_poison_restart_counts_every_line_once(spark, base):
     check(streams.word_count_poison_restart(spark, base), base, streams.WORD_COUNT_STREAM_SQL)
+
+
+def test_enriched_events_of_the_stream(spark, base):
+    check(streams.activity_enrich(spark, base), base, activity.ACTIVITY_ENRICH_SQL)
+
+
+def test_failing_resolver_gives_an_empty_city(spark, sf001):
+    def resolver(longitude):
+        raise OSError("no answer")
+    assert {r.city for r in streams.activity_enrich(spark, sf001, resolver).collect()} == {""}
+
+
+def test_running_totals_of_the_stream(spark, base):
+    check(streams.word_running_totals(spark, base), base, words.WORD_RUNNING_TOTALS_SQL)
+
+
+def test_upserts_compare_keys_exactly(spark, tmp):
+    url, kind = derby_url(f"{tmp}/db"), "id string, seq long, v double"
+    ids = ["a", "a ", "A", "x" * 2000, "x" * 2000 + " ", "", None]
+    for batch in (1, 2, 2):
+        rows = [(name, batch, float(i * batch)) for i, name in enumerate(ids)]
+        upsert_jdbc(spark.createDataFrame(rows, kind), url, "LATEST", ["id"], DERBY_PROPERTIES,
+                    guard="seq")
+    found = read_jdbc(spark, url, "LATEST", DERBY_PROPERTIES).select("id", "v").collect()
+    same_rows([tuple(r) for r in found], [(name, float(2 * i)) for i, name in enumerate(ids)])
