@@ -1,10 +1,11 @@
 """Range joins: points matched to inclusive [lo, hi] ranges.
 
 Spark plans an inequality join as a nested loop (facts x ranges). Here each range is cut
-into fixed-width bins, the point's bin becomes an equi-join key, and the exact
-``lo <= point <= hi`` test runs on the few candidates of that bin. The bin width is the
-mean range width, so the exploded range table has at most about three rows per range
-and a point meets on average two or three candidates. No candidate is ever dropped.
+into bins, the point's bin becomes an equi-join key, and the exact ``lo <= point <= hi``
+test runs on the few candidates of that bin. Inner joins use one bin width for each size of
+range that occurs, so a range has at most two bins however much the sizes differ, and a point
+is looked up once per width. Left joins, which must keep one row per point, use the mean range
+width for all. No candidate is ever dropped.
 """
 
 from __future__ import annotations
@@ -17,22 +18,49 @@ from pyspark.sql import functions as F
 
 from eddy.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 
-_BIN = "_range_bin"
+_BIN, _SIZE = "_range_bin", "_range_size"
 
 
 @dataclass(frozen=True)
 class RangeStats:
     ranges: int
     bin_width: int
+    sizes: tuple[int, ...] = ()
+
+
+def _whole(value: str | Column) -> Column:
+    return F.floor(value).cast("bigint")
+
+
+def _size(lo: str, hi: str) -> Column:
+    """An even number of bits that the offsets within a range fit in."""
+    bits = F.length(F.bin(_whole(hi) - _whole(lo)))
+    return bits + bits % 2
+
+
+def _sized_join(points: DataFrame, ranges: DataFrame, point: Column, lo: str, hi: str,
+                sizes: tuple[int, ...], small: bool) -> DataFrame:
+    """The inner range join with one bin width per size of range."""
+    first, last = (F.call_function("shiftright", _whole(x), F.col(_SIZE)) for x in (lo, hi))
+    binned = ranges.withColumn(_SIZE, _size(lo, hi)).withColumn(
+        _BIN, F.explode(F.sequence(first, last)))
+    places = F.array(*(F.struct(F.lit(n).alias("size"), F.shiftright(_whole(point), n).alias("bin"))
+                       for n in sizes or (0,)))
+    keyed = points.withColumn("_range_place", F.explode(places))
+    place = keyed["_range_place"]
+    return keyed.join(F.broadcast(binned) if small else binned,
+                      (place["size"] == binned[_SIZE]) & (place["bin"] == binned[_BIN])
+                      & point.between(binned[lo], binned[hi])).drop("_range_place", _SIZE, _BIN)
 
 
 def range_stats(ranges: DataFrame, lo: str, hi: str) -> RangeStats:
     """Row count and bin width of the valid ranges (one small aggregate job)."""
     row = ranges.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum((F.col(hi) - F.col(lo) + 1).cast("double")).alias("w")).first()
+                     F.sum((F.col(hi) - F.col(lo) + 1).cast("double")).alias("w"),
+                     F.collect_set(_size(lo, hi)).alias("sizes")).first()
     n = int(row["n"] or 0)
     width = max(1, int(math.ceil((row["w"] or 0.0) / n))) if n else 1
-    return RangeStats(n, width)
+    return RangeStats(n, width, tuple(sorted(row["sizes"])))
 
 
 def valid_ranges(ranges: DataFrame, lo: str, hi: str) -> DataFrame:
@@ -63,6 +91,9 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str | Column, lo: st
         return points.join(broadcast_if_small(ranges, broadcast_max_rows),
                            point_col.between(F.col(lo), F.col(hi)), how)
     stats = stats or range_stats(ranges, lo, hi)
+    if how == "inner":
+        return _sized_join(points, ranges, point_col, lo, hi, stats.sizes,
+                           2 * stats.ranges <= broadcast_max_rows)
     binned = _binned(ranges, lo, hi, stats.bin_width)
     # each range spans at most width_i / bin + 2 bins; the sum is at most 3 * ranges
     if 3 * stats.ranges <= broadcast_max_rows:

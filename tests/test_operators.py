@@ -132,3 +132,15 @@ def test_tail_reader_delivers_each_complete_line_once(tmp_path_factory, lines, t
         start = end
         path.write_bytes(data + tail.encode("utf-8"))
     assert got == lines
+
+
+def test_range_join_bins_follow_each_range_size(spark):
+    from eddy.operators.ranges import _BIN, _SIZE, range_join
+    ranges = spark.range(20_000).selectExpr("id * 3 AS lo", "id * 3 AS hi").union(
+        spark.createDataFrame([(0, 4_000_000_000)], "lo long, hi long"))
+    points = spark.createDataFrame([(0,), (1,), (59_997,), (4_000_000_001,), (None,)], "p long")
+    found = range_join(points, ranges, "p", "lo", "hi")
+    assert sorted(r.p for r in found.collect()) == [0, 0, 1, 59_997, 59_997]
+    assert found.columns == ["p", "lo", "hi"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert _BIN in plan and _SIZE in plan
