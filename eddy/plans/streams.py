@@ -28,8 +28,7 @@ from eddy.plans.words import LINE_KEY, word_rows
 from eddy.session import scratch_path, use_utc
 from eddy.sinks.files import stream_to_files
 from eddy.sinks.jdbc import DERBY_PROPERTIES, derby_url, upsert_jdbc
-from eddy.sinks.keyed import (KeyedTable, hash_table, last_per_key, list_folders, read_hash,
-                              write_hash)
+from eddy.sinks.keyed import KeyedTable, hash_table, last_per_key, read_hash, write_hash
 from eddy.sources.jdbc import read_jdbc
 from eddy.sources.tables import table, table_stream
 from eddy.streaming.runner import run_to_end, start_batches
@@ -38,9 +37,14 @@ from eddy.streaming.state import map_with_state
 READING = ["seq", "sensor_id", "ts_ms", "temperature"]
 
 
+def _deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """The reading stream as delivered, for sinks where a redelivery changes nothing."""
+    return table_stream(spark, base, "readings").select(*READING)
+
+
 def _readings(spark: SparkSession, base: str) -> DataFrame:
     """The reading stream with redeliveries (same seq) dropped in checkpointed state."""
-    return table_stream(spark, base, "readings").select(*READING).dropDuplicates(["seq"])
+    return _deliveries(spark, base).dropDuplicates(["seq"])
 
 
 # ---- latest value per sensor: database upsert and hash -------------------------------
@@ -64,7 +68,7 @@ def sensor_latest_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The table of latest arrived temperatures after the whole stream was applied."""
     work = scratch_path(spark, "sensor_latest_upsert")
     url = derby_url(f"{work}/db")
-    run_to_end(latest_temperature_to_jdbc(_readings(spark, base), url, "SENSOR_LATEST",
+    run_to_end(latest_temperature_to_jdbc(_deliveries(spark, base), url, "SENSOR_LATEST",
                                           f"{work}/checkpoint", DERBY_PROPERTIES))
     return read_jdbc(spark, url, "SENSOR_LATEST", DERBY_PROPERTIES).select(
         "sensor_id", "temperature")
@@ -84,7 +88,7 @@ def latest_temperature_to_hash(stream: DataFrame, store: KeyedTable, name: str,
 def sensor_latest_hash(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_path(spark, "sensor_latest_hash")
     store = hash_table(spark, f"{work}/hash")
-    run_to_end(latest_temperature_to_hash(_readings(spark, base), store, "sensor_latest",
+    run_to_end(latest_temperature_to_hash(_deliveries(spark, base), store, "sensor_latest",
                                           f"{work}/checkpoint"))
     return read_hash(store, "sensor_latest")
 
@@ -109,7 +113,7 @@ def index_documents(stream: DataFrame, index: KeyedTable, checkpoint: str):
 def sensor_search_documents(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_path(spark, "sensor_search_documents")
     index = KeyedTable(spark, f"{work}/index", ["doc_id"])
-    run_to_end(index_documents(_readings(spark, base), index, f"{work}/checkpoint"))
+    run_to_end(index_documents(_deliveries(spark, base), index, f"{work}/checkpoint"))
     return index.read().select("doc_id", "sensor_id", "temperature", "timestamp")
 
 
@@ -213,8 +217,9 @@ def sensor_ingest_time(spark: SparkSession, base: str) -> DataFrame:
 
 def processing_time_windows(stream: DataFrame, keys: list[str], size: str,
                             slide: str | None = None) -> DataFrame:
-    """Count and sum temperatures per ``keys`` in windows on the processing time."""
-    stamped = with_ingest_time(stream, "_proc_ts")
+    """Count and sum temperatures per ``keys`` in windows on the processing time. A window's
+    state goes once a later batch starts after its end."""
+    stamped = with_ingest_time(stream, "_proc_ts").withWatermark("_proc_ts", "0 seconds")
     w = F.window("_proc_ts", size, slide) if slide else F.window("_proc_ts", size)
     agg = stamped.groupBy(*keys, w.alias("w")).agg(F.count(F.lit(1)).alias("n"),
                                                     F.sum("temperature").alias("temp_sum"))
@@ -419,8 +424,12 @@ def change_landing_by_date(spark: SparkSession, base: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_ts", "value", "dt")
 
 
-def merge_changes(msgs: DataFrame, target_dir: str, checkpoint: str, max_tables: int = 10_000):
-    """Apply each micro-batch of change messages to one keyed table per source table.
+def _snapshot(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, target, ["table_name", "id"], guard="order")
+
+
+def merge_changes(msgs: DataFrame, target: str, checkpoint: str):
+    """Apply each micro-batch of change messages to one keyed table of all source tables.
 
     The batch is reduced to the last change per (table, id) in (es, partition, offset,
     row) order; inserts and updates upsert the row and deletes leave a tombstone
@@ -428,47 +437,32 @@ def merge_changes(msgs: DataFrame, target_dir: str, checkpoint: str, max_tables:
     newer change, including a delete that arrived before the insert it follows. Readers
     take the rows that are not deleted (:func:`read_snapshot`).
     """
-    spark = msgs.sparkSession
+    rows = _snapshot(msgs.sparkSession, target)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         valid = parse_changes(batch).where(F.col("reason").isNull())
         last = latest_images(row_images(valid)).withColumn("deleted", F.col("op") == "DELETE")
-        last = last.persist()
-        names = [r[0] for r in last.select("table_name").distinct().limit(max_tables + 1).collect()]
-        if len(names) > max_tables:
-            raise ValueError(f"more than {max_tables} source tables in one batch")
-        for name in names:
-            target = KeyedTable(spark, f"{target_dir}/{name}", ["id"], guard="order")
-            target.merge(last.where(F.col("table_name") == name)
-                         .select("id", F.when(~F.col("deleted"), F.col("fields")).alias("fields"),
-                                 "order", "deleted"))
-        last.unpersist()
+        rows.merge(last.select("table_name", "id",
+                               F.when(~F.col("deleted"), F.col("fields")).alias("fields"),
+                               "order", "deleted"))
 
     return start_batches(msgs, handle, checkpoint)
 
 
-def read_snapshot(spark: SparkSession, target_dir: str, name: str) -> DataFrame | None:
-    """The live rows of one merged source table."""
-    t = KeyedTable(spark, f"{target_dir}/{name}", ["id"]).read()
-    return None if t is None else t.where(~F.col("deleted")).select("id", "fields")
+def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
+    """The live rows of all merged source tables."""
+    rows = _snapshot(spark, target).read()
+    if rows is None:
+        return spark.createDataFrame([], "table_name string, id bigint, fields map<string,string>")
+    return rows.where(~F.col("deleted")).select("table_name", "id", "fields")
 
 
 def change_apply_snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The union of the per-table snapshots after the change stream was merged."""
+    """The rows of every source table after the change stream was merged."""
     work = scratch_path(spark, "change_snapshot")
-    run_to_end(merge_changes(table_stream(spark, base, "change_msgs"), f"{work}/tables",
+    run_to_end(merge_changes(table_stream(spark, base, "change_msgs"), f"{work}/rows",
                              f"{work}/checkpoint"))
-    parts = []
-    for name in list_folders(spark, f"{work}/tables"):
-        t = read_snapshot(spark, f"{work}/tables", name)
-        if t is not None:
-            parts.append(t.select(F.lit(name).alias("table_name"), "id", "fields"))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, id bigint, fields map<string,string>")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_snapshot(spark, f"{work}/rows")
 
 
 # Reference statements of the final sink contents in DuckDB SQL over tables registered

@@ -94,6 +94,21 @@ def test_keyed_table_replay_and_guard(spark, tmp):
     assert sorted(r[0] for r in t.read().collect()) == ["x", "z"]
 
 
+def test_keyed_table_rewrites_only_touched_buckets(spark, tmp):
+    t = KeyedTable(spark, f"{tmp}/t", ["k"], buckets=8)
+    rows = lambda keys, v: spark.createDataFrame([(k, v) for k in keys], "k long, v long")
+    t.merge(rows(range(200), 0))
+    assert len([f for f in os.listdir(f"{tmp}/t/v=0") if f.startswith("bucket=")]) == 8
+    before = t.read()
+    t.merge(rows([7], 1))
+    assert len([f for f in os.listdir(f"{tmp}/t/v=1") if f.startswith("bucket=")]) == 1
+    assert before.agg(F.sum("v")).first()[0] == 0  # a reader keeps what it began to read
+    t.merge(rows([7, 500], 2))
+    assert dict(t.read().collect()) == {k: 0 for k in range(200)} | {7: 2, 500: 2}
+    t.merge(rows([], 3))
+    assert t.read().count() == 201
+
+
 def test_jdbc_upsert_replay_and_guard(spark, tmp):
     url = derby_url(f"{tmp}/db")
     b1 = spark.createDataFrame([("s1", 5, 10.5), ("s2", 3, 11.0)], "sensor_id string, seq bigint, temperature double")
@@ -155,11 +170,9 @@ def test_change_merge_stream_equals_brute_force(spark, odd, tmp):
     from tests.test_changes import snapshot_brute_force
     _split(spark, odd, "change_msgs", tmp, 3, "kafka_ts")
     msgs = table_stream(spark, tmp, "change_msgs", max_files_per_trigger=1)
-    run_to_end(streams.merge_changes(msgs, f"{tmp}/tables", f"{tmp}/ckpt"))
-    got = []
-    for name in os.listdir(f"{tmp}/tables"):
-        for r in streams.read_snapshot(spark, f"{tmp}/tables", name).collect():
-            got.append((name, r["id"], tuple(sorted(r["fields"].items()))))
+    run_to_end(streams.merge_changes(msgs, f"{tmp}/rows", f"{tmp}/ckpt"))
+    got = [(r["table_name"], r["id"], tuple(sorted(r["fields"].items())))
+           for r in streams.read_snapshot(spark, f"{tmp}/rows").collect()]
     same_rows(got, snapshot_brute_force(spark, odd))
 
 
