@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding through a table of distinct words.
 
-Each block of documents asks for the ids of its
-distinct words; the requests meet by word, so every distinct word of the corpus is encoded
-once; the answers go back to the blocks, where each text takes its ids by word position.
+Each block of documents asks for the ids of its distinct words; the requests meet by word, so
+every distinct word of the corpus is encoded once; the answers go back to the blocks, where
+each text takes its ids by word position.
 Decoding joins the ids to the vocabulary's pieces. What moves between tasks is each text
 once and a block's distinct words, never one row per word occurrence.
 """
@@ -10,6 +10,7 @@ once and a block's distinct words, never one row per word occurrence.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import unicodedata
 
@@ -26,6 +27,7 @@ from eddy.sources.tables import table
 
 BLOCK_BYTES = 16 << 20
 PART_WORDS = 1 << 18
+ENCODED_TOGETHER = 1 << 13
 
 
 class ByteLevelBpe:
@@ -49,7 +51,9 @@ class ByteLevelBpe:
 
     @functools.cached_property
     def tokenizer(self):
-        """The library's tokenizer without padding and truncation."""
+        """The library's tokenizer without padding and truncation. It runs on one thread, as
+        Spark fills the cores; its own threads would keep memory from task to task."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tok = Tokenizer.from_str(self.json)
         tok.no_padding()
@@ -73,8 +77,16 @@ class ByteLevelBpe:
             pieces[i] = bytes(byte[c] for c in piece) if known else piece.encode()
         return pa.array(pieces, pa.large_binary())
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_words(self, words: list[str]) -> pa.Array:
+        """The ids of each word, as lists. The library's results take far more memory than
+        the ids, so words are encoded a part at a time."""
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for at in range(0, len(words), ENCODED_TOGETHER):
+            found = self.tokenizer.encode_batch_fast(words[at:at + ENCODED_TOGETHER],
+                                                     add_special_tokens=False)
+            parts.append(pa.array([e.ids for e in found], pa.list_(pa.int32())))
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
 
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -217,7 +229,7 @@ def encode_documents(docs: DataFrame, bpe: ByteLevelBpe, id_col: str = "doc_id",
             asked.append(pa.StringArray.from_buffers(len(ends) - 1,
                                                      pa.py_buffer(ends.astype(np.int32)), data))
         coded = pa.chunked_array(asked).combine_chunks().dictionary_encode()
-        lists = pa.array(bpe.encode_words(coded.dictionary.to_pylist()), pa.list_(pa.int32()))
+        lists = bpe.encode_words(coded.dictionary.to_pylist())
         out = {"block": batch.column("block"), "bucket": batch.column("bucket"),
                "sizes": [], "ids": []}
         at = 0

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def _count_by_word(rows: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
             distinct, codes, starts = word_codes(batch.column("text"), bpe)
             words = distinct.to_pylist()
             new = [w for w in words if w not in known]
-            sizes = dict(zip(new, map(len, bpe.encode_words(new))))
+            sizes = dict(zip(new, pc.list_value_length(bpe.encode_words(new)).to_pylist()))
             per_word = np.array([known[w] if w in known else sizes[w] for w in words], np.int64)
             if len(known) + len(sizes) > REMEMBERED_WORDS:
                 known = {}
