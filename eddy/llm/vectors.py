@@ -1,9 +1,8 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
 Each half of the vectors has its own small codebook; a pair of codes names a cell of their
-product grid. A vector is stored in its own cell and visits the nearest others, in order of
-how far their borders are, as far as the target recall asks. What meets in a cell is compared
-exactly, in double precision.
+product grid. A vector is stored in its own cell and visits all others whose borders are near
+enough for them to hold a link. What meets in a cell is compared exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -22,10 +21,13 @@ from eddy.sources.tables import table
 
 # The codebooks are learned from about this many vectors; all vectors are indexed.
 LEARN_VECTORS = 16_384
-CELL_VECTORS = 300
+# Small cells are visited by so many vectors that copying these costs more than comparing.
+CELL_VECTORS = 4096
 MOST_CODES = 256
 # Vectors compared at once; a fuller cell is compared part against part.
 PART = 4096
+# Bytes of vectors that are sent to their cells at once.
+VISIT_BYTES = 16 << 20
 
 
 def _codebook(points: np.ndarray, codes: int, rounds: int = 10) -> np.ndarray:
@@ -110,14 +112,14 @@ def _compare(cosine: float):
     return links
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.9999,
+def link_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 1,
                  id_col: str = "vec_id", vector_col: str = "embedding",
                  label_col: str = "label") -> DataFrame:
     """``id, n_links, component_id`` per row: the other rows with the same label at this
     cosine or more, and the smallest id reachable over links.
 
-    ``recall`` is the share of links to find if differences point in random directions; 1
-    visits every cell that can hold one. Ids are integers, each once. Vectors link with
+    All links are found. A ``recall`` below 1 visits fewer cells; it is the share of links found
+    if differences point in random directions, and less is found if they do not. Ids are integers, each once. Vectors link with
     nothing if they or their label are null, if they are empty or zero or hold a null or
     non-finite component; vectors of different lengths do not link. Equal vectors are indexed
     once.
@@ -153,19 +155,22 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, recall: float = 0.999
     reach = widest if recall >= 1 else min(
         widest, widest * math.sqrt(-2 * math.log(1 - recall) / longest))
     reach += 1e-9
+    most = max(1, VISIT_BYTES // (8 * longest))
 
     def visit(batches):
         for batch in batches:
             unit = units(batch.column("vector").to_numpy(zero_copy_only=False))
             rest = batch.select(["label", "size", "node", "copies"])
-            for which, cell, home in nearest_cells(unit, books, reach):
-                part = rest.take(pa.array(which))
-                flat = pa.array(unit[which].ravel())
-                ends = pa.array(np.arange(len(which) + 1) * longest, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(cell, pa.int64()), pa.array(home),
-                     pa.ListArray.from_arrays(ends, flat)],
-                    [*part.schema.names, "cell", "home", "unit"])
+            for visits in nearest_cells(unit, books, reach):
+                for at in range(0, len(visits[0]), most):
+                    which, cell, home = (x[at:at + most] for x in visits)
+                    part = rest.take(pa.array(which))
+                    flat = pa.array(unit[which].ravel())
+                    ends = pa.array(np.arange(len(which) + 1) * longest, pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(cell, pa.int64()), pa.array(home),
+                         pa.ListArray.from_arrays(ends, flat)],
+                        [*part.schema.names, "cell", "home", "unit"])
 
     label = dict(nodes.dtypes)["label"]
     placed = nodes.select("label", F.size("vector").alias("size"), "node", "copies", "vector") \

@@ -110,3 +110,21 @@ def test_index_finds_the_links_of_many_vectors(spark, sf001):
     want = close.sum(1) - 1
     found = np.array([got[r.vec_id] for r in rows])
     assert (found <= want).all() and found.sum() >= 0.99 * want.sum()
+
+
+def test_links_are_found_where_few_directions_hold_the_spread(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    spread = 1 / np.arange(1, 257)
+    centres = draw.normal(size=(400, 256)) * spread
+    near = draw.normal(size=(400, 256)) * spread
+    near *= 0.17 * np.linalg.norm(centres, axis=1, keepdims=True) / np.linalg.norm(
+        near, axis=1, keepdims=True)
+    points = np.vstack([centres, centres + near])
+    # One longer vector, which links with none of the others.
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(points)] + [(800, [1.0] * 2000, 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = ((unit @ unit.T >= 0.98).sum(1) - 1).tolist() + [0]
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 10)
+    got = {r.vec_id: r.n_links for r in vectors.link_vectors(df).collect()}
+    assert [got[i] for i in range(801)] == want
