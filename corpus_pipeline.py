@@ -18,16 +18,21 @@ from eddy.sources.tables import table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any letters and those that no language fits best."""
     pieces = language.read_pieces(tokenizer_file("piece_bpe_32k.model"))
-    found = language.identify(docs, language.learn(docs.where(~language.held_out()), pieces))
-    rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") <= 0.5))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language.identify(rows, language.learn(docs.where(~language.held_out()), pieces), "row")
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0.5)) \
+        .select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near-duplicates."""
-    groups = simhash.simhash_groups(docs)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of every group of near-duplicates: the one with the smallest id, or any if
+    no row has an id. Ids may repeat, so rows are told apart by a stored number."""
+    rows = staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.simhash_groups(rows, "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = (rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
+            .agg(F.min(order).alias("first")).select("first.row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
