@@ -29,7 +29,6 @@ BATCH_BYTES = 8 << 20
 BROADCAST_ROWS = 100_000
 _END = b"\r\n\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_LONGEST_HEADER = 1 << 20
 _PAGE = "urn:page:"
 
 
@@ -90,14 +89,18 @@ def _open(path: str):
 
 
 def _header(file, at: int, size: int) -> tuple[dict[bytes, bytes], int] | None:
-    """The fields of a record header (names in lower case) and where its block starts."""
+    """The fields of a record header (names in lower case) and where its block starts.
+
+    A header may have any length, as URLs do. Quoted text that only starts like one is read
+    no further than its first line that is no field."""
     step = 1 << 12
     while True:
         data = file.read_at(min(step, size - at), at)
         end = data.find(_END)
         if end >= 0:
             break
-        if step >= min(_LONGEST_HEADER, size - at):
+        lines = data.split(b"\r\n")[1:-1]
+        if step >= size - at or not all(b":" in x or x[:1] in b" \t" for x in lines):
             return None
         step *= 8
     fields = dict((name.strip().lower(), value.strip()) for name, _, value in
@@ -217,7 +220,7 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Writes every page to WARC files and reads the records back."""
     path = f"{scratch_path(spark, 'archives')}/warc"
     write_archives(table(spark, base, "pages"), path)
-    page = lambda name: F.regexp_extract(name, f"{_PAGE}(.+)>", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, f"{_PAGE}(.+)>", 1).try_cast("long")
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("record_type") == "revisit", page("refers_to")).alias("refers_to"))

@@ -58,3 +58,16 @@ def test_shards_of_equal_and_of_no_rows(spark):
     got = place(df).toPandas()
     assert len(got) == 20 and got["shard"].nunique() == 1 and sorted(got["slot"]) == list(range(20))
     assert place(df.limit(0)).count() == 0
+
+
+def test_pages_with_very_long_urls_and_without_ids_come_back(spark, tmp):
+    urls = ["http://h/a", "data:text/plain," + "x" * 5_000_000, "http://h/b", "http://h/c"]
+    rows = [(i or None, u, f"page {i}") for i, u in enumerate(urls)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(df, f"{tmp}/w")
+    for range_bytes in (1 << 20, 1 << 23):
+        got = warc.read_archives(spark, f"{tmp}/w", range_bytes).collect()
+        assert sorted((r.url, r.payload.decode()) for r in got) == sorted(r[1:] for r in rows)
+    df.write.parquet(f"{tmp}/pages.parquet")
+    got = warc.archived_pages(spark, tmp).collect()
+    assert {r.page_id for r in got} == {None, 1, 2, 3} and len(got) == 4
