@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.common import text_or_empty
+from eddy.llm.common import staged, text_or_empty
 from eddy.sources.tables import table
 
 # A-Z becomes a-z; ASCII characters that belong to no word become blanks.
@@ -233,7 +233,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
     case. An item shorter than ``window`` words is one window. Null and empty texts have no
     words; an item without an id is reported as an empty one; repeated rows each return a
     row. If the benchmark is larger than one broadcast may be, its slices are searched one
-    after another and joined, for which ``keep`` must tell the documents apart.
+    after another and joined by a stored number of each row.
     """
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"),
                              text_or_empty(item_text_col).alias("text"))
@@ -241,27 +241,29 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
     slices = -(-size // SLICE_BYTES) or 1
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep or docs.columns)).alias("row"),
                        text_or_empty(text_col).alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
 
-    def search(part: DataFrame) -> DataFrame:
+    def search(rows: DataFrame, part: DataFrame) -> DataFrame:
+        kind = rows.schema["row"].dataType.simpleString()
         phrases = docs.sparkSession.sparkContext.broadcast(
             Phrases([tuple(r) for r in part.collect()], window))
         return rows.mapInArrow(lambda batches: _search_batches(batches, phrases.value),
                                f"row {kind}, {RESULT}")
 
     if slices == 1:
-        return search(items)
+        return search(rows, items)
+    rows = staged(rows.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+    numbers = rows.select(F.col("row_key").alias("row"), "text")
     part = F.pmod(F.xxhash64("item", "text"), F.lit(slices))
     found = None
     for i in range(slices):
-        one = search(items.where(part == i)).drop("clean", "n_hit")
+        one = search(numbers, items.where(part == i)).drop("clean", "n_hit")
         found = one if found is None else found.union(one)
-    return _merge_slices(found, rows)
+    return _merge_slices(found.withColumnRenamed("row", "row_key"), rows)
 
 
 def _merge_slices(found: DataFrame, rows: DataFrame) -> DataFrame:
-    """Joins the spans and items that several searches found in the same document."""
-    merged = found.groupBy("row").agg(
+    """Joins the spans and items that several searches found in the same row."""
+    merged = found.groupBy("row_key").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
@@ -282,7 +284,7 @@ def _merge_slices(found: DataFrame, rows: DataFrame) -> DataFrame:
                 [batch.column("row"), *result.flatten()], ["row", *(f.name for f in _RESULT_TYPE)])
 
     kind = rows.schema["row"].dataType.simpleString()
-    return merged.join(rows, "row").mapInArrow(finish, f"row {kind}, {RESULT}")
+    return merged.join(rows, "row_key").mapInArrow(finish, f"row {kind}, {RESULT}")
 
 
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:
