@@ -114,14 +114,15 @@ class PieceModel:
 
 def learn(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_col: str = "lang",
           texts: int = LEARN_TEXTS, rounds: int = ROUNDS) -> PieceModel:
-    """Piece probabilities from at most about ``texts`` labelled texts of each language,
-    chosen by a hash of the text, by expectation maximisation from equal probabilities.
+    """Piece probabilities from at most about ``texts`` distinct labelled texts of each
+    language, chosen by a hash of the text, by expectation maximisation from equal probabilities.
 
     Rows with a null label or text are ignored. Without any labelled text the model has no
     language and every prediction is ``und``.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = dict(map(tuple, rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+                     .collect()))
     languages = sorted(sizes)
     even = np.full((len(pieces), len(languages)), 1 / max(1, len(pieces)))
     model = PieceModel(pieces, languages, even)
@@ -129,7 +130,8 @@ def learn(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_c
         return model
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, texts / sizes[k]))))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    counts = staged(rows.where(drawn).select("lang", F.explode(words(F.col("text"))).alias("word"))
+    counts = staged(rows.where(drawn).distinct()
+                    .select("lang", F.explode(words(F.col("text"))).alias("word"))
                     .groupBy("word").pivot("lang", languages).count().na.fill(0)
                     .select("word", F.array(*(F.col(f"`{k}`") for k in languages)).alias("n"))
                     .repartition(LEARN_TASKS), "language-words")
