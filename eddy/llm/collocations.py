@@ -3,7 +3,7 @@ often their parts occur.
 
 Texts become streams of word numbers, ranked by frequency over the whole corpus. Pairs of
 neighbours are then counted by address: the square of pairs is cut into tiles, busy tiles are
-counted in dense arrays and the thin rest as sorted coordinates. The frequent pairs are ranked
+counted in dense arrays and the thin rest as sorted coordinates. The frequent pairs of a stream are ranked
 in turn and paired with the next word or pair, which gives phrases of three and four words. No
 frequent phrase has a rare part, so nothing frequent is lost on the way.
 """
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from eddy.llm.common import pack, staged, text_or_empty, unpack
 from eddy.sources.tables import table
 
-STREAM_WORDS = 1 << 21
+STREAM_WORDS = 3 << 20
 TILE = 1024
 _SLICE = 1 << 20
 _END = b"\xff"  # ends a piece of text; no UTF-8 text has this byte
 _PLAIN = bytes(0xFF if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b
                for b in range(256))
 _CONTEXT = 3
+_LOW = (1 << 32) - 1
 
 
 class _Numbers(dict):
@@ -43,10 +44,11 @@ class _Stream:
     def __init__(self, lead: list[bytes]):
         self.numbers = _Numbers({_END: 0})
         self.parts = [np.array([self.numbers[w] for w in lead], np.int32)]
-        self.lead = len(lead)
+        self.lead = self.size = len(lead)
 
     def add(self, words: list[bytes]) -> None:
         numbers = self.numbers
+        self.size += len(words)
         self.parts.append(np.array([numbers[w] for w in words], np.int32))
 
     def last_words(self) -> list[bytes]:
@@ -87,10 +89,14 @@ def _streams(docs: DataFrame, size: int) -> DataFrame:
                         open_streams[lang] = _Stream([])
                     open_streams[lang].add(words)
                     held += len(words)
-                    if held >= size:
-                        yield from (pa.RecordBatch.from_pylist([s.row(k)], schema)
-                                    for k, s in open_streams.items())
-                        open_streams, held = {lang: _Stream(open_streams[lang].last_words())}, 0
+                    if held >= size:  # the longest goes; a text in it goes on in a new one
+                        name = max(open_streams, key=lambda k: open_streams[k].size)
+                        full = open_streams.pop(name)
+                        yield pa.RecordBatch.from_pylist([full.row(name)], schema)
+                        held -= full.size
+                        if name == lang:
+                            open_streams[lang] = _Stream(full.last_words())
+                            held += open_streams[lang].size
         yield from (pa.RecordBatch.from_pylist([s.row(k)], schema)
                     for k, s in open_streams.items())
 
@@ -98,23 +104,25 @@ def _streams(docs: DataFrame, size: int) -> DataFrame:
     return staged(rows.withColumn("id", F.monotonically_increasing_id()), "word-streams")
 
 
-def _frequent(rows: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """Those ``rows`` whose keys have a total ``n`` of at least ``least``, and their keys with
-    the total ``f`` and a ``rank`` from 0 by falling frequency. A stream has a row per key, so
-    no key is much larger than the others."""
+def _frequent(rows: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """Those ``rows`` whose keys have a total ``n`` of at least ``least``, with that total as
+    ``f``. A stream has a row per key, so no key has many more rows than there are streams."""
     total = F.sum("n").over(Window.partitionBy(*keys))
-    kept = staged(rows.withColumn("f", total).where(F.col("f") >= least), "frequent")
+    return staged(rows.withColumn("f", total).where(F.col("f") >= least).drop("n"), "frequent")
+
+
+def _ranked(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """``totals`` with a ``rank`` from 0 by falling ``f``."""
     order = [F.desc("f"), F.xxhash64(*keys), *keys]
-    sorted_keys = staged(kept.groupBy(*keys).agg(F.max("f").alias("f")).repartitionByRange(*order)
-                         .sortWithinPartitions(*order)
-                         .withColumn("place", F.monotonically_increasing_id()), "ranks")
+    ordered = staged(totals.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .withColumn("place", F.monotonically_increasing_id()), "ranks")
     part = F.shiftright("place", 33)  # the partition is in the upper bits, the row below them
-    sizes = sorted_keys.groupBy(part.alias("part")).count()
+    sizes = ordered.groupBy(part.alias("part")).count()
     before = (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before")
-    ranked = sorted_keys.withColumn("part", part).join(
-        F.broadcast(sizes.select("part", before)), "part")  # a row per partition
     rank = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
-    return kept.drop("f"), ranked.select(*keys, "f", rank.alias("rank"))
+    return staged(ordered.withColumn("part", part)
+                  .join(F.broadcast(sizes.select("part", before)), "part")  # a row per partition
+                  .select(*keys, "f", rank.alias("rank")), "ranked")
 
 
 def count_pairs(first: np.ndarray, second: np.ndarray, tile: int = TILE):
@@ -140,18 +148,21 @@ def count_pairs(first: np.ndarray, second: np.ndarray, tile: int = TILE):
 
 
 def _numbered(streams: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Streams of frequency ranks, -1 for rare words and the ends of pieces."""
+    """Streams of frequency ranks, -1 for rare words and the ends of pieces. Ranks have 31 bits,
+    enough for two billion frequent words."""
     def translate(batches):
         for batch in batches:
             out = []
             for row in range(batch.num_rows):
                 words = unpack(batch.column("stream")[row].as_py(), np.int32)
                 known = batch.column("ranks")[row].values
-                table_ = np.full(int(words.max(initial=0)) + 1, -1)
+                rank_of = np.full(int(words.max(initial=0)) + 1, -1, np.int32)
                 if known is not None:
-                    at = known.field("number").to_numpy() + 1
-                    table_[at] = known.field("rank").to_numpy()
-                out.append(pack(table_[words]))
+                    ranks = known.field("rank").to_numpy()
+                    if ranks.max(initial=0) >> 31:
+                        raise OverflowError("more frequent words than ranks")
+                    rank_of[known.field("number").to_numpy() + 1] = ranks
+                out.append(pack(rank_of[words]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("lead"), pa.array(out, pa.binary())],
                 ["id", "lead", "stream"])
@@ -161,25 +172,30 @@ def _numbered(streams: DataFrame, ranks: DataFrame) -> DataFrame:
                   .mapInArrow(translate, "id long, lead int, stream binary"), "ranked-streams")
 
 
+def _neighbours(words: np.ndarray) -> np.ndarray:
+    """Every pair of frequent neighbours as one number, by the place of its first word; -1 where
+    one of them is rare or a piece ends."""
+    first, second = words[:-1].astype(np.int64), words[1:]
+    return np.where((first >= 0) & (second >= 0), first << 32 | second, -1)
+
+
 def _pairs(streams: DataFrame) -> DataFrame:
-    """``id, first, second, n``: every pair of frequent neighbours of a stream."""
+    """``id, pair, n``: every pair of frequent neighbours of a stream."""
     def count(batches):
         for batch in batches:
             for name, lead, data in zip(*(batch.column(c).to_pylist() for c in ("id", "lead", "stream"))):
-                words = unpack(data, np.int64)
-                first, second = words[:-1], words[1:]
-                both = (first >= 0) & (second >= 0)
-                new = both.copy()
-                new[:max(lead - 1, 0)] = False
-                a, b, n = count_pairs(first[new], second[new])
-                old = both & ~new  # counted in the stream before, but phrases here need them too
-                a, b = np.append(a, first[old]), np.append(b, second[old])
-                n = np.append(n, np.zeros(old.sum(), np.int64))
+                pairs = _neighbours(unpack(data, np.int32))
+                # Those before the lead's end were counted already, but phrases here need them.
+                old, new = pairs[:max(lead - 1, 0)], pairs[max(lead - 1, 0):]
+                new, old = new[new >= 0], old[old >= 0]
+                first, second, n = count_pairs(new >> 32, new & _LOW)
+                keys = np.append(first << 32 | second, old)
+                n = np.append(n, np.zeros(len(old), np.int64))
                 yield from _batches(pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(a), name)), pa.array(a), pa.array(b), pa.array(n)],
-                    ["id", "first", "second", "n"]))
+                    [pa.array(np.full(len(n), name)), pa.array(keys), pa.array(n)],
+                    ["id", "pair", "n"]))
 
-    return streams.mapInArrow(count, "id long, first long, second long, n long")
+    return streams.mapInArrow(count, "id long, pair long, n long")
 
 
 def _batches(batch: pa.RecordBatch, rows: int = 1 << 17):
@@ -187,35 +203,32 @@ def _batches(batch: pa.RecordBatch, rows: int = 1 << 17):
 
 
 def _longer(streams: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
-    """``words, first, second, f``: frequent phrases of three words, a pair and a word, and of
-    four, two pairs."""
+    """``start, end, f``: frequent phrases of three words, a pair and a word, and of four, two
+    pairs. A single word at the end is written as ``-1 - word``."""
     def count(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                words = unpack(batch.column("stream")[row].as_py(), np.int64)
+                words = unpack(batch.column("stream")[row].as_py(), np.int32)
                 lead, known = batch.column("lead")[row].as_py(), batch.column("pairs")[row].values
-                width = int(words.max(initial=0)) + 1
-                keys = known.field("first").to_numpy() * width + known.field("second").to_numpy()
-                order = np.argsort(keys)
-                keys, ranks = keys[order], known.field("rank").to_numpy()[order]
-                here = np.where((words[:-1] >= 0) & (words[1:] >= 0),
-                                words[:-1] * width + words[1:], -1)
-                at = np.minimum(np.searchsorted(keys, here), len(keys) - 1)
-                pair = np.where(keys[at] == here, ranks[at], -1)
+                own = known.field("pair").to_numpy()[np.argsort(-known.field("f").to_numpy(),
+                                                                kind="stable")]
+                ranks = np.argsort(own)  # of the pairs, by falling frequency
+                here = _neighbours(words)
+                at = np.minimum(np.searchsorted(own[ranks], here), len(own) - 1)
+                pair = np.where(own[ranks[at]] == here, ranks[at], -1)
                 # A phrase of n words at a place has pairs at that place and the n - 2 after it.
                 for n, last in ((3, words[2:]), (4, pair[2:])):
                     places = np.arange(max(lead - n + 1, 0), max(len(words) - n + 1, 0))
                     for step in range(n - 1):
                         places = places[pair[places + step] >= 0]
-                    a, b, count_ = count_pairs(pair[places], last[places])
+                    a, b, times = count_pairs(pair[places], last[places].astype(np.int64))
                     yield from _batches(pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(a), n)), pa.array(a), pa.array(b), pa.array(count_)],
-                        ["words", "first", "second", "n"]))
+                        [pa.array(own[a]), pa.array(own[b] if n == 4 else -1 - b), pa.array(times)],
+                        ["start", "end", "n"]))
 
-    own = pairs.groupBy("id").agg(F.collect_list(F.struct("first", "second", "rank")).alias("pairs"))
-    return (streams.join(own, "id")
-            .mapInArrow(count, "words long, first long, second long, n long")
-            .groupBy("words", "first", "second").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
+    own = pairs.groupBy("id").agg(F.collect_list(F.struct("pair", "f")).alias("pairs"))
+    return (streams.join(own, "id").mapInArrow(count, "start long, end long, n long")
+            .groupBy("start", "end").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
 
 
 def _joined(*words: str) -> Column:
@@ -258,28 +271,28 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     words = streams.select("id", "lang", F.posexplode(F.arrays_zip("words", "counts"))
                            .alias("number", "w")).select(
         "id", "lang", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    own, vocabulary = _frequent(words, ["lang", "word"], least)
-    vocabulary = staged(vocabulary, "vocabulary")
-    numbered = _numbered(streams, own.join(vocabulary, ["lang", "word"]))
-    own, pairs = _frequent(_pairs(numbered), ["first", "second"], least)
-    pairs = staged(pairs, "pairs")
-    longer = staged(_longer(numbered, own.join(pairs, ["first", "second"]), least), "longer-phrases")
-
-    def word(side: str) -> DataFrame:
-        return vocabulary.select("lang", F.col("word").alias(f"{side}_text"), F.col("rank").alias(side))
-
-    def pair(side: str) -> DataFrame:
-        return two.select(F.col("phrase").alias(f"{side}_text"), F.col("rank").alias(side))
-
-    text = _joined("first_text", "second_text")
-    two = staged(pairs.join(word("first"), "first").join(word("second").drop("lang"), "second")
-                 .select("lang", text, "f", "rank"), "pair-phrases")
-    starts = longer.join(pair("first").join(two.select(F.col("rank").alias("first"), "lang"), "first"),
-                         "first")
-    three = starts.where("words = 3").join(word("second").drop("lang"), "second")
-    four = starts.where("words = 4").join(pair("second"), "second")
-    phrases = staged(two.select("lang", "phrase", "f").union(three.select("lang", text, "f"))
-                     .union(four.select("lang", text, "f")), "phrases")
+    own = _frequent(words, ["lang", "word"], least)
+    vocabulary = _ranked(own.groupBy("lang", "word").agg(F.max("f").alias("f")), ["lang", "word"])
+    numbered = _numbered(streams, own.join(vocabulary.drop("f"), ["lang", "word"]))
+    pairs = _frequent(_pairs(numbered), ["pair"], least)
+    longer = staged(_longer(numbered, pairs, least), "longer-phrases")
+
+    def word(name: str, *others: str) -> DataFrame:
+        return vocabulary.select(F.col("rank").alias(name), F.col("word").alias(f"{name}_text"), *others)
+
+    two = (pairs.groupBy("pair").agg(F.max("f").alias("f"))
+           .withColumn("first", F.shiftright("pair", 32))
+           .withColumn("second", F.col("pair").bitwiseAND(F.lit(_LOW)))
+           .join(word("first", "lang"), "first").join(word("second"), "second"))
+    two = staged(two.select("lang", "pair", _joined("first_text", "second_text"), "f"), "pair-phrases")
+    starts = longer.join(two.select("lang", F.col("pair").alias("start"),
+                                    F.col("phrase").alias("start_text")), "start")
+    three = starts.where("end < 0").withColumn("last", -1 - F.col("end")).join(word("last"), "last")
+    four = starts.where("end >= 0").join(two.select(F.col("pair").alias("end"),
+                                                    F.col("phrase").alias("last_text")), "end")
+    phrases = staged(two.select("lang", "phrase", "f").union(
+        three.unionByName(four, allowMissingColumns=True)
+        .select("lang", _joined("start_text", "last_text"), "f")), "phrases")
 
     parts = F.split("phrase", " ")
     inner = F.array(*(F.concat_ws(" ", F.slice(parts, F.lit(at), F.size(parts) - 1)) for at in (1, 2)))
