@@ -28,11 +28,13 @@ from eddy.plans.words import LINE_KEY, word_rows
 from eddy.session import scratch_path, use_utc
 from eddy.sinks.files import stream_to_files
 from eddy.sinks.jdbc import DERBY_PROPERTIES, derby_url, upsert_jdbc
-from eddy.sinks.keyed import KeyedTable, hash_table, last_per_key, read_hash, write_hash
+from eddy.sinks.keyed import (current_rows, land_rows, last_per_key, read_hash, read_hashes,
+                              write_hash)
 from eddy.sources.jdbc import read_jdbc
 from eddy.sources.tables import table, table_stream
-from eddy.streaming.runner import run_to_end, start_batches
-from eddy.streaming.state import map_with_state
+from eddy.streaming.ordered import (fold_in_order, processing_time_sessions, send_heartbeat,
+                                    with_heartbeats)
+from eddy.streaming.runner import run_to_end, start_batches, stop_when_settled
 
 READING = ["seq", "sensor_id", "ts_ms", "temperature"]
 
@@ -74,27 +76,29 @@ def sensor_latest_upsert(spark: SparkSession, base: str) -> DataFrame:
         "sensor_id", "temperature")
 
 
-def latest_temperature_to_hash(stream: DataFrame, store: KeyedTable, name: str,
+def latest_temperature_to_hash(stream: DataFrame, hashes: str, name: str,
                                checkpoint: str):
     """Hash ``name``: sensor_id -> text of its latest arrived temperature."""
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.where(F.col("temperature").isNotNull())
                 .select("sensor_id", "seq", double_text(F.col("temperature")).alias("text")))
-        write_hash(rows, store, name, "sensor_id", "text", order="seq")
+        write_hash(rows, hashes, batch_id, name, "sensor_id", "text", order="seq")
 
     return start_batches(stream, handle, checkpoint)
 
 
 def sensor_latest_hash(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_path(spark, "sensor_latest_hash")
-    store = hash_table(spark, f"{work}/hash")
-    run_to_end(latest_temperature_to_hash(_deliveries(spark, base), store, "sensor_latest",
+    run_to_end(latest_temperature_to_hash(_deliveries(spark, base), f"{work}/hash", "sensor_latest",
                                           f"{work}/checkpoint"))
-    return read_hash(store, "sensor_latest")
+    return read_hash(spark, f"{work}/hash", "sensor_latest")
 
 
 # ---- search documents, topic messages, text files, user sink --------------------------
 
+DOCUMENT = "doc_id string, sensor_id string, temperature string, timestamp string"
+
+
 def reading_documents(df: DataFrame) -> DataFrame:
     """A search document per reading; every field is text, the id is the arrival seq."""
     return df.select(F.col("seq").cast("string").alias("doc_id"), "sensor_id",
@@ -102,19 +106,15 @@ def reading_documents(df: DataFrame) -> DataFrame:
                      F.col("ts_ms").cast("string").alias("timestamp"))
 
 
-def index_documents(stream: DataFrame, index: KeyedTable, checkpoint: str):
+def index_documents(stream: DataFrame, index: str, checkpoint: str):
     """Index documents under their ``doc_id``: a replay overwrites, never duplicates."""
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        index.merge(reading_documents(batch).dropDuplicates(["doc_id"]))
-
-    return start_batches(stream, handle, checkpoint)
+    return start_batches(reading_documents(stream), lambda b, i: land_rows(b, index, i), checkpoint)
 
 
 def sensor_search_documents(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_path(spark, "sensor_search_documents")
-    index = KeyedTable(spark, f"{work}/index", ["doc_id"])
-    run_to_end(index_documents(_deliveries(spark, base), index, f"{work}/checkpoint"))
-    return index.read().select("doc_id", "sensor_id", "temperature", "timestamp")
+    run_to_end(index_documents(_deliveries(spark, base), f"{work}/index", f"{work}/checkpoint"))
+    return current_rows(spark, f"{work}/index", DOCUMENT, ["doc_id"])
 
 
 def publish_to_folder(batch: DataFrame, topic_dir: str, batch_id: int) -> None:
@@ -230,11 +230,11 @@ def processing_time_windows(stream: DataFrame, keys: list[str], size: str,
 def _run_windows(spark: SparkSession, base: str, label: str, keys: list[str], size: str,
                  slide: str | None = None) -> DataFrame:
     work = scratch_path(spark, label)
-    store = KeyedTable(spark, f"{work}/table", [*keys, "window_start"])
     windows = processing_time_windows(_readings(spark, base), keys, size, slide)
-    run_to_end(start_batches(windows, lambda b, _i: store.merge(b), f"{work}/checkpoint",
-                             output_mode="update"))
-    return store.read()
+    run_to_end(start_batches(windows, lambda b, i: land_rows(b, f"{work}/windows", i),
+                             f"{work}/checkpoint", output_mode="update"))
+    schema = ", ".join(f"{c} {kind}" for c, kind in windows.dtypes)
+    return current_rows(spark, f"{work}/windows", schema, [*keys, "window_start"])
 
 
 def sensor_tumbling_processing_time(spark: SparkSession, base: str) -> DataFrame:
@@ -253,39 +253,14 @@ def sensor_sliding_processing_time(spark: SparkSession, base: str) -> DataFrame:
     return _run_windows(spark, base, "sliding_processing_time", [], "10 seconds", "5 seconds")
 
 
-def sessions_to_table(stream: DataFrame, keys: list[str], gap: str, store: KeyedTable,
-                      checkpoint: str, delay: str = "0 seconds"):
-    """Append closed processing-time sessions to ``store``.
-
-    Spark emits a session window only in append mode, once the watermark on the stamped
-    time passes the session end, that is when a later micro-batch arrives after the gap.
-    """
-    stamped = with_ingest_time(stream, "_proc_ts").withWatermark("_proc_ts", delay)
-    s = F.session_window("_proc_ts", gap)
-    agg = stamped.groupBy(*keys, s.alias("s")).agg(F.count(F.lit(1)).alias("n"),
-                                                    F.sum("temperature").alias("temp_sum"))
-    out = agg.select(*keys, F.col("s.start").alias("session_start"),
-                     F.col("s.end").alias("session_end"), "n", "temp_sum")
-    return start_batches(out, lambda b, _i: store.merge(b), checkpoint, output_mode="append")
-
-
-def sensor_sessions_processing_time(spark: SparkSession, base: str) -> DataFrame:
-    """Per sensor, processing-time sessions closed by 5 seconds without a reading.
-
-    Over a table read in one pass every reading is processed within the gap, so each
-    sensor forms one session stamped with the processing time; the streaming form is
-    :func:`sessions_to_table`.
-    """
-    from eddy.plans.sensors import unique_readings
-    from eddy.sources.tables import table
-
-    r = with_ingest_time(unique_readings(table(spark, base, "readings").select(*READING)),
-                         "_proc_ts")
-    s = F.session_window("_proc_ts", "5 seconds")
-    return r.groupBy("sensor_id", s.alias("s")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("temp_sum")).select(
-        "sensor_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-        "n", "temp_sum")
+def sensor_sessions_processing_time(spark: SparkSession, base: str, gap: int = 5000) -> DataFrame:
+    """Per sensor, readings that are processed without a pause of ``gap`` milliseconds. The stream
+    runs on after its last reading until timers have closed every session."""
+    work = scratch_path(spark, "sessions_processing_time")
+    sessions = processing_time_sessions(_readings(spark, base), ["sensor_id"], "temperature", gap)
+    stop_when_settled(stream_to_files(sessions, f"{work}/out", f"{work}/checkpoint", fmt="parquet",
+                                      trigger={"processingTime": "1 second"}))
+    return spark.read.schema(sessions.schema).parquet(f"{work}/out")
 
 
 # ---- activity counts kept current in a database and a hash ----------------------------
@@ -322,21 +297,47 @@ def composite_field(*parts: Column) -> Column:
     return F.concat_ws("_", *[F.coalesce(p.cast("string"), F.lit("null")) for p in parts])
 
 
-def activity_counts_to_hash(msgs: DataFrame, store: KeyedTable, name: str, checkpoint: str,
+def activity_counts_to_hash(msgs: DataFrame, hashes: str, name: str, checkpoint: str,
                             city: Callable[[Column], Column] = longitude_city):
     counts = count_events(valid_events(msgs, city)).select(
         composite_field(F.col("city"), F.col("aid"), F.col("event_type")).alias("field"),
         F.col("cnt").cast("string").alias("value"))
-    return start_batches(counts, lambda b, _i: write_hash(b, store, name, "field", "value"),
+    return start_batches(counts, lambda b, i: write_hash(b, hashes, i, name, "field", "value"),
                          checkpoint, output_mode="update")
 
 
 def activity_counts_hash(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_path(spark, "activity_counts_hash")
-    store = hash_table(spark, f"{work}/hash")
-    run_to_end(activity_counts_to_hash(activity_stream(spark, base), store, "activity_counts",
+    run_to_end(activity_counts_to_hash(activity_stream(spark, base), f"{work}/hash", "activity_counts",
+                                       f"{work}/checkpoint"))
+    return read_hash(spark, f"{work}/hash", "activity_counts")
+
+
+# ---- a hash for every user --------------------------------------------------------------
+
+def user_profiles_to_hashes(msgs: DataFrame, hashes: str, checkpoint: str):
+    """Keeps a hash ``user:<uid>`` per user: how many exposures, clicks and views, and the activity
+    and time of the user's last event in arrival order."""
+    events = read_fields(msgs.dropDuplicates(MESSAGE_KEY)).where(F.col("reason").isNull())
+    arrival = F.struct("kafka_ts", *MESSAGE_KEY)
+    profile = events.groupBy("uid").agg(
+        *(F.count_if(F.col("event_type") == kind).cast("string").alias(name)
+          for kind, name in enumerate(("exposures", "clicks", "views"), 1)),
+        F.max_by("aid", arrival).alias("last_aid"),
+        F.max_by("event_time", arrival).alias("last_event_time"))
+    fields = F.map_from_arrays(F.array(*(F.lit(c) for c in profile.columns[1:])),
+                               F.array(*profile.columns[1:]))
+    rows = profile.select(F.concat(F.lit("user:"), "uid").alias("user"), F.explode(fields))
+    return start_batches(rows, lambda b, i: write_hash(b, hashes, i, F.col("user"), "key", "value"),
+                         checkpoint, output_mode="update")
+
+
+def user_profile_hashes(spark: SparkSession, base: str) -> DataFrame:
+    """All users' hashes after the whole event stream was read, a row per hash and field."""
+    work = scratch_path(spark, "user_profiles")
+    run_to_end(user_profiles_to_hashes(activity_stream(spark, base), f"{work}/hashes",
                                        f"{work}/checkpoint"))
-    return read_hash(store, "activity_counts")
+    return read_hashes(spark, f"{work}/hashes")
 
 
 # ---- word counts ----------------------------------------------------------------------
@@ -353,18 +354,21 @@ def stream_word_counts(lines: DataFrame, poison: str | None = None) -> DataFrame
     return occ.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def word_counts_to_table(lines: DataFrame, store: KeyedTable, checkpoint: str,
-                         poison: str | None = None):
-    return start_batches(stream_word_counts(lines, poison), lambda b, _i: store.merge(b),
+def word_counts_to_table(lines: DataFrame, counts: str, checkpoint: str, poison: str | None = None):
+    """Lands the new count of every word a batch changes in the folder ``counts``."""
+    return start_batches(stream_word_counts(lines, poison), lambda b, i: land_rows(b, counts, i),
                          checkpoint, output_mode="update")
 
 
+def read_word_counts(spark: SparkSession, counts: str) -> DataFrame:
+    return current_rows(spark, counts, "word string, cnt long", ["word"])
+
+
 def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     """Word frequencies kept current while lines arrive; the final table."""
     work = scratch_path(spark, "word_count_stream")
-    store = KeyedTable(spark, f"{work}/table", ["word"])
-    run_to_end(word_counts_to_table(_line_stream(spark, base), store, f"{work}/checkpoint"))
-    return store.read().select("word", "cnt")
+    run_to_end(word_counts_to_table(_line_stream(spark, base), f"{work}/counts", f"{work}/checkpoint"))
+    return read_word_counts(spark, f"{work}/counts")
 
 
 def word_count_poison_restart(spark: SparkSession, base: str,
@@ -373,12 +377,11 @@ def word_count_poison_restart(spark: SparkSession, base: str,
     the totals after a restart that no longer rejects it: the batch that failed is read again
     on the same checkpoint, so no line is lost or counted twice."""
     work = scratch_path(spark, "word_count_poison")
-    store = KeyedTable(spark, f"{work}/table", ["word"])
     poison = poison or table(spark, base, "text_lines").transform(word_rows).agg(
         F.min("word")).first()[0]
 
     def start(rejected: str | None):
-        return run_to_end(word_counts_to_table(_line_stream(spark, base), store,
+        return run_to_end(word_counts_to_table(_line_stream(spark, base), f"{work}/counts",
                                                f"{work}/checkpoint", poison=rejected))
 
     try:
@@ -387,23 +390,22 @@ def word_count_poison_restart(spark: SparkSession, base: str,
         if "poison word received" not in str(failure):
             raise
         start(None)
-    return store.read().select("word", "cnt")
+    return read_word_counts(spark, f"{work}/counts")
 
 
-def word_totals_to_hash_job(lines: DataFrame, store: KeyedTable, name: str, checkpoint: str):
+def word_totals_to_hash_job(lines: DataFrame, hashes: str, name: str, checkpoint: str):
     counts = stream_word_counts(lines).select(F.col("word").alias("field"),
                                               F.col("cnt").cast("string").alias("value"))
-    return start_batches(counts, lambda b, _i: write_hash(b, store, name, "field", "value"),
+    return start_batches(counts, lambda b, i: write_hash(b, hashes, i, name, "field", "value"),
                          checkpoint, output_mode="update")
 
 
 def word_totals_to_hash(spark: SparkSession, base: str) -> DataFrame:
     """Word totals in a hash that stays correct across stops and restarts."""
     work = scratch_path(spark, "word_totals_hash")
-    store = hash_table(spark, f"{work}/hash")
-    run_to_end(word_totals_to_hash_job(_line_stream(spark, base), store, "word_totals",
+    run_to_end(word_totals_to_hash_job(_line_stream(spark, base), f"{work}/hash", "word_totals",
                                        f"{work}/checkpoint"))
-    return read_hash(store, "word_totals")
+    return read_hash(spark, f"{work}/hash", "word_totals")
 
 
 # ---- change capture: landing and snapshot merge ---------------------------------------
@@ -424,36 +426,29 @@ def change_landing_by_date(spark: SparkSession, base: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_ts", "value", "dt")
 
 
-def _snapshot(spark: SparkSession, target: str) -> KeyedTable:
-    return KeyedTable(spark, target, ["table_name", "id"], guard="order")
+SNAPSHOT = ("table_name string, id long, fields map<string,string>, order struct<es_ms: long, "
+            "kafka_partition: int, kafka_offset: long, row_no: int>, deleted boolean")
 
 
 def merge_changes(msgs: DataFrame, target: str, checkpoint: str):
-    """Apply each micro-batch of change messages to one keyed table of all source tables.
+    """Apply each micro-batch of change messages to one table per source table below ``target``.
 
-    The batch is reduced to the last change per (table, id) in (es, partition, offset,
-    row) order; inserts and updates upsert the row and deletes leave a tombstone
-    (``deleted`` true). A guard on that order keeps a replayed or late batch from undoing a
-    newer change, including a delete that arrived before the insert it follows. Readers
-    take the rows that are not deleted (:func:`read_snapshot`).
+    A batch lands the last change per (table, id) in (es, partition, offset, row) order, deletes
+    included. That order also decides between batches, so a replayed or late batch never undoes
+    a newer change, even a delete that arrived before the insert it follows.
     """
-    rows = _snapshot(msgs.sparkSession, target)
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         valid = parse_changes(batch).where(F.col("reason").isNull())
         last = latest_images(row_images(valid)).withColumn("deleted", F.col("op") == "DELETE")
-        rows.merge(last.select("table_name", "id",
-                               F.when(~F.col("deleted"), F.col("fields")).alias("fields"),
-                               "order", "deleted"))
+        land_rows(last.select("table_name", "id", F.when(~F.col("deleted"), F.col("fields")).alias("fields"),
+                              "order", "deleted"), target, batch_id, partition_by=("table_name",))
 
     return start_batches(msgs, handle, checkpoint)
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The live rows of all merged source tables."""
-    rows = _snapshot(spark, target).read()
-    if rows is None:
-        return spark.createDataFrame([], "table_name string, id bigint, fields map<string,string>")
+    rows = current_rows(spark, target, SNAPSHOT, ["table_name", "id"], "order")
     return rows.where(~F.col("deleted")).select("table_name", "id", "fields")
 
 
@@ -662,32 +657,87 @@ def activity_click_through_hourly(spark: SparkSession, base: str) -> DataFrame:
         "clicked boolean").parquet(f"{work}/exposures"))
 
 
-# ---- incidents: a user's function over the state of each sensor -------------------------
+# ---- a user's function over the readings of each sensor, in order -----------------------
+
+def fold_table(readings: DataFrame, newest: int | None, order: str, fn: Callable, schema: str,
+               state: str, delay: int, work: str, **options) -> DataFrame:
+    """Runs :func:`fold_in_order` per sensor over a stream of readings that ends with ``newest``: a
+    last heartbeat lets the newest readings through. Run again on the same ``work`` folder, it
+    goes on where it stopped."""
+    spark, beats = readings.sparkSession, f"{work}/heartbeats"
+    for last in [None] if newest is None else [None, newest + delay]:
+        send_heartbeat(spark, beats, last)
+        folded = fold_in_order(with_heartbeats(readings, order, beats), ["sensor_id"], order, fn,
+                               schema, state, delay, **options)
+        run_to_end(stream_to_files(folded, f"{work}/out", f"{work}/checkpoint", fmt="parquet"))
+    return spark.read.schema(schema).parquet(f"{work}/out")
+
+
+def _newest(spark: SparkSession, base: str, column: str) -> int | None:
+    return table(spark, base, "readings").agg(F.max(column)).first()[0]
+
 
 INCIDENT = ("sensor_id string, first_seq long, last_seq long, started_ms long, ended_ms long, "
             "readings long, peak_temp double")
+INCIDENT_RUN = "first_seq long, last_seq long, started_ms long, ended_ms long, readings long, peak_temp double"
 
 
-def high_incident(reading: dict, run: list | None, limit: float = 11.0) -> tuple[list, list | None]:
+def high_incident(reading: dict, run: tuple | None, limit: float = 11.0) -> tuple[list, tuple | None]:
     """Gathers a sensor's readings above ``limit``; the next one at or below it closes them."""
     seq, at, heat = reading["seq"], reading["ts_ms"], reading["temperature"]
     if heat <= limit:
         return ([(reading["sensor_id"], *run)] if run else []), None
     if run is None:
-        return [], [seq, seq, at, at, 1, heat]
+        return [], (seq, seq, at, at, 1, heat)
     first, _, start, end, count, peak = run
-    return [], [first, seq, min(start, at), max(end, at), count + 1, max(peak, heat)]
+    return [], (first, seq, min(start, at), max(end, at), count + 1, max(peak, heat))
 
 
 def sensor_high_incidents(spark: SparkSession, base: str,
-                          fn: Callable[[dict, list | None], tuple] = high_incident) -> DataFrame:
-    """Every closed run of high temperatures per sensor; readings below 10 do not count."""
+                          fn: Callable[[dict, tuple | None], tuple] = high_incident,
+                          delay: int = 100_000) -> DataFrame:
+    """Every closed run of high temperatures per sensor, in arrival order; readings below 10 do not
+    count. Files may bring a reading up to ``delay`` arrivals late."""
     use_utc(spark)
-    work = scratch_path(spark, "sensor_incidents")
     kept = table_stream(spark, base, "readings").select(*READING).where(
         (F.col("temperature") >= 10) & ~F.isnan("temperature"))
-    run_to_end(stream_to_files(map_with_state(kept, ["sensor_id"], "seq", fn, INCIDENT),
-                               f"{work}/incidents", f"{work}/checkpoint", fmt="parquet"))
-    return spark.read.schema(INCIDENT).parquet(f"{work}/incidents").select(
+    found = fold_table(kept, _newest(spark, base, "seq"), "seq", fn, INCIDENT, INCIDENT_RUN, delay,
+                       scratch_path(spark, "sensor_incidents"))
+    return found.select(
         "sensor_id", "first_seq", "last_seq", F.timestamp_millis("started_ms").alias("started_at"),
         F.timestamp_millis("ended_ms").alias("ended_at"), "readings", "peak_temp")
+
+
+OUTAGE = "sensor_id string, silent_since long, back_at long"
+
+
+def sensor_outages(spark: SparkSession, base: str, silence: int = 3_600_000,
+                   delay: int = 3 * 3_600_000) -> DataFrame:
+    """Every silence of a sensor of more than ``silence`` milliseconds of event time while others go
+    on, and when it came back. The alert is landed during the silence, with ``back_at`` open, and
+    again with it when the sensor is back. Readings may come up to ``delay`` milliseconds late."""
+    use_utc(spark)
+
+    def after_silence(reading: dict, last: tuple | None) -> tuple[list, tuple]:
+        at = reading["ts_ms"]
+        gone = last is not None and at - last[0] > silence
+        return [(reading["sensor_id"], last[0], at)] if gone else [], (at,)
+
+    def alert(key: tuple, last: tuple) -> list:
+        return [(key[0], last[0], None)]
+
+    readings = table_stream(spark, base, "readings").select("sensor_id", "ts_ms")
+    landed = fold_table(readings, _newest(spark, base, "ts_ms"), "ts_ms", after_silence, OUTAGE,
+                        "last_ms long", delay, scratch_path(spark, "sensor_outages"),
+                        silence=silence, alarm=alert)
+    return landed.groupBy("sensor_id", F.timestamp_millis("silent_since").alias("silent_since")).agg(
+        F.timestamp_millis(F.max("back_at")).alias("back_at"))
+
+
+SENSOR_OUTAGES_SQL = """
+WITH t AS (SELECT DISTINCT sensor_id, ts_ms FROM readings),
+n AS (SELECT sensor_id, ts_ms, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms) AS next_ms,
+  max(ts_ms) OVER () AS newest FROM t)
+SELECT sensor_id, make_timestamp(ts_ms * 1000) AS silent_since,
+  make_timestamp(next_ms * 1000) AS back_at
+FROM n WHERE coalesce(next_ms, newest) - ts_ms > 3600000"""

@@ -95,6 +95,10 @@ def test_high_incidents(spark, base):
     same_rows(rows_of(streams.sensor_high_incidents(spark, base)), _incidents(base))
 
 
+def test_outages(spark, base):
+    check(streams.sensor_outages(spark, base), base, streams.SENSOR_OUTAGES_SQL)
+
+
 def test_poison_restart_counts_every_line_once(spark, base):
     check(streams.word_count_poison_restart(spark, base), base, streams.WORD_COUNT_STREAM_SQL)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eddy.plans import streams, words
 from eddy.sinks.jdbc import DERBY_PROPERTIES, derby_url, upsert_jdbc
-from eddy.sinks.keyed import KeyedTable, hash_table, read_hash
+from eddy.sinks.keyed import current_rows, land_rows, read_hash, read_hashes
 from eddy.sources.jdbc import read_jdbc
 from eddy.sources.tables import table_stream
 from eddy.sources.tail import line_numbers, tail_files
@@ -32,21 +32,19 @@ def _split(spark, src_base, name, dest_base, parts, order):
 def test_word_counts_stream_equals_batch(spark, odd, tmp):
     _split(spark, odd, "text_lines", tmp, 4, "ingest_ts")
     lines = table_stream(spark, tmp, "text_lines", max_files_per_trigger=1).dropDuplicates(["src", "pos"])
-    store = KeyedTable(spark, f"{tmp}/counts", ["word"])
-    q = run_to_end(streams.word_counts_to_table(lines, store, f"{tmp}/ckpt"))
+    q = run_to_end(streams.word_counts_to_table(lines, f"{tmp}/counts", f"{tmp}/ckpt"))
     assert len(q.recentProgress) >= 4
     batch = words.word_counts(spark.read.parquet(f"{odd}/text_lines.parquet").dropDuplicates(["src", "pos"]))
-    same_rows(rows_of(store.read().select("word", "cnt")), rows_of(batch))
+    same_rows(rows_of(streams.read_word_counts(spark, f"{tmp}/counts")), rows_of(batch))
 
 
 def test_latest_hash_stream_equals_batch(spark, odd, tmp):
     _split(spark, odd, "readings", tmp, 3, "seq")
     r = table_stream(spark, tmp, "readings", max_files_per_trigger=1).select(*streams.READING).dropDuplicates(["seq"])
-    store = hash_table(spark, f"{tmp}/hash")
-    run_to_end(streams.latest_temperature_to_hash(r, store, "h", f"{tmp}/ckpt"))
+    run_to_end(streams.latest_temperature_to_hash(r, f"{tmp}/hash", "h", f"{tmp}/ckpt"))
     from tests.oracle import connect
     exp = connect(odd).execute(streams.SENSOR_LATEST_HASH_SQL).fetchall()
-    same_rows(rows_of(read_hash(store, "h")), [tuple(x) for x in exp])
+    same_rows(rows_of(read_hash(spark, f"{tmp}/hash", "h")), [tuple(x) for x in exp])
 
 
 def test_poison_word_fails_and_restart_resumes(spark, tmp):
@@ -57,16 +55,15 @@ def test_poison_word_fails_and_restart_resumes(spark, tmp):
     t0 = dt.datetime(2024, 5, 6)
     spark.createDataFrame([("f", 0, t0, "a b a")], schema).coalesce(1).write.parquet(f"{src}/p=1")
     spark.createDataFrame([("f", 1, t0, "b BOOM c")], schema).coalesce(1).write.parquet(f"{src}/p=2")
-    store = KeyedTable(spark, f"{tmp}/counts", ["word"])
 
     def run():
         lines = (spark.readStream.schema("src string, pos bigint, ingest_ts timestamp, line string")
                  .option("maxFilesPerTrigger", 1).parquet(f"{src}/p=*"))
-        return run_to_end(streams.word_counts_to_table(lines, store, f"{tmp}/ckpt", poison="BOOM"))
+        return run_to_end(streams.word_counts_to_table(lines, f"{tmp}/counts", f"{tmp}/ckpt", poison="BOOM"))
 
     with pytest.raises(Exception, match="poison"):
         run()
-    assert dict(store.read().collect()) == {"a": 2, "b": 1}
+    assert dict(streams.read_word_counts(spark, f"{tmp}/counts").collect()) == {"a": 2, "b": 1}
     # the bad record is fixed in place; the restart replays the failed batch once
     fixed = spark.createDataFrame([("f", 1, t0, "b c")], schema)
     for name in os.listdir(f"{src}/p=2"):
@@ -77,36 +74,28 @@ def test_poison_word_fails_and_restart_resumes(spark, tmp):
     if os.path.exists(crc):
         os.remove(crc)  # the checksum of the file this test just rewrote
     run()
-    assert dict(store.read().collect()) == {"a": 2, "b": 2, "c": 1}
-
-
-def test_keyed_table_replay_and_guard(spark, tmp):
-    t = KeyedTable(spark, f"{tmp}/t", ["k"], guard="seq")
-    b1 = spark.createDataFrame([("x", 2, 1.0), ("y", 1, 2.0)], "k string, seq bigint, v double")
-    t.merge(b1)
-    t.merge(b1)  # replay
-    assert sorted(rows_of(t.read())) == [("x", 2, 1.0), ("y", 1, 2.0)]
-    older = spark.createDataFrame([("x", 1, 9.0), ("z", 5, 3.0)], "k string, seq bigint, v double")
-    t.merge(older)
-    assert sorted(rows_of(t.read())) == [("x", 2, 1.0), ("y", 1, 2.0), ("z", 5, 3.0)]
-    deletes = spark.createDataFrame([("y", 3, None, True)], "k string, seq bigint, v double, d boolean")
-    t.merge(deletes, delete="d")
-    assert sorted(r[0] for r in t.read().collect()) == ["x", "z"]
-
-
-def test_keyed_table_rewrites_only_touched_buckets(spark, tmp):
-    t = KeyedTable(spark, f"{tmp}/t", ["k"], buckets=8)
-    rows = lambda keys, v: spark.createDataFrame([(k, v) for k in keys], "k long, v long")
-    t.merge(rows(range(200), 0))
-    assert len([f for f in os.listdir(f"{tmp}/t/v=0") if f.startswith("bucket=")]) == 8
-    before = t.read()
-    t.merge(rows([7], 1))
-    assert len([f for f in os.listdir(f"{tmp}/t/v=1") if f.startswith("bucket=")]) == 1
-    assert before.agg(F.sum("v")).first()[0] == 0  # a reader keeps what it began to read
-    t.merge(rows([7, 500], 2))
-    assert dict(t.read().collect()) == {k: 0 for k in range(200)} | {7: 2, 500: 2}
-    t.merge(rows([], 3))
-    assert t.read().count() == 201
+    assert dict(streams.read_word_counts(spark, f"{tmp}/counts").collect()) == {"a": 2, "b": 2, "c": 1}
+
+
+def test_last_landed_row_counts_after_replays_and_late_batches(spark, tmp):
+    kind = "k string, seq long, v double"
+
+    def put(batch, rows, **options):
+        land_rows(spark.createDataFrame(rows, kind), f"{tmp}/t", batch, **options)
+        return [sorted(map(tuple, current_rows(spark, f"{tmp}/t", kind, ["k"], order).collect()))
+                for order in ("seq", None)]
+
+    first = [("x", 2, 1.0), ("y", 1, 2.0)]
+    assert put(0, first) == put(0, first) == [first, first]
+    late = [("x", 1, 9.0), ("z", None, 3.0)]  # older rows in a newer batch
+    assert put(1, late) == [[*first, late[1]], [late[0], first[1], late[1]]]
+    assert put(1, late[:1])[0] == first  # a replay takes the place of what its batch landed
+
+
+def test_change_batches_land_by_source_table(spark, odd, tmp):
+    run_to_end(streams.merge_changes(table_stream(spark, odd, "change_msgs"), f"{tmp}/rows", f"{tmp}/ckpt"))
+    assert {f for f in os.listdir(f"{tmp}/rows") if f.startswith("table_name=")} == {
+        "table_name=t_order", "table_name=t_member", "table_name=t_coupon"}
 
 
 def test_jdbc_upsert_replay_and_guard(spark, tmp):
@@ -148,24 +137,6 @@ def test_tail_source_resumes_without_loss_or_repeat(spark, tmp):
                    ("b.txt", 0, "b0"), ("b.txt", 1, "b1")]
 
 
-def test_processing_time_sessions_close_after_the_gap(spark, odd, tmp):
-    _split(spark, odd, "readings", tmp, 2, "seq")
-    files = sorted(p for p in os.listdir(f"{tmp}/readings.parquet") if p.endswith(".parquet"))
-    os.makedirs(f"{tmp}/in")
-    store = KeyedTable(spark, f"{tmp}/sessions", ["sensor_id", "session_start"])
-    stream = (spark.readStream.schema(spark.read.parquet(f"{odd}/readings.parquet").schema)
-              .parquet(f"{tmp}/in").select(*streams.READING))
-    for name in files:
-        os.link(f"{tmp}/readings.parquet/{name}", f"{tmp}/in/{name}")
-        run_to_end(streams.sessions_to_table(stream, ["sensor_id"], "1 second", store,
-                                             f"{tmp}/ckpt"))
-        time.sleep(1.5)
-    got = store.read()
-    assert got is not None
-    first_batch = spark.read.parquet(f"{tmp}/readings.parquet/{files[0]}")
-    assert got.agg(F.sum("n")).first()[0] == first_batch.count()
-
-
 def test_change_merge_stream_equals_brute_force(spark, odd, tmp):
     from tests.test_changes import snapshot_brute_force
     _split(spark, odd, "change_msgs", tmp, 3, "kafka_ts")
@@ -226,11 +197,10 @@ def test_event_time_tumbling_window_fixture(spark, tmp):
 def test_hash_names_from_a_column_and_client_sinks(spark, tmp):
     from eddy.sinks.keyed import write_hash, write_hash_partitions
     from eddy.sinks.search import index_documents
-    store = hash_table(spark, f"{tmp}/h")
     rows = spark.createDataFrame([("h1", "a", "1", 1), ("h2", "a", "2", 2), ("h1", "a", "3", 3)],
                                  "h string, f string, v string, p bigint")
-    write_hash(rows, store, F.col("h"), "f", "v", order="p")
-    assert sorted(rows_of(store.read().select("name", "field", "value"))) == [("h1", "a", "3"), ("h2", "a", "2")]
+    write_hash(rows, f"{tmp}/h", 0, F.col("h"), "f", "v", order="p")
+    assert sorted(rows_of(read_hashes(spark, f"{tmp}/h"))) == [("h1", "a", "3"), ("h2", "a", "2")]
 
     class FileClient:
         """A stand-in for a key-value or search client that appends calls to a file."""
@@ -300,15 +270,14 @@ def test_counts_upsert_continues_after_restart(spark, odd, tmp):
 
 def test_word_hash_survives_stop_and_restart(spark, odd, tmp):
     publish_rest = _two_parts(spark, odd, "text_lines", tmp, "ingest_ts")
-    store = hash_table(spark, f"{tmp}/hash")
     lines = lambda: table_stream(spark, tmp, "text_lines").dropDuplicates(["src", "pos"])
-    run_to_end(streams.word_totals_to_hash_job(lines(), store, "w", f"{tmp}/ckpt"))
+    run_to_end(streams.word_totals_to_hash_job(lines(), f"{tmp}/hash", "w", f"{tmp}/ckpt"))
     publish_rest()
-    run_to_end(streams.word_totals_to_hash_job(lines(), store, "w", f"{tmp}/ckpt"))
-    run_to_end(streams.word_totals_to_hash_job(lines(), store, "w", f"{tmp}/ckpt"))
+    run_to_end(streams.word_totals_to_hash_job(lines(), f"{tmp}/hash", "w", f"{tmp}/ckpt"))
+    run_to_end(streams.word_totals_to_hash_job(lines(), f"{tmp}/hash", "w", f"{tmp}/ckpt"))
     from tests.oracle import connect
     exp = connect(odd).execute(streams.WORD_TOTALS_TO_HASH_SQL).fetchall()
-    same_rows(rows_of(read_hash(store, "w")), [tuple(r) for r in exp])
+    same_rows(rows_of(read_hash(spark, f"{tmp}/hash", "w")), [tuple(r) for r in exp])
 
 
 def test_enrich_stream_lands_every_message_once(spark, odd, tmp):
@@ -343,11 +312,10 @@ def test_activity_fixture_counts_through_update_path(spark, tmp):
     from eddy.plans.activity import valid_events
     cities = {r.uid: r.city for r in valid_events(spark.read.parquet(f"{tmp}/in/b=0")).collect()}
     assert {k: v for k, v in cities.items() if k != "u007"} == expected_city
-    store = hash_table(spark, f"{tmp}/hash")
     msgs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/in/b=*")
-    q = run_to_end(streams.activity_counts_to_hash(msgs, store, "counts", f"{tmp}/ckpt"))
+    q = run_to_end(streams.activity_counts_to_hash(msgs, f"{tmp}/hash", "counts", f"{tmp}/ckpt"))
     assert len(q.recentProgress) >= 2
-    got = dict(rows_of(read_hash(store, "counts")))
+    got = dict(rows_of(read_hash(spark, f"{tmp}/hash", "counts")))
     assert len(got) == 9 and set(got.values()) == {"2"}
     assert got["北京市_A1_1"] == "2" and got["深圳市_A3_3"] == "2"
 
@@ -391,3 +359,40 @@ def test_merge_statements_per_dialect():
     derby = merge_statement("T", "T_STAGE", ["k"], ["v"], "derby")
     assert derby == ('MERGE INTO T t USING T_STAGE s ON t."k" = s."k" WHEN MATCHED THEN UPDATE SET '
                      '"v" = s."v" WHEN NOT MATCHED THEN INSERT ("k", "v") VALUES (s."k", s."v")')
+
+
+def test_user_hashes_after_restarts_equal_a_loop(spark, odd, tmp):
+    from eddy.plans.activity import read_fields
+    publish_rest = _two_parts(spark, odd, "activity_msgs", tmp, "kafka_offset")
+    for run in range(3):
+        run_to_end(streams.user_profiles_to_hashes(table_stream(spark, tmp, "activity_msgs"),
+                                                   f"{tmp}/hashes", f"{tmp}/ckpt"))
+        if run == 0:
+            publish_rest()
+    events = {(r.kafka_partition, r.kafka_offset): r for r in read_fields(
+        spark.read.parquet(f"{odd}/activity_msgs.parquet")).where("reason is null").collect()}
+    want = {}
+    for r in sorted(events.values(), key=lambda r: (r.kafka_ts, r.kafka_partition, r.kafka_offset)):
+        own = want.setdefault(f"user:{r.uid}", {"exposures": 0, "clicks": 0, "views": 0})
+        if r.event_type in (1, 2, 3):
+            own[("exposures", "clicks", "views")[r.event_type - 1]] += 1
+        own |= {"last_aid": r.aid, "last_event_time": r.event_time}
+    got = rows_of(read_hashes(spark, f"{tmp}/hashes"))
+    assert sorted(got) == sorted((name, f, str(v)) for name, own in want.items() for f, v in own.items())
+
+
+def test_processing_time_windows_hold_every_reading(spark, odd):
+    """Which window a reading falls into depends on the clock; the totals do not."""
+    r = spark.read.parquet(f"{odd}/readings.parquet").dropDuplicates(["seq"]).where("NOT isnan(temperature) OR temperature IS NULL")
+    totals = lambda df, *keys: sorted((*(x[k] for k in keys), x["n"], round(x["s"] or 0, 3)) for x in df.groupBy(
+        *keys).agg(F.sum("n").alias("n"), F.sum("temp_sum").alias("s")).collect())
+    one = r.withColumn("n", F.lit(1)).withColumnRenamed("temperature", "temp_sum")
+    all_rows = streams.sensor_tumbling_processing_time(spark, odd)
+    assert totals(all_rows)[0][0] == spark.read.parquet(f"{odd}/readings.parquet").select("seq").distinct().count()
+    spans = all_rows.selectExpr("window_end - window_start = INTERVAL 5 SECONDS").distinct().collect()
+    assert [x[0] for x in spans] == [True]
+    by_sensor = streams.sensor_tumbling_by_sensor_processing_time(spark, odd)
+    sessions = streams.sensor_sessions_processing_time(spark, odd, gap=1000).withColumnRenamed("total", "temp_sum")
+    assert totals(by_sensor, "sensor_id") == totals(sessions, "sensor_id") == totals(one, "sensor_id")
+    sliding = streams.sensor_sliding_processing_time(spark, odd)
+    assert totals(sliding)[0][0] == 2 * totals(all_rows)[0][0]
