@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
+from functools import reduce
+from typing import Any, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 
@@ -25,18 +29,67 @@ def register_scalar(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd
     return udf
 
 
-def register_aggregate(spark: SparkSession, name: str, fn: Callable[[pd.Series], object],
-                       return_type: DataType | str):
-    """Register ``fn`` (a group's values -> one value) as an aggregate callable from SQL.
+class Aggregate(Protocol):
+    """A user's aggregate. A buffer is a value of some SQL type and None is never one."""
 
-    It is a grouped-aggregate pandas function: Spark ships every value of a group to one
-    Python worker, with no partial stage. Compose built-in aggregates instead where the
-    logic allows, so hot groups are reduced map-side.
-    """
-    from pyspark.sql.functions import PandasUDFType
-    udf = F.pandas_udf(fn, return_type, PandasUDFType.GROUPED_AGG)
-    spark.udf.register(name, udf)
-    return udf
+    def initialize(self): """The buffer of no rows."""
+
+    def update(self, buffer, *values): """The buffer with one more row."""
+
+    def merge(self, left, right): """The buffer of both sides' rows; order must not matter."""
+
+    def evaluate(self, buffer): """The result."""
+
+
+def partial_aggregates(df: DataFrame, keys: list[str], values: list[str], aggregate: Aggregate,
+                       buffer_type: str, held: int = 100_000) -> DataFrame:
+    """``keys`` and ``part``: each task's own buffer for every key it meets, so a hot key leaves a
+    task as one row. A task that holds more than ``held`` keys passes them on and starts anew."""
+    kinds = dict(df.dtypes)
+    schema = ", ".join([*(f"`{k}` {kinds[k]}" for k in keys), f"part {buffer_type}"])
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    width = len(keys)
+
+    def rows(parts: dict) -> pa.RecordBatch:
+        columns = list(zip(*((*k, v) for k, v in parts.items())))
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)],
+                                          schema=arrow)
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {}
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                buffer = parts.get(row[:width])
+                buffer = aggregate.initialize() if buffer is None else buffer
+                parts[row[:width]] = aggregate.update(buffer, *row[width:])
+            if len(parts) > held:
+                yield rows(parts)
+                parts = {}
+        if parts:
+            yield rows(parts)
+
+    return df.select(*keys, *values).mapInArrow(fold, schema)
+
+
+def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate, return_type: str) -> None:
+    """Make ``name(part)`` callable from SQL over the rows of :func:`partial_aggregates`: it merges a
+    group's buffers, of which there are about as many as tasks, and evaluates the result."""
+    def merged(parts: pa.Array) -> Any:
+        buffers = parts.to_pylist()
+        return aggregate.evaluate(reduce(aggregate.merge, buffers)) if buffers else None
+
+    spark.udf.register(name, F.arrow_udf(merged, return_type))
+
+
+def register_table_function(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]],
+                            schema: str) -> None:
+    """Make ``fn``, which gives any number of rows for its arguments, callable from SQL in the FROM
+    clause: ``FROM t, LATERAL name(t.column)``."""
+    class Rows:
+        def eval(self, *arguments):
+            yield from fn(*arguments)
+
+    spark.udtf.register(name, F.udtf(Rows, returnType=schema))
 
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: StructType | str) -> DataFrame:

@@ -4,15 +4,22 @@ a quarantine, URL query parameters, and the top paths of each city.
 Log lines are ``yyyyMMddHHmmss|address|method|url|status|bytes|agent``. Addresses are
 matched to the rules of ``ip_ranges`` (inclusive ``seg_start``..``seg_end``) by the binned
 range join of :mod:`eddy.operators.ranges`; the rules table is a lookup table and is
-broadcast after its size is checked, so the log is never shuffled for the join.
+broadcast after its size is checked, so the log is never shuffled for the join. The log can also
+be archived by day, with a manifest to verify the archive by.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy import reports
@@ -21,6 +28,7 @@ from eddy.functions.text import (field, fields, ipv4_number, is_digits, unsigned
 from eddy.functions.udfs import register_scalar
 from eddy.operators.ranges import first_match_segments, range_join, range_lookup
 from eddy.session import scratch_path, use_utc
+from eddy.sinks.parts import WritePart, write_parts
 from eddy.sources.tables import table
 
 RULE_COLUMNS = ["rule_no", "seg_start", "seg_end", "province", "city"]
@@ -319,3 +327,56 @@ c AS (SELECT address, min_by(struct_pack(city := city), rule_no).city AS city
 SELECT city, count(*) AS visits, count(DISTINCT address) AS addresses,
   count(*) FILTER (status >= 400) AS errors, CAST(sum(size) AS BIGINT) AS bytes_sent
 FROM v LEFT JOIN c USING (address) GROUP BY city"""
+
+
+def write_days(index: int, batches: Iterator[pa.RecordBatch], create: Callable[[str], BinaryIO]) -> None:
+    """Writes rows sorted by ``day`` as one Parquet file for each day of a partition."""
+    open_day, writer = None, None
+    for batch in batches:
+        for day in pc.unique(batch.column("day")):
+            own = batch.filter(pc.equal(batch.column("day"), day) if day.is_valid
+                               else pc.is_null(batch.column("day"))).drop_columns("day")
+            if writer is None or day != open_day:
+                if writer:
+                    writer.close()
+                    out.close()
+                out = create(f"day={day.as_py() or 'unknown'}/part-{index:05}.parquet")
+                open_day, writer = day, pq.ParquetWriter(out, own.schema)
+            writer.write_batch(own)
+    if writer:
+        writer.close()
+        out.close()
+
+
+def log_day(line: str = "line") -> Column:
+    """The UTC date of a log line, null where it does not start with a time."""
+    return F.to_date(utc_time(F.substring_index(line, "|", 1), "yyyyMMddHHmmss", digits=14))
+
+
+def log_manifest(log: DataFrame) -> DataFrame:
+    """What an archive of ``log`` must hold for each day, whatever the order of its lines."""
+    return log.groupBy(log_day().alias("day")).agg(
+        F.count("*").alias("lines"), F.min("log_id").alias("first_log_id"),
+        F.max("log_id").alias("last_log_id"), F.sum(F.octet_length("line").cast("long")).alias("bytes"),
+        F.sum(F.crc32("line")).alias("checksum"))
+
+
+def archive_log(log: DataFrame, path: str, write_part: WritePart = write_days) -> DataFrame:
+    """Archives ``log`` in ``path`` and its manifest beside it, and checks what was written against
+    the manifest. The archive holds all lines or, if anything fails, none."""
+    spark = log.sparkSession
+    days = log.select("log_id", "line", log_day().cast("string").alias("day"))
+    write_parts(days.sortWithinPartitions("day"), path, write_part)
+    log_manifest(log).write.parquet(f"{path}-manifest")
+    manifest = spark.read.parquet(f"{path}-manifest")
+    found = log_manifest(spark.read.schema("log_id long, line string").parquet(path))
+    if not manifest.exceptAll(found).isEmpty() or not found.exceptAll(manifest).isEmpty():
+        raise ValueError(f"the archive in {path} differs from its manifest")
+    return manifest
+
+
+def access_log_archive(spark: SparkSession, base: str) -> DataFrame:
+    """The manifest of the whole access log after it was archived by day and read back."""
+    use_utc(spark)
+    return archive_log(table(spark, base, "access_log"), f"{scratch_path(spark, 'access_log')}/archive")
+

@@ -9,10 +9,15 @@ checks; row images become ``map<string,string>`` with JSON null kept as null.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.maps import merge_attributes
+from eddy.functions.udfs import register_table_function
+from eddy.operators.transforms import sql
 from eddy.session import use_utc
 from eddy.sources.tables import table
 
@@ -184,3 +189,39 @@ SELECT CAST(make_timestamp(CAST(v->>'$.es' AS BIGINT) * 1000) AS DATE) AS day, v
   CAST(sum(CASE WHEN json_type(v, '$.data') = 'ARRAY' THEN json_array_length(v, '$.data') ELSE 0 END) AS BIGINT)
     AS changed_rows
 FROM c WHERE reason IS NULL GROUP BY ALL"""
+
+
+COLUMN_CHANGE = "row_no int, id string, column_name string, old_value string, new_value string"
+
+
+def column_changes(value: str) -> Iterator[tuple]:
+    """The columns that an update message really changed, a row for each."""
+    def text(x) -> str | None:
+        if isinstance(x, (dict, list, bool)):
+            x = json.dumps(x, ensure_ascii=False)
+        # Half of a character that is written as two escapes is no text on its own.
+        return x and x.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+    message = json.loads(value, parse_int=str, parse_float=str, parse_constant=str)
+    rows, before = message.get("data"), message.get("old")
+    for n, (new, old) in enumerate(zip(rows or [], before or []), 1):
+        if isinstance(new, dict) and isinstance(old, dict):
+            for name in old:
+                was, now = text(old[name]), text(new.get(name))
+                if was != now:
+                    yield n, text(new.get("id")), text(name), was, now
+
+
+COLUMN_AUDIT = """
+SELECT m.kafka_partition, m.kafka_offset, c.row_no, timestamp_millis(m.es_ms) AS changed_at,
+  m.table_name, try_cast(c.id AS BIGINT) AS id, c.column_name, c.old_value, c.new_value
+FROM updates m, LATERAL column_changes(m.value) c"""
+
+
+def change_column_audit(spark: SparkSession, base: str,
+                        fn: Callable[[str], Iterator[tuple]] = column_changes) -> DataFrame:
+    """An audit trail of updates: every column value that changed, before and after."""
+    use_utc(spark)
+    register_table_function(spark, "column_changes", fn, COLUMN_CHANGE)
+    updates = _changes(spark, base).where(F.col("reason").isNull() & (F.col("op") == "UPDATE"))
+    return sql(spark, COLUMN_AUDIT, updates=updates.select(*MESSAGE_KEY, "es_ms", "table_name", "value"))
