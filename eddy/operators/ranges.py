@@ -10,15 +10,20 @@ width for all. No candidate is ever dropped.
 
 from __future__ import annotations
 
+import heapq
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eddy.operators.blocks import block_cuts, with_block
 from eddy.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 
 _BIN, _SIZE = "_range_bin", "_range_size"
+_NODES = "array<struct<level: int, node: int>>"
 
 
 @dataclass(frozen=True)
@@ -103,31 +108,86 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str | Column, lo: st
     return keyed.join(binned, cond, how).drop(keyed[_BIN]).drop(binned[_BIN])
 
 
-def first_match_segments(ranges: DataFrame, lo: str, hi: str, priority: str,
-                         payload: list[str],
-                         broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Cut overlapping ranges into disjoint segments that keep the winning range.
-
-    Every range bound starts an elementary segment; inside one segment the set of covering
-    ranges is constant, so the range with the lowest ``priority`` covering the segment's
-    first address covers all of it. The result has columns ``lo``, ``hi`` (renamed
-    ``_seg_lo``, ``_seg_hi``), ``priority`` and ``payload``, with no overlaps. This works on
-    the range table only, which is a lookup table of bounded size.
+def _inner_nodes(first: Column, last: Column, levels: int) -> Column:
+    """The blocks from ``first`` to ``last`` as few nodes of a binary tree over all blocks."""
+    def step(acc: Column, level: Column) -> Column:
+        a, b = acc["a"], acc["b"]
+        own = F.when(a <= b, F.array_distinct(F.filter(F.array(
+            F.when(a % 2 == 1, F.struct(level.alias("level"), a.alias("node"))),
+            F.when(b % 2 == 0, F.struct(level.alias("level"), b.alias("node")))),
+            lambda x: x.isNotNull()))).otherwise(F.array().cast(_NODES))
+        return F.struct(F.shiftright(a + a % 2, 1).alias("a"), F.shiftright(b - 1 + b % 2, 1).alias("b"),
+                        F.concat(acc["nodes"], own).alias("nodes"))
+
+    start = F.struct(first.cast("int").alias("a"), last.cast("int").alias("b"),
+                     F.array().cast(_NODES).alias("nodes"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(levels)), start, step, lambda acc: acc["nodes"])
+
+
+def _sweep(rows: pa.Table) -> pa.Table:
+    """Cuts the ranges of one block into stretches that keep the range of least priority."""
+    rows = rows.sort_by([("_lo", "ascending"), ("_rank", "ascending")])
+    lows, highs, ranks = (rows.column(c).to_pylist() for c in ("_lo", "_hi", "_rank"))
+    bounds = sorted({*lows, *(h + 1 for h in highs)})
+    open_ranges, new, found = [], 0, []
+    for start, end in zip(bounds, bounds[1:]):
+        while new < len(lows) and lows[new] == start:
+            heapq.heappush(open_ranges, (ranks[new], new))
+            new += 1
+        while open_ranges and highs[open_ranges[0][1]] < start:
+            heapq.heappop(open_ranges)
+        if open_ranges:
+            best = open_ranges[0][1]
+            if found and found[-1][2] == best and found[-1][1] == start - 1:
+                found[-1][1] = end - 1
+            else:
+                found.append([start, end - 1, best])
+    firsts, lasts, best = zip(*found)
+    kept = rows.take(pa.array(best)).drop_columns(["_block", "_lo", "_hi", "_rank"])
+    return kept.add_column(0, "_seg_lo", pa.array(firsts, pa.int64())).add_column(
+        1, "_seg_hi", pa.array(lasts, pa.int64()))
+
+
+def first_match_segments(ranges: DataFrame, lo: str, hi: str, priority: str, payload: list[str],
+                         block_rows: int = 50_000) -> DataFrame:
+    """Cut overlapping ranges of whole numbers into disjoint segments that keep the range with the
+    lowest ``priority`` (a number, never null): ``_seg_lo``, ``_seg_hi``, ``priority`` and
+    ``payload``.
+
+    The numbers are cut into blocks where equally many ranges begin, and each block is swept on
+    its own. A range takes part in its first and last block. For the blocks between, only the
+    best of all ranges that cover a block counts; it is found on a binary tree of blocks, where
+    even the widest range has few nodes.
     """
-    ranges = valid_ranges(ranges, lo, hi).select(lo, hi, priority, *payload)
-    bounds = (ranges.select(F.col(lo).alias("_b"))
-              .unionByName(ranges.select((F.col(hi) + 1).alias("_b"))).distinct())
-    # the bound table is proportional to the range table, not to the facts
-    seg = (bounds.withColumn("_next", F.lead("_b").over(Window.orderBy("_b")))
-           .where(F.col("_next").isNotNull())
-           .select(F.col("_b").alias("_seg_lo"), (F.col("_next") - 1).alias("_seg_hi")))
-    stats = range_stats(ranges, lo, hi)
-    covered = range_join(seg, ranges, "_seg_lo", lo, hi, broadcast_max_rows=broadcast_max_rows,
-                         stats=stats)
-    best = (covered.groupBy("_seg_lo", "_seg_hi")
-            .agg(F.min_by(F.struct(priority, *payload), F.col(priority)).alias("_w")))
-    return best.select("_seg_lo", "_seg_hi", *[F.col(f"_w.{c}").alias(c)
-                                               for c in [priority, *payload]])
+    ranges = valid_ranges(ranges, lo, hi).select(
+        _whole(lo).alias("_lo"), _whole(hi).alias("_hi"), F.col(priority).alias("_rank"), priority, *payload)
+    cuts = block_cuts(ranges, "_lo", block_rows)
+    edges = [int(c) for c in cuts]  # a block holds the numbers from its edge on
+    dealt = with_block(with_block(ranges, "_lo", cuts, "_first"), "_hi", cuts, "_last")
+    names = ["_lo", "_hi", "_rank", priority, *payload]
+
+    def within(rows: DataFrame, block: Column) -> DataFrame:
+        """``rows`` in ``block``, cut to its edges."""
+        start, end = F.get(F.array(*map(F.lit, edges)), block - 1), F.get(F.array(*map(F.lit, edges)), block)
+        low = F.greatest("_lo", start.cast("long")) if edges else F.col("_lo")
+        high = F.least("_hi", end.cast("long") - 1) if edges else F.col("_hi")
+        return rows.select(block.alias("_block"), low.alias("_lo"), high.alias("_hi"), *names[2:])
+
+    parts = within(dealt.withColumn("_b", F.explode(F.array_distinct(F.array("_first", "_last")))), F.col("_b"))
+    if len(cuts) > 1:
+        levels = len(cuts).bit_length()
+        best = F.min_by(F.struct(*names), F.col("_rank")).alias("_r")
+        nodes = (dealt.where("_last - _first > 1")
+                 .withColumn("_n", F.explode(_inner_nodes(F.col("_first") + 1, F.col("_last") - 1, levels)))
+                 .groupBy("_n.level", "_n.node").agg(best))
+        blocks = ranges.sparkSession.range(len(cuts) + 1).select(
+            F.col("id").cast("int").alias("_b"), F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
+        over = (blocks.withColumn("node", F.call_function("shiftright", "_b", "level"))
+                .join(nodes, ["level", "node"]).groupBy("_b").agg(F.min_by("_r", "_r._rank").alias("_r")))
+        parts = parts.unionByName(within(over.select("_b", "_r.*"), F.col("_b")))
+    kinds = dict(ranges.dtypes)
+    schema = "_seg_lo long, _seg_hi long, " + ", ".join(f"`{c}` {kinds[c]}" for c in names[3:])
+    return parts.groupBy("_block").applyInArrow(_sweep, schema)
 
 
 def range_lookup(points: DataFrame, ranges: DataFrame, point: str | Column, lo: str, hi: str,
@@ -139,7 +199,7 @@ def range_lookup(points: DataFrame, ranges: DataFrame, point: str | Column, lo:
     without a row id because overlaps are resolved on the range side. ``on_miss`` is
     "null" (keep the point with null payload), "drop", or "error" (fail the job).
     """
-    segments = first_match_segments(ranges, lo, hi, priority, payload, broadcast_max_rows)
+    segments = first_match_segments(ranges, lo, hi, priority, payload)
     how = "inner" if on_miss == "drop" else "left"
     out = range_join(points, segments, point, "_seg_lo", "_seg_hi", how=how,
                      broadcast_max_rows=broadcast_max_rows)

@@ -208,6 +208,23 @@ def top_paths_per_city(spark: SparkSession, base: str, top: int = 10) -> DataFra
         "city", F.col("rank").cast("int").alias("rank"), "path", "visit_cnt")
 
 
+def ip_rules_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """For every address rule, how many addresses it has, how many of them no rule before it takes,
+    and the visits from those."""
+    rules = table(spark, base, "ip_ranges")
+    stretches = first_match_segments(rules, "seg_start", "seg_end", "rule_no", [])
+    decided = stretches.groupBy("rule_no").agg(F.sum(F.expr("_seg_hi - _seg_lo + 1")).alias("decided"))
+    lines = with_address(table(spark, base, "access_log").select("line"))
+    visits = (range_join(lines.where("address IS NOT NULL").groupBy("address").agg(F.count("*").alias("n")),
+                         stretches, "address", "_seg_lo", "_seg_hi")
+              .groupBy("rule_no").agg(F.sum("n").alias("visits")))
+    size = F.greatest(F.col("seg_end") - F.col("seg_start") + 1, F.lit(0))
+    return (rules.join(decided, "rule_no", "left").join(visits, "rule_no", "left")
+            .select("rule_no", "province", "city", size.alias("addresses"),
+                    F.coalesce("decided", F.lit(0)).alias("decided"),
+                    F.coalesce("visits", F.lit(0)).alias("visits")))
+
+
 # Addresses whose cities one lookup function holds: 16 bytes for each stretch of them.
 LOOKUP_STRETCHES = 20_000_000
 

@@ -4,7 +4,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eddy.functions.text import double_text, int_text, ipv4_number
-from eddy.operators.ranges import range_join, range_lookup
+from eddy.operators.blocks import block_cuts, with_block
+from eddy.operators.ranges import first_match_segments, range_join, range_lookup
 from eddy.operators.running import Agg, count_windows, running
 
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -43,6 +44,30 @@ def test_range_lookup_takes_lowest_priority(spark, ranges, points):
     assert got == sorted(exp, key=repr)
 
 
+@SETTINGS
+@given(ranges=ranges_st, block_rows=st.integers(1, 8))
+def test_segments_keep_the_first_range_of_every_number(spark, ranges, block_rows):
+    ranges = [*ranges, (-2**40, 2**40)]  # one range covers everything, and comes last
+    r = spark.createDataFrame([(i, lo, hi, None if i % 3 else f"c{i}") for i, (lo, hi) in enumerate(ranges)],
+                              "rule_no int, lo bigint, hi bigint, city string")
+    got = sorted(map(tuple, first_match_segments(r, "lo", "hi", "rule_no", ["city"], block_rows).collect()))
+    assert all(a[1] < b[0] for a, b in zip(got, got[1:]))
+    assert got[0][0] == -2**40 and got[-1][1] == 2**40
+    owner = {x: (i, c) for lo, hi, i, c in got for x in range(max(lo, -1), min(hi, 301) + 1)}
+    for x in range(-1, 302):
+        first = min(i for i, (lo, hi) in enumerate(ranges) if lo <= x <= hi)
+        assert owner[x] == (first, None if first % 3 else f"c{first}")
+
+
+def test_blocks_have_even_sizes(spark):
+    df = spark.range(10_000).selectExpr("id", "CAST(pow(id / 1000, 5) AS BIGINT) AS at", "timestamp_micros(id * id) AS t")
+    for order in ("id", "at", "t"):
+        blocks = with_block(df, order, block_cuts(df, order, 1000)).groupBy("_blk").agg(
+            F.count("*").alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).orderBy("_blk").collect()
+        assert all(a.hi < b.lo for a, b in zip(blocks, blocks[1:]))
+        assert order == "at" or (len(blocks) == 10 and max(b.n for b in blocks) <= 1100)
+
+
 rows_st = st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]),
                              st.one_of(st.none(), st.floats(-50, 50, allow_nan=False))),
                    min_size=1, max_size=80)

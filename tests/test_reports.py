@@ -95,6 +95,23 @@ def test_high_incidents(spark, base):
     same_rows(rows_of(streams.sensor_high_incidents(spark, base)), _incidents(base))
 
 
+def test_rules_coverage(spark, base):
+    con = connect(base)
+    rules = con.execute("SELECT rule_no, province, city, seg_start, seg_end FROM ip_ranges ORDER BY rule_no").fetchall()
+    visits = [int(f[1]) for (line,) in con.execute("SELECT line FROM access_log").fetchall()
+              if len(f := line.split("|")) > 1 and f[1].isascii() and f[1].isdigit() and int(f[1]) < 2**32]
+    bounds = sorted({x for r in rules for x in (r[3], r[4] + 1)})
+    decided, seen = {}, {}
+    for a, b in zip(bounds, bounds[1:]):
+        owner = next((r[0] for r in rules if r[3] <= a <= r[4]), None)
+        decided[owner] = decided.get(owner, 0) + b - a
+    for x in visits:
+        owner = next((r[0] for r in rules if r[3] <= x <= r[4]), None)
+        seen[owner] = seen.get(owner, 0) + 1
+    same_rows(rows_of(access.ip_rules_coverage(spark, base)),
+              [(n, p, c, max(e - s + 1, 0), decided.get(n, 0), seen.get(n, 0)) for n, p, c, s, e in rules])
+
+
 def test_outages(spark, base):
     check(streams.sensor_outages(spark, base), base, streams.SENSOR_OUTAGES_SQL)
 
