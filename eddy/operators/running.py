@@ -38,11 +38,6 @@ def seq_block(order_col: str, size: int = SEQ_BLOCK) -> Column:
     return F.floor(F.col(order_col) / F.lit(size))
 
 
-def time_block(ts_col: str, seconds: int = 3600) -> Column:
-    """Blocks of ``seconds`` of a timestamp order column."""
-    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000))
-
-
 _LOCAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 
 
@@ -69,7 +64,7 @@ def _combine(kind: str, local: Column, prior: Column, has_prior: Column) -> Colu
     raise ValueError(f"unsupported running aggregate: {kind}")
 
 
-def _keyed(df: DataFrame, keys: list[str], block: Column) -> tuple[DataFrame, list[str]]:
+def keyed_blocks(df: DataFrame, keys: list[str], block: Column) -> tuple[DataFrame, list[str]]:
     """Add the block and, with keys, one struct of them: structs compare equal when their
     null fields match, so grouping and joining on it are null-safe plain equalities and
     keep the hash partitioning of the block shuffle."""
@@ -87,7 +82,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     ``order`` must be unique within a key. ``distinct_on`` drops exact redeliveries
     (rows equal on those columns) inside the same shuffle that groups the blocks.
     """
-    d, part = _keyed(df, keys, block)
+    d, part = keyed_blocks(df, keys, block)
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_v{i}", F.lit(1) if a.value is None
                          else (F.col(a.value) if isinstance(a.value, str) else a.value))
@@ -177,7 +172,7 @@ def running_concat(df: DataFrame, keys: list[str], value: str, order: list[str],
     histories; the final string alone is a grouped ``array_join`` over sorted values.
     Each (key, block) joins its own part; earlier blocks contribute their whole parts.
     """
-    d, part = _keyed(df, keys, block)
+    d, part = keyed_blocks(df, keys, block)
     d = d.repartition(*part)
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_local", F.array_join(F.collect_list(F.col(value)).over(w), sep))

@@ -1,6 +1,6 @@
 """Gap-based sessions per key in one block-wise pass.
 
-Rows of a key are cut into time blocks. Inside a (key, block) window a row opens a session
+Rows are cut into time blocks of about equal size. Inside a (key, block) window a row opens a session
 when it comes more than ``gap`` after the previous row; only the first row of a block
 needs to know the last time of the earlier blocks. A small per-(key, block) table
 (first time, last time, sessions opened inside) gets those values with two prefix
@@ -12,16 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.operators.blocks import block_cuts, with_block
+from eddy.operators.running import keyed_blocks
 
-def gap_sessions(df: DataFrame, keys: list[str], time: str, gap: int | float, block_size: int,
+
+def gap_sessions(df: DataFrame, keys: list[str], time: str, gap: int | float, block_rows: int,
                  aggs: list[Column], tiebreak: list[str] | None = None,
                  distinct_on: list[str] | None = None) -> DataFrame:
     """One row per session of each key: ``keys``, ``session_first`` and ``session_last``
     (the first and last ``time`` value) and ``aggs``. A row more than ``gap`` after the
     previous one (in ``time`` order) opens a session; one exactly ``gap`` later joins it."""
-    from eddy.operators.running import _keyed
     order = [time, *(tiebreak or [])]
-    d, part = _keyed(df, keys, F.floor(F.col(time) / F.lit(block_size)))
+    dealt = with_block(df, time, block_cuts(df, time, block_rows))
+    d, part = keyed_blocks(dealt, keys, F.col("_blk"))
     d = d.repartition(*part)
     if distinct_on:
         d = d.dropDuplicates([*part, *distinct_on])

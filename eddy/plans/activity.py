@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from eddy import reports
 from eddy.functions.text import decimal_text, field, fields, int_text
 from eddy.operators.enrich import lookup
-from eddy.operators.running import Agg, running, time_block
+from eddy.operators.blocks import BLOCK_ROWS, block_cuts, with_block
+from eddy.operators.running import Agg, running
 from eddy.session import scratch_path, use_utc
 from eddy.sources.tables import table
 
@@ -129,27 +130,33 @@ def activity_counts(spark: SparkSession, base: str) -> DataFrame:
     return count_events(valid_events(_msgs(spark, base)))
 
 
-def activity_running_count(spark: SparkSession, base: str, block_seconds: int = 3600) -> DataFrame:
+def _in_arrival_blocks(msgs: DataFrame, rows: int) -> DataFrame:
+    """Valid events with the block of arrival times, ``_arrival``, that they belong to. However busy
+    a time or a key is, a block has about ``rows`` messages."""
+    return with_block(valid_events(msgs), "kafka_ts", block_cuts(msgs, "kafka_ts", rows), "_arrival")
+
+
+def activity_running_count(spark: SparkSession, base: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For every valid event, the running count of its (city, aid, event_type) in arrival
     order, with the uid and event time of the key's first event."""
-    ev = valid_events(_msgs(spark, base))
+    ev = _in_arrival_blocks(_msgs(spark, base), block_rows)
     keys = ["city", "aid", "event_type"]
     out = running(ev, keys, ARRIVAL,
                   [Agg("cnt", "rows"),
                    Agg("_first", "first", F.struct("uid", "event_time"))],
-                  time_block("kafka_ts", block_seconds))
+                  F.col("_arrival"))
     return out.select(*MESSAGE_KEY, *keys, F.col("_first.uid").alias("first_uid"),
                       F.col("_first.event_time").alias("first_event_time"), "cnt")
 
 
-def user_activity_trail(spark: SparkSession, base: str, block_seconds: int = 3600) -> DataFrame:
+def user_activity_trail(spark: SparkSession, base: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per user, the aids of their valid events in arrival order joined by ',' and the
     event count.
 
     Each (uid, time block) sorts and joins its own part; a user's parts are then joined in
     block order, so no task sorts a whole heavy user's events.
     """
-    ev = valid_events(_msgs(spark, base)).withColumn("_blk", time_block("kafka_ts", block_seconds))
+    ev = _in_arrival_blocks(_msgs(spark, base), block_rows).withColumnRenamed("_arrival", "_blk")
     parts = ev.groupBy("uid", "_blk").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*ARRIVAL, "aid"))),
                                  lambda s: s["aid"]), ",").alias("_part"),

@@ -9,6 +9,11 @@ tenth of the rows, so nothing here places a whole sensor in one task.
 
 from __future__ import annotations
 
+import heapq
+import math
+
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +21,7 @@ from eddy import reports
 from eddy.functions.aggregates import geometric_mean, register_geometric_mean
 from eddy.functions.text import render_reading
 from eddy.functions.udfs import running_reduce
+from eddy.operators.blocks import BLOCK_ROWS
 from eddy.operators.running import (SEQ_BLOCK, Agg, count_windows, running, seq_block)
 from eddy.operators.sessions import gap_sessions
 from eddy.operators.transforms import require, select_tags, split_by_rule, tag
@@ -23,7 +29,6 @@ from eddy.session import scratch_path, use_utc
 from eddy.sources.tables import table
 
 READING = ["seq", "sensor_id", "ts_ms", "temperature"]
-TIME_BLOCK_MS = 3_600_000
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
@@ -247,34 +252,55 @@ def sensor_tumbling_event_time(spark: SparkSession, base: str) -> DataFrame:
         "n", "temp_sum")
 
 
+def _low_marks(rows: pd.DataFrame, before: pd.DataFrame, partition: str, partitions: int) -> list:
+    """For rows in arrival order, the lowest of all partitions' newest times before each row; None
+    while a partition has sent nothing. ``before`` holds the newest times before the first row."""
+    newest = dict(zip(before["_part"].tolist(), before["_newest"].tolist()))
+    lowest = [(at, i, name) for i, (name, at) in enumerate(newest.items())]
+    heapq.heapify(lowest)
+    marks, ties = [], len(lowest)
+    for name, at in zip(rows[partition].tolist(), rows["ts_ms"].tolist()):
+        while lowest and newest[lowest[0][2]] != lowest[0][0]:
+            heapq.heappop(lowest)  # that partition has newer readings by now
+        marks.append(lowest[0][0] if lowest and len(newest) == partitions else None)
+        if at > newest.get(name, -math.inf):
+            newest[name] = at
+            ties += 1
+            heapq.heappush(lowest, (at, ties, name))
+    return marks
+
+
 def mark_late_partitioned(df: DataFrame, partition_col: str, size_ms: int, delay_ms: int,
-                          block_size: int = SEQ_BLOCK, max_partitions: int = 1024) -> DataFrame:
-    """Like :func:`mark_late`, with one watermark per source partition.
-
-    Each partition's watermark follows its own highest earlier event time; the effective
-    watermark is the lowest of them and exists only once every partition has delivered a
-    reading, so an idle partition holds windows open. The per-partition maxima are one
-    exclusive running maximum per partition over the whole stream, computed block-wise;
-    the partition list is small and bounded by ``max_partitions``.
+                          block_size: int = SEQ_BLOCK) -> DataFrame:
+    """Like :func:`mark_late`, with one watermark per source partition, of which there may be any
+    number.
+
+    Each partition's watermark follows its own highest earlier event time; the effective watermark
+    is the lowest of them and exists only once every partition has delivered a reading, so an
+    idle partition holds windows open. Blocks of the arrival order are worked through on their
+    own, each from the partitions' newest times before it.
     """
-    parts = [r[0] for r in df.select(partition_col).distinct()
-             .limit(max_partitions + 1).collect()]
-    if len(parts) > max_partitions:
-        raise ValueError(f"more than {max_partitions} source partitions")
-    aggs = [Agg(f"_wm{i}", "max", F.when(F.col(partition_col) == p, F.col("ts_ms")))
-            for i, p in enumerate(parts)]
-    seen = running(df, [], ["seq"], aggs, seq_block("seq", block_size), frame="exclusive",
-                   distinct_on=["seq"])
-    lowest = F.least(*[F.col(a.name) for a in aggs]) if len(aggs) > 1 else F.col(aggs[0].name)
-    all_started = F.lit(True)
-    for a in aggs:
-        all_started = all_started & F.col(a.name).isNotNull()
+    readings = df.dropDuplicates(["seq"]).withColumn("_blk", seq_block("seq", block_size))
+    newest = df.groupBy(F.col(partition_col).alias("_part"), seq_block("seq", block_size).alias("_blk")).agg(
+        F.max("ts_ms").alias("_max"))
+    ends = df.agg(F.count_distinct(partition_col), F.max(seq_block("seq", block_size))).first()
+    so_far = Window.partitionBy("_part").orderBy("_blk")
+    # A partition's newest time holds for the blocks after it, up to its next block with readings.
+    before = (newest.withColumn("_newest", F.max("_max").over(so_far))
+              .withColumn("_next", F.coalesce(F.lead("_blk").over(so_far), F.lit(ends[1])))
+              .where("_next > _blk")
+              .select("_part", "_newest", F.explode(F.sequence(F.col("_blk") + 1, "_next")).alias("_blk")))
+
+    def mark(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("seq")
+        marks = pd.array(_low_marks(rows, own, partition_col, ends[0]), dtype="Int64")
+        return rows.assign(watermark_ms=marks - delay_ms)
+
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in [*readings.dtypes, ("watermark_ms", "long")])
+    seen = readings.groupBy("_blk").cogroup(before.groupBy("_blk")).applyInPandas(mark, schema)
     end = (F.floor(F.col("ts_ms") / size_ms) + 1) * size_ms
-    return (seen.withColumn("window_end_ms", end.cast("bigint"))
-            .withColumn("watermark_ms", F.when(all_started, lowest - delay_ms).cast("bigint"))
-            .withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("watermark_ms"),
-                                           F.lit(False)))
-            .drop(*[a.name for a in aggs]))
+    return (seen.drop("_blk").withColumn("window_end_ms", end.cast("bigint"))
+            .withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("watermark_ms"), F.lit(False))))
 
 
 def sensor_tumbling_partitioned_watermark(spark: SparkSession, base: str) -> DataFrame:
@@ -294,12 +320,12 @@ def sensor_tumbling_partitioned_watermark(spark: SparkSession, base: str) -> Dat
 # ---- sessions --------------------------------------------------------------------------
 
 def sessions_of(df: DataFrame, keys: list[str], gap_ms: int,
-                block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Event-time sessions per key: a reading more than ``gap_ms`` after the previous one
     (in time order) opens a new session; one exactly ``gap_ms`` later joins it. The end is
     the last reading plus the gap. Runs block-wise over time (:mod:`eddy.operators.sessions`).
     """
-    s = gap_sessions(df, keys, "ts_ms", gap_ms, block_ms,
+    s = gap_sessions(df, keys, "ts_ms", gap_ms, block_rows,
                      [F.count(F.lit(1)).alias("n"), F.sum("temperature").alias("temp_sum")],
                      tiebreak=["seq"], distinct_on=["seq"])
     return s.select(*keys, F.timestamp_millis("session_first").alias("session_start"),

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.text import words
-from eddy.operators.running import Agg, running, time_block
+from eddy.operators.blocks import BLOCK_ROWS, block_cuts, with_block
+from eddy.operators.running import Agg, running
 from eddy.session import scratch_path
 from eddy.sources.tables import table
 
@@ -71,15 +72,16 @@ def word_counts_by_5s_window(spark: SparkSession, base: str) -> DataFrame:
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt")
 
 
-def word_running_totals(spark: SparkSession, base: str, block_seconds: int = 60) -> DataFrame:
+def word_running_totals(spark: SparkSession, base: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For every word occurrence in arrival order, the running total of that word.
 
     Arrival order is (ingest_ts, src, pos, word_no). The count runs block-wise over time,
     so a frequent word is spread over many tasks.
     """
     occ = word_rows(_lines(spark, base), keep=["ingest_ts", "src", "pos"])
+    occ = with_block(occ, "ingest_ts", block_cuts(occ, "ingest_ts", block_rows), "_arrival")
     out = running(occ, ["word"], ["ingest_ts", "src", "pos", "word_no"], [Agg("total", "rows")],
-                  time_block("ingest_ts", block_seconds))
+                  F.col("_arrival"))
     return out.select("src", "pos", "word_no", "word", "total")
 
 

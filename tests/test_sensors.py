@@ -1,4 +1,8 @@
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from eddy import reports
 from eddy.plans import sensors
@@ -62,12 +66,42 @@ def test_alert_branches_are_selectable(spark, sf001):
     assert {x[0] for x in high.select("tag").distinct().collect()} == {"high"}
 
 
-def test_partitioned_watermark_never_drops_more(spark, sf001):
-    one = sensors.mark_late(spark.read.parquet(f"{sf001}/readings.parquet"), 5000, 3000)
-    per = sensors.mark_late_partitioned(spark.read.parquet(f"{sf001}/readings.parquet"),
-                                        "shard", 5000, 3000)
-    assert per.where("late").count() <= one.where("late").count()
-    assert sensors.sensor_tumbling_partitioned_watermark(spark, sf001).count() > 0
+def _kept_windows(rows):
+    """Windows of the readings that are not late, by a plain loop over (seq, shard, sensor, at, heat)."""
+    rows = sorted(set(rows))
+    shards, newest, windows = {r[1] for r in rows}, {}, {}
+    for _, shard, sensor, at, heat in rows:
+        start = at // 5000 * 5000
+        late = len(newest) == len(shards) and start + 5000 <= min(newest.values()) - 3000
+        if not late:
+            own = windows.setdefault((sensor, start), [])
+            own.append(heat)
+        newest[shard] = max(at, newest.get(shard, at))
+    return {k: (len(v), round(sum(x or 0 for x in v), 6)) for k, v in windows.items()}
+
+
+def _windows(df):
+    return {(r.sensor_id, round(r.window_start.timestamp() * 1000)): (r.n, round(r.temp_sum or 0, 6))
+            for r in df.collect()}
+
+
+def test_partitioned_watermark_equals_a_loop(spark, sf001, odd):
+    for base in (sf001, odd):
+        rows = spark.read.parquet(f"{base}/readings.parquet").select(
+            "seq", "shard", "sensor_id", "ts_ms", F.nanvl("temperature", F.lit(None))).collect()
+        got = sensors.sensor_tumbling_partitioned_watermark(spark, base)
+        assert {k: v[0] for k, v in _windows(got).items()} == {
+            k: v[0] for k, v in _kept_windows(map(tuple, rows)).items()}
+
+
+def test_partitioned_watermark_takes_any_number_of_partitions(spark):
+    draw = random.Random(9)
+    rows = [(i, i % 5000, f"s{i % 3}", 20 * i - draw.choice([0, 900, 250_000]), 1.0) for i in range(12_000)]
+    df = spark.createDataFrame([*rows, rows[7]], "seq long, shard int, sensor_id string, ts_ms long, temperature double")
+    marked = sensors.mark_late_partitioned(df, "shard", 5000, 3000, block_size=900)
+    got = marked.where("NOT late").selectExpr("sensor_id", "window_end_ms - 5000 AS start").collect()
+    want = {k: n for k, (n, _) in _kept_windows(rows).items()}
+    assert 0 < len(got) < len(rows) and Counter(map(tuple, got)) == want
 
 
 def test_geometric_mean_sql_name(spark):
@@ -79,11 +113,11 @@ def test_geometric_mean_sql_name(spark):
     assert abs(got - 74.53169502473975) < 1e-9
 
 
-@pytest.mark.parametrize("block_ms", [1000, 4000, 60_000])
-def test_sessions_do_not_depend_on_block_size(spark, odd, block_ms):
+@pytest.mark.parametrize("block_rows", [300, 4000, 1 << 20])
+def test_sessions_do_not_depend_on_block_size(spark, odd, block_rows):
     from tests.oracle import check
     r = spark.read.parquet(f"{odd}/readings.parquet").select(*sensors.READING)
-    check(sensors.sessions_of(r, ["sensor_id"], 5000, block_ms=block_ms), odd,
+    check(sensors.sessions_of(r, ["sensor_id"], 5000, block_rows=block_rows), odd,
           sensors.SENSOR_SESSIONS_EVENT_TIME_SQL)
 
 
