@@ -96,12 +96,12 @@ def test_partitioned_watermark_equals_a_loop(spark, sf001, odd):
 
 def test_partitioned_watermark_takes_any_number_of_partitions(spark):
     draw = random.Random(9)
-    rows = [(i, i % 5000, f"s{i % 3}", 20 * i - draw.choice([0, 900, 250_000]), 1.0) for i in range(12_000)]
+    rows = [(i, i % 5000, f"s{i % 3}", 20 * i - (400_000 if i > 10_000 and i % 7 == 0 else draw.randint(0, 900)), 1.0) for i in range(12_000)]
     df = spark.createDataFrame([*rows, rows[7]], "seq long, shard int, sensor_id string, ts_ms long, temperature double")
     marked = sensors.mark_late_partitioned(df, "shard", 5000, 3000, block_size=900)
     got = marked.where("NOT late").selectExpr("sensor_id", "window_end_ms - 5000 AS start").collect()
     want = {k: n for k, (n, _) in _kept_windows(rows).items()}
-    assert 0 < len(got) < len(rows) and Counter(map(tuple, got)) == want
+    assert 0 < len(got) < 12_000 and Counter(map(tuple, got)) == want
 
 
 def test_geometric_mean_sql_name(spark):
