@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eddy.llm.common import pack, staged, text_or_empty, unpack
 from eddy.sources.tables import table
 
-STREAM_WORDS = 3 << 20
+STREAM_WORDS = 2 << 20
 TILE = 1024
 _SLICE = 1 << 20
 _END = b"\xff"  # ends a piece of text; no UTF-8 text has this byte
@@ -55,11 +55,16 @@ class _Stream:
         names, end = list(self.numbers), np.concatenate(self.parts[-4:])[-_CONTEXT:]
         return [names[i] for i in end.tolist()]
 
-    def row(self, lang: str) -> dict:
+    def row(self, lang: str) -> pa.RecordBatch:
         words = np.concatenate(self.parts)
         counts = np.bincount(words[self.lead:], minlength=len(self.numbers))[1:]
-        return {"lang": lang, "lead": self.lead, "size": int(counts.sum()), "stream": pack(words),
-                "words": [w.decode() for w in list(self.numbers)[1:]], "counts": counts}
+        names = pa.array(list(self.numbers)[1:], pa.binary()).cast(pa.string())
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), values)
+                 for values in (names, pa.array(counts, pa.int64()))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang], pa.string()), pa.array([self.lead], pa.int32()),
+             pa.array([int(counts.sum())], pa.int64()), pa.array([pack(words)], pa.binary()), *lists],
+            ["lang", "lead", "size", "stream", "words", "counts"])
 
 
 def _split(text: bytes):
@@ -75,9 +80,6 @@ def _split(text: bytes):
 
 def _streams(docs: DataFrame, size: int) -> DataFrame:
     kind = "lang string, lead int, size long, stream binary, words array<string>, counts array<long>"
-    schema = pa.schema([("lang", pa.string()), ("lead", pa.int32()), ("size", pa.int64()),
-                        ("stream", pa.binary()), ("words", pa.list_(pa.string())),
-                        ("counts", pa.list_(pa.int64()))])
 
     def read(batches):
         open_streams, held = {}, 0
@@ -92,13 +94,13 @@ def _streams(docs: DataFrame, size: int) -> DataFrame:
                     if held >= size:  # the longest goes; a text in it goes on in a new one
                         name = max(open_streams, key=lambda k: open_streams[k].size)
                         full = open_streams.pop(name)
-                        yield pa.RecordBatch.from_pylist([full.row(name)], schema)
+                        yield full.row(name)
                         held -= full.size
                         if name == lang:
                             open_streams[lang] = _Stream(full.last_words())
                             held += open_streams[lang].size
-        yield from (pa.RecordBatch.from_pylist([s.row(k)], schema)
-                    for k, s in open_streams.items())
+        for lang in list(open_streams):
+            yield open_streams.pop(lang).row(lang)
 
     rows = docs.mapInArrow(read, kind)
     return staged(rows.withColumn("id", F.monotonically_increasing_id()), "word-streams")
@@ -158,16 +160,17 @@ def _numbered(streams: DataFrame, ranks: DataFrame) -> DataFrame:
                 known = batch.column("ranks")[row].values
                 rank_of = np.full(int(words.max(initial=0)) + 1, -1, np.int32)
                 if known is not None:
-                    ranks = known.field("rank").to_numpy()
-                    if ranks.max(initial=0) >> 31:
-                        raise OverflowError("more frequent words than ranks")
-                    rank_of[known.field("number").to_numpy() + 1] = ranks
+                    known = known.to_numpy()
+                    rank_of[(known >> 32) + 1] = known & _LOW
                 out.append(pack(rank_of[words]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("lead"), pa.array(out, pa.binary())],
                 ["id", "lead", "stream"])
 
-    own = ranks.groupBy("id").agg(F.collect_list(F.struct("number", "rank")).alias("ranks"))
+    rank = F.when(F.col("rank") < F.lit(1 << 31), F.col("rank")).otherwise(
+        F.raise_error(F.lit("more frequent words than ranks")))
+    own = ranks.groupBy("id").agg(F.collect_list(  # a number of two halves takes a quarter of a struct
+        F.shiftleft(F.col("number").cast("long"), 32) + rank).alias("ranks"))
     return staged(streams.select("id", "lead", "stream").join(own, "id", "left")
                   .mapInArrow(translate, "id long, lead int, stream binary"), "ranked-streams")
 
@@ -210,12 +213,14 @@ def _longer(streams: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
             for row in range(batch.num_rows):
                 words = unpack(batch.column("stream")[row].as_py(), np.int32)
                 lead, known = batch.column("lead")[row].as_py(), batch.column("pairs")[row].values
-                own = known.field("pair").to_numpy()[np.argsort(-known.field("f").to_numpy(),
-                                                                kind="stable")]
-                ranks = np.argsort(own)  # of the pairs, by falling frequency
-                here = _neighbours(words)
-                at = np.minimum(np.searchsorted(own[ranks], here), len(own) - 1)
-                pair = np.where(own[ranks[at]] == here, ranks[at], -1)
+                own, here = np.sort(known.to_numpy()), _neighbours(words)
+                at = np.minimum(np.searchsorted(own, here), len(own) - 1).astype(np.int32)
+                at[own[at] != here] = -1
+                order = np.argsort(-np.bincount(at + 1, minlength=len(own) + 1)[1:], kind="stable")
+                rank_of = np.full(len(own) + 1, -1)  # its last place is for -1
+                rank_of[order] = np.arange(len(own))
+                own, pair = own[order], rank_of[at]  # ranked by frequency in this stream
+                del here, at
                 # A phrase of n words at a place has pairs at that place and the n - 2 after it.
                 for n, last in ((3, words[2:]), (4, pair[2:])):
                     places = np.arange(max(lead - n + 1, 0), max(len(words) - n + 1, 0))
@@ -226,7 +231,7 @@ def _longer(streams: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
                         [pa.array(own[a]), pa.array(own[b] if n == 4 else -1 - b), pa.array(times)],
                         ["start", "end", "n"]))
 
-    own = pairs.groupBy("id").agg(F.collect_list(F.struct("pair", "f")).alias("pairs"))
+    own = pairs.groupBy("id").agg(F.collect_list("pair").alias("pairs"))
     return (streams.join(own, "id").mapInArrow(count, "start long, end long, n long")
             .groupBy("start", "end").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
 
