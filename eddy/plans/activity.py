@@ -22,6 +22,7 @@ from eddy.operators.blocks import BLOCK_ROWS, block_cuts, with_block
 from eddy.operators.running import Agg, running
 from eddy.session import scratch_path, use_utc
 from eddy.sources.tables import table
+from eddy.streaming.once import each_once
 
 MESSAGE_KEY = ["kafka_partition", "kafka_offset"]
 ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
@@ -35,7 +36,7 @@ def longitude_city(longitude: Column) -> Column:
 
 def parse_messages(msgs: DataFrame) -> DataFrame:
     """Distinct messages with their typed fields and ``reason`` (null when valid)."""
-    return read_fields(msgs.dropDuplicates(MESSAGE_KEY))
+    return read_fields(each_once(msgs, MESSAGE_KEY, "kafka_ts"))
 
 
 def read_fields(m: DataFrame) -> DataFrame:

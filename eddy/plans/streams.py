@@ -11,9 +11,12 @@ sink is at-least-once by design: a replay may publish a message again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
+
+import pyarrow as pa
 
-from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,8 @@ from eddy.functions.text import double_text, field, fields, render_reading
 from eddy.operators.enrich import lookup, resolve
 from eddy.operators.transforms import require
 from eddy.plans.activity import (EVENT, MESSAGE_KEY, count_events, event_timestamp, longitude_city,
-                                 longitude_resolver, read_fields, valid_events)
+                                 longitude_resolver, parse_messages, read_fields,
+                                 valid_events)
 from eddy.plans.changes import latest_images, parse_changes, row_images
 from eddy.plans.words import LINE_KEY, word_rows
 from eddy.session import scratch_path, use_utc
@@ -30,8 +34,10 @@ from eddy.sinks.files import stream_to_files
 from eddy.sinks.jdbc import DERBY_PROPERTIES, derby_url, upsert_jdbc
 from eddy.sinks.keyed import (current_rows, land_rows, last_per_key, read_hash, read_hashes,
                               write_hash)
+from eddy.sinks.parts import WritePart, write_parts
 from eddy.sources.jdbc import read_jdbc
 from eddy.sources.tables import table, table_stream
+from eddy.streaming.once import each_once, each_reading_once
 from eddy.streaming.ordered import (fold_in_order, processing_time_sessions, send_heartbeat,
                                     with_heartbeats)
 from eddy.streaming.runner import run_to_end, start_batches, stop_when_settled
@@ -139,7 +145,7 @@ def readings_to_topic(stream: DataFrame, publish: Callable[[DataFrame, int], Non
 def sensor_messages_to_topic(spark: SparkSession, base: str) -> DataFrame:
     work = scratch_path(spark, "sensor_topic")
     topic = f"{work}/topic"
-    run_to_end(readings_to_topic(_readings(spark, base),
+    run_to_end(readings_to_topic(each_reading_once(_deliveries(spark, base)),
                                  lambda b, i: publish_to_folder(b, topic, i),
                                  f"{work}/checkpoint"))
     return spark.read.parquet(topic).select("seq", "value")
@@ -149,55 +155,34 @@ def sensor_lines_to_files(spark: SparkSession, base: str) -> DataFrame:
     """Render the reading stream into UTF-8 text files; the file sink's commit log keeps
     a restarted query from writing any batch twice."""
     work = scratch_path(spark, "sensor_lines")
-    lines = _readings(spark, base).select(render_reading(
+    lines = each_reading_once(_deliveries(spark, base)).select(render_reading(
         F.col("sensor_id"), F.col("ts_ms"), F.col("temperature")).alias("value"))
     run_to_end(stream_to_files(lines, f"{work}/out", f"{work}/checkpoint", fmt="text"))
     return spark.read.text(f"{work}/out")
 
 
-class PartitionFileWriter:
-    """A user-defined row writer that sees its partition index.
+def write_lines(index: int, batches: Iterator[pa.RecordBatch], create: Callable[[str], BinaryIO]) -> None:
+    """Writes a partition's rows as JSON lines that name the partition."""
+    with create(f"part-{index:05}.jsonl") as out:
+        for batch in batches:
+            for row in batch.to_pylist():
+                out.write(json.dumps({**row, "partition_index": index}, ensure_ascii=False).encode() + b"\n")
 
-    Each (epoch, partition) writes one JSON-lines file named after both, replacing it on
-    a replay, so a retried task or batch leaves exactly one copy.
-    """
 
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        import os
-        os.makedirs(self.folder, exist_ok=True)
-        self.partition = partition_id
-        self.path = f"{self.folder}/part-{epoch_id:08d}-{partition_id:05d}.jsonl"
-        self.tmp = f"{self.path}.{TaskContext.get().taskAttemptId()}.tmp"
-        self.out = open(self.tmp, "w", encoding="utf-8")
-        return True
-
-    def process(self, row) -> None:
-        import json
-        record = row.asDict()
-        record["partition_index"] = self.partition
-        self.out.write(json.dumps(record, ensure_ascii=False) + "\n")
-
-    def close(self, error) -> None:
-        import os
-        self.out.close()
-        if error is None:
-            os.replace(self.tmp, self.path)
-        else:
-            os.remove(self.tmp)
+def readings_to_parts(readings: DataFrame, out: str, checkpoint: str, write_part: WritePart = write_lines):
+    """Hands every micro-batch to a user's writer, in a folder named after the batch. A replayed batch
+    has the same rows in the same partitions, so files that it landed before stay."""
+    return start_batches(readings, lambda b, i: write_parts(b, f"{out}/batch={i}", write_part, replay=True),
+                         checkpoint)
 
 
 def sensor_partition_sink(spark: SparkSession, base: str) -> DataFrame:
     """Readings handed to a user-defined sink that records each row's partition index."""
     work = scratch_path(spark, "sensor_partition_sink")
-    q = (_readings(spark, base).writeStream.foreach(PartitionFileWriter(f"{work}/out"))
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    return spark.read.schema(
-        "partition_index int, seq bigint, sensor_id string, ts_ms bigint, temperature double"
-    ).json(f"{work}/out")
+    run_to_end(readings_to_parts(each_reading_once(_deliveries(spark, base)), f"{work}/out",
+                                 f"{work}/checkpoint"))
+    return spark.read.schema("partition_index int, seq bigint, sensor_id string, ts_ms bigint, "
+                             "temperature double").json(f"{work}/out/batch=*")
 
 
 def with_ingest_time(df: DataFrame, column: str = "ingest_ts") -> DataFrame:
@@ -208,7 +193,7 @@ def with_ingest_time(df: DataFrame, column: str = "ingest_ts") -> DataFrame:
 def sensor_ingest_time(spark: SparkSession, base: str) -> DataFrame:
     """Readings stamped with their ingestion time as they enter the stream."""
     work = scratch_path(spark, "sensor_ingest_time")
-    stamped = with_ingest_time(_readings(spark, base))
+    stamped = with_ingest_time(each_reading_once(_deliveries(spark, base)))
     run_to_end(stream_to_files(stamped, f"{work}/out", f"{work}/checkpoint", fmt="parquet"))
     return spark.read.parquet(f"{work}/out")
 
@@ -318,7 +303,7 @@ def activity_counts_hash(spark: SparkSession, base: str) -> DataFrame:
 def user_profiles_to_hashes(msgs: DataFrame, hashes: str, checkpoint: str):
     """Keeps a hash ``user:<uid>`` per user: how many exposures, clicks and views, and the activity
     and time of the user's last event in arrival order."""
-    events = read_fields(msgs.dropDuplicates(MESSAGE_KEY)).where(F.col("reason").isNull())
+    events = parse_messages(msgs).where(F.col("reason").isNull())
     arrival = F.struct("kafka_ts", *MESSAGE_KEY)
     profile = events.groupBy("uid").agg(
         *(F.count_if(F.col("event_type") == kind).cast("string").alias(name)
@@ -343,7 +328,7 @@ def user_profile_hashes(spark: SparkSession, base: str) -> DataFrame:
 # ---- word counts ----------------------------------------------------------------------
 
 def _line_stream(spark: SparkSession, base: str) -> DataFrame:
-    return table_stream(spark, base, "text_lines").dropDuplicates(LINE_KEY)
+    return table_stream(spark, base, "text_lines").transform(each_once, LINE_KEY, "ingest_ts")
 
 
 def stream_word_counts(lines: DataFrame, poison: str | None = None) -> DataFrame:
@@ -412,7 +397,7 @@ def word_totals_to_hash(spark: SparkSession, base: str) -> DataFrame:
 
 def land_changes(msgs: DataFrame, out: str, checkpoint: str):
     """Raw messages, each once, into Parquet folders by the UTC date of ``kafka_ts``."""
-    raw = (msgs.dropDuplicates(MESSAGE_KEY)
+    raw = (each_once(msgs, MESSAGE_KEY, "kafka_ts")
            .withColumn("dt", F.to_date(F.col("kafka_ts"))))
     return stream_to_files(raw, out, checkpoint, fmt="parquet", partition_by=["dt"])
 
@@ -585,7 +570,7 @@ def enrich_stream(msgs: DataFrame, activities: DataFrame, out: str, quarantine:
          .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
         parsed.unpersist()
 
-    return start_batches(msgs.dropDuplicates(MESSAGE_KEY), handle, checkpoint)
+    return start_batches(each_once(msgs, MESSAGE_KEY, "kafka_ts"), handle, checkpoint)
 
 
 def enriched_and_quarantined(spark: SparkSession, out: str, quarantine: str) -> DataFrame:

@@ -47,14 +47,16 @@ def word_count_daily_file(spark: SparkSession, base: str, out_dir: str | None =
                           run_date: dt.date | None = None) -> DataFrame:
     """Word counts ranked by count, also written as one ``word<TAB>count`` text file in a
     folder named by the run date (a rerun on the same date replaces it)."""
-    ranked = word_counts(_lines(spark, base)).orderBy(F.desc("cnt"), F.asc("word"))
-    out = out_dir or scratch_path(spark, "word_counts")
+    counted = f"{scratch_path(spark, 'word_counts')}/counts"
+    word_counts(_lines(spark, base)).write.parquet(counted)  # both results below read this
+    counts, order = spark.read.parquet(counted), [F.desc("cnt"), F.asc("word")]
+    out = out_dir or scratch_path(spark, "word_files")
     day = (run_date or dt.date.today()).isoformat()
-    # the sort runs distributed; coalescing the sorted partitions keeps their order and
-    # only the final write is single-file, as requested
-    (ranked.select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
-     .coalesce(1).write.mode("overwrite").text(f"{out}/{day}"))
-    return ranked
+    # one file needs one task, which sorts on disk where memory is short
+    (counts.repartition(1).sortWithinPartitions(*order)
+     .select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
+     .write.mode("overwrite").text(f"{out}/{day}"))
+    return counts.orderBy(*order)
 
 
 def char_frequencies(spark: SparkSession, base: str) -> DataFrame:

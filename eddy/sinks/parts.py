@@ -32,8 +32,8 @@ def _files(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class _PartWriter(DataSourceArrowWriter):
-    def __init__(self, path: str, write_part: WritePart):
-        self.path, self.write_part = path, write_part
+    def __init__(self, path: str, write_part: WritePart, replay: bool):
+        self.path, self.write_part, self.replay = path, write_part, replay
         self.run = f"_run-{uuid.uuid4().hex}"
         self.moved: list[str] = []
 
@@ -61,6 +61,8 @@ class _PartWriter(DataSourceArrowWriter):
             for name in part.names:
                 files.create_dir(f"{root}/{name}".rpartition("/")[0])
                 if files.get_file_info(f"{root}/{name}").type != fs.FileType.NotFound:
+                    if self.replay:
+                        continue
                     raise FileExistsError(f"{root}/{name}")
                 files.move(f"{part.folder}/{name}", f"{root}/{name}")
                 self.moved.append(f"{root}/{name}")
@@ -78,17 +80,18 @@ class _PartWriter(DataSourceArrowWriter):
             files.delete_dir(f"{root}/{self.run}")
 
 
-def write_parts(df: DataFrame, path: str, write_part: WritePart) -> None:
+def write_parts(df: DataFrame, path: str, write_part: WritePart, replay: bool = False) -> None:
     """Runs ``write_part(index, batches, create)`` for every partition of ``df``. ``create(name)``
     opens a new file below ``path``, a folder that all executors share; names must be new there,
-    so let them hold the index."""
+    so let them hold the index. With ``replay`` a file that is there already stays: it is
+    from an earlier try to write the same rows."""
     class Parts(DataSource):
         @classmethod
         def name(cls) -> str:
             return "user_parts"
 
         def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
-            return _PartWriter(self.options["path"], write_part)
+            return _PartWriter(self.options["path"], write_part, replay)
 
     df.sparkSession.dataSource.register(Parts)
     df.write.format("user_parts").mode("append").save(path)

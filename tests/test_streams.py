@@ -396,3 +396,36 @@ def test_processing_time_windows_hold_every_reading(spark, odd):
     assert totals(by_sensor, "sensor_id") == totals(sessions, "sensor_id") == totals(one, "sensor_id")
     sliding = streams.sensor_sliding_processing_time(spark, odd)
     assert totals(sliding)[0][0] == 2 * totals(all_rows)[0][0]
+
+
+def test_database_tables_are_read_in_ranges(spark, sf001, tmp):
+    from eddy.sources.jdbc import read_jdbc_in_ranges
+    url = derby_url(f"{tmp}/db")
+    members = spark.read.parquet(f"{sf001}/members.parquet").select("member_id", "name")
+    members.write.jdbc(url, "MEMBERS", properties=dict(DERBY_PROPERTIES))
+    read = read_jdbc_in_ranges(spark, url, "MEMBERS", "member_id", 5, DERBY_PROPERTIES)
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 0.4 * sum(sizes)
+    same_rows(rows_of(read), rows_of(members))
+
+
+def test_readings_reach_a_users_sink_once(spark, odd, tmp):
+    kind = "partition_index int, seq long, sensor_id string, ts_ms long, temperature double"
+    _split(spark, odd, "readings", tmp, 2, "seq")
+    once = streams.each_reading_once(table_stream(spark, tmp, "readings", max_files_per_trigger=1).select(*streams.READING))
+    run_to_end(streams.readings_to_parts(once, f"{tmp}/out", f"{tmp}/ckpt"))
+    last = max(int(c) for c in os.listdir(f"{tmp}/ckpt/commits") if c.isdigit())
+    for name in (last, f".{last}.crc"):  # the last batch runs again
+        os.remove(f"{tmp}/ckpt/commits/{name}")
+    run_to_end(streams.readings_to_parts(once, f"{tmp}/out", f"{tmp}/ckpt"))
+    got = spark.read.schema(kind + ", _name string").json(f"{tmp}/out/batch=*").withColumn("_name", F.input_file_name())
+    assert got.where("_name NOT LIKE concat('%part-', lpad(partition_index, 5, '0'), '.jsonl')").count() == 0
+    rows = spark.read.parquet(f"{odd}/readings.parquet").select(*streams.READING).dropDuplicates(["seq"])
+    same_rows(rows_of(got.select(*streams.READING)), rows_of(rows))
+
+
+def test_ingested_readings_keep_their_fields(spark, odd):
+    stamped = streams.sensor_ingest_time(spark, odd)
+    assert stamped.where("ingest_ts IS NULL OR ingest_ts > current_timestamp()").count() == 0
+    rows = spark.read.parquet(f"{odd}/readings.parquet").select(*streams.READING).dropDuplicates(["seq"])
+    same_rows(rows_of(stamped.select(*streams.READING)), rows_of(rows))
