@@ -412,7 +412,7 @@ def test_database_tables_are_read_in_ranges(spark, sf001, tmp):
 def test_readings_reach_a_users_sink_once(spark, odd, tmp):
     kind = "partition_index int, seq long, sensor_id string, ts_ms long, temperature double"
     _split(spark, odd, "readings", tmp, 2, "seq")
-    once = streams.each_reading_once(table_stream(spark, tmp, "readings", max_files_per_trigger=1).select(*streams.READING))
+    once = streams.each_reading_once(table_stream(spark, tmp, "readings", max_files_per_trigger=1).select(*streams.READING), delay="3 days")
     run_to_end(streams.readings_to_parts(once, f"{tmp}/out", f"{tmp}/ckpt"))
     last = max(int(c) for c in os.listdir(f"{tmp}/ckpt/commits") if c.isdigit())
     for name in (last, f".{last}.crc"):  # the last batch runs again
