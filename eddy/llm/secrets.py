@@ -27,6 +27,8 @@ RULES = [
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
 SPAN = "struct<start: int, rank: int, kind: string, end: int>"
+# Matches of a text that are put together at once.
+FOLD_AT_ONCE = 128
 LEDGER = f"blob binary, rules string, spans array<{SPAN}>"
 
 
@@ -34,26 +36,48 @@ def rules_version(rules=None) -> str:
     return hashlib.sha256(repr(rules or RULES).encode()).hexdigest()[:16]
 
 
+def _folded(items: Column, start: Column, step, most: int = FOLD_AT_ONCE) -> Column:
+    """What ``step(at, item)`` puts out over all items, in order: it returns the next ``at`` and a
+    list ``out``. Growing a list copies it, so stretches of items gather their own lists."""
+    whole = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
+    first = F.lit(0)
+
+    def one(done: Column, item: Column) -> Column:
+        new = step(done["at"], item)
+        return whole(new["at"], F.concat(done["out"], new["out"]))
+
+    def stretch(done: Column, number: Column) -> Column:
+        part = F.slice(items, number * most + 1, F.lit(most))
+        return F.aggregate(part, whole(done["at"], start), one, lambda found: whole(
+            found["at"], F.concat(done["out"], F.array(found["out"]))))
+
+    stretches = F.sequence(first, F.floor((F.size(items) - 1) / most).cast("int"))
+    lists = F.aggregate(stretches, whole(first, F.slice(F.array(start), 1, 0)), stretch,
+                        lambda done: F.flatten(done["out"]))
+    return F.when(F.size(items) > 0, lists).otherwise(start)
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """The spans of one rule's matches. What lies between matches gives their positions."""
-    regex = F.lit(pattern)
+    regex, none = F.lit(pattern), F.array().cast(f"array<{SPAN}>")
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, regex, F.lit(0)).alias("found"),
                          F.regexp_extract_all(text, regex, F.lit(group)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.char_length(part["gap"])
+    def step(at: Column, part: Column) -> Column:
+        begin = at + F.char_length(part["gap"])
         end = begin + F.coalesce(F.char_length(part["found"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"),
                         F.lit(kind).alias("kind"), end.alias("end"))
         long_enough = F.char_length(part["value"]) >= least
-        return F.struct(end.alias("at"),
-                        F.when(long_enough, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(long_enough, F.array(span)).otherwise(none).alias("out"))
 
-    spans = F.aggregate(parts, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(pattern), _bound(parts, lambda p: _folded(p, none, step))).otherwise(none)
 
 
 def scan(text: Column, rules=None) -> Column:
@@ -85,18 +109,31 @@ def scan_versions(versions: DataFrame, ledger: str, text_col: str = "text",
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span replaced; spans that overlap are replaced as one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = (span["start"] >= done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(done["out"], gap, F.lit(mask)))
-                        .otherwise(done["out"]).alias("out"))
-
-    whole = F.aggregate(spans, start, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
+    """The text with every span replaced; spans that overlap are replaced as one. Spans are
+    ordered by start."""
+    def piece(at: Column, span: Column) -> Column:
+        kept = F.struct(at.alias("start"), (span["start"] - at).alias("size"))
+        return F.struct(F.greatest(at, span["end"]).alias("at"),
+                        F.when(span["start"] >= at, F.array(kept)).otherwise(none).alias("out"))
+
+    none = F.array().cast("array<struct<start: int, size: int>>")
+    last = F.struct(F.array_max(F.transform(spans, lambda s: s["end"])).alias("start"),
+                    F.char_length(text).alias("size"))
+    kept = F.concat(_folded(spans, none, piece), F.array(last))
+
+    def stretch(kept: Column, number: Column) -> Column:
+        """Finding a position reads the text up to it, so a stretch's pieces are cut from its
+        own section of the text."""
+        part = F.slice(kept, number * FOLD_AT_ONCE + 1, F.lit(FOLD_AT_ONCE))
+        begin, end = F.element_at(part, 1)["start"], F.element_at(part, -1)
+        section = F.struct(begin.alias("begin"), part.alias("part"), F.substring(
+            text, begin + 1, end["start"] + end["size"] - begin).alias("text"))
+        return _bound(section, lambda s: F.array_join(F.transform(s["part"], lambda k: F.substring(
+            s["text"], k["start"] - s["begin"] + 1, k["size"])), mask))
+
+    whole = _bound(kept, lambda k: F.array_join(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(k) - 1) / FOLD_AT_ONCE).cast("int")),
+        lambda number: stretch(k, number)), mask))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
