@@ -10,6 +10,7 @@ stretches of a text made of such words, and they hold every occurrence. No text
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -92,12 +93,14 @@ class WordIndex:
             at = np.where(one, zeros + ones[at], at - ones[at])
         return self.before[symbol] + self.rank(symbol, row)
 
-    def find(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of all occurrences of equally long windows, and which window each is."""
-        which = np.arange(len(windows))
-        low, high = np.zeros(len(windows), np.int64), np.full(len(windows), self.size)
-        for column in reversed(range(windows.shape[1])):
-            symbol = windows[which, column]
+    def find(self, words: np.ndarray, starts: np.ndarray,
+             length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all occurrences of the windows of ``length`` words that begin at
+        ``starts``, and which window each is."""
+        which = np.arange(len(starts))
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.size)
+        for column in reversed(range(length)):
+            symbol = words[starts[which] + column].astype(np.int64)
             low = self.before[symbol] + self.rank(symbol, low)
             high = self.before[symbol] + self.rank(symbol, high)
             alive = high > low
@@ -119,31 +122,56 @@ class _Numbers(dict):
         return 0
 
 
+def _same_windows(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A number for each window, equal only for equal windows. Windows are named by the
+    names of two shorter ones, which takes a few integers a word at any length."""
+    names, size = words.astype(np.int64), 1
+    while size < length:
+        step = min(size, length - size)
+        names[:-step] = names[:-step] * (int(names.max()) + 1) + names[step:]
+        names = np.unique(names, return_inverse=True)[1]
+        size += step
+    return names[starts]
+
+
 class Phrases:
-    """The benchmark's windows as word numbers, and the items each window is from."""
+    """The benchmark's windows, as places in one array of word numbers, and the items that
+    each window is from."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
-        numbers, found = {}, {}
-        for item, text in items:
-            words = [numbers.setdefault(w, len(numbers) + 1)
-                     for w in text.encode().translate(_FOLD).split()]
-            for at in range(max(1, len(words) - window + 1) if words else 0):
-                found.setdefault(tuple(words[at:at + window]), set()).add(item)
+        numbers, words, sizes = {}, array("i"), []
+        for _, text in items:
+            before = len(words)
+            words.extend(numbers.setdefault(w, len(numbers) + 1)
+                         for w in text.encode().translate(_FOLD).split())
+            sizes.append(len(words) - before)
         self.numbers = _Numbers(numbers)
+        self.names, item = np.unique(np.array([i for i, _ in items], object), return_inverse=True) \
+            if items else (np.empty(0, object), np.empty(0, np.int64))
+        self.words, sizes = np.frombuffer(words, np.int32), np.array(sizes, np.int64)
+        first = np.cumsum(sizes) - sizes
         self.by_size = {}
-        for phrase, owners in found.items():
-            self.by_size.setdefault(len(phrase), []).append((phrase, sorted(owners)))
+        for length in np.unique(np.minimum(sizes[sizes > 0], window)).tolist():
+            of = np.flatnonzero(np.minimum(sizes, window) == length)
+            count = sizes[of] - length + 1
+            starts = np.arange(count.sum()) + np.repeat(first[of] - (np.cumsum(count) - count), count)
+            _, place, same = np.unique(_same_windows(self.words, starts, length),
+                                       return_index=True, return_inverse=True)
+            owner = np.unique(same * len(self.names) + np.repeat(item[of], count))
+            ends = np.searchsorted(owner, np.arange(len(place) + 1) * len(self.names))
+            self.by_size[length] = (starts[place].astype(np.int32), ends.astype(np.int32),
+                                    (owner % len(self.names)).astype(np.int32))
         self.shortest = min(self.by_size, default=0)
 
     def search(self, runs: list[np.ndarray]):
         """``(run, offset, size, items)`` of every occurrence in the runs."""
         index = WordIndex(runs, len(self.numbers))
-        for size, phrases in self.by_size.items():
-            position, which = index.find(np.array([p for p, _ in phrases], np.int64))
+        for size, (starts, ends, owners) in self.by_size.items():
+            position, which = index.find(self.words, starts, size)
             run = np.searchsorted(index.run_starts, position, "right") - 1
             for r, offset, w in zip(run.tolist(), (position - index.run_starts[run]).tolist(),
                                     which.tolist()):
-                yield r, offset, size, phrases[w][1]
+                yield r, offset, size, self.names[owners[ends[w]:ends[w + 1]]]
 
 
 def _search_batches(batches, phrases: Phrases):
@@ -261,6 +289,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
     return _merge_slices(found.withColumnRenamed("row", "row_key"), rows)
 
 
+def _words_within(text: str, spans: list[dict]) -> list[int]:
+    """Numbers of the words that begin inside a span. Spans are ordered by start."""
+    data = text.encode()
+    points = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80, dtype=np.int32) - 1
+    starts = points[[m.start() for m in _WORD.finditer(data.translate(_FOLD))]]
+    ends = np.maximum.accumulate([s["end"] for s in spans])
+    last = np.searchsorted([s["start"] for s in spans], starts, "right") - 1
+    return np.flatnonzero((last >= 0) & (starts < ends[last])).tolist()
+
+
 def _merge_slices(found: DataFrame, rows: DataFrame) -> DataFrame:
     """Joins the spans and items that several searches found in the same row."""
     merged = found.groupBy("row_key").agg(
@@ -273,10 +311,7 @@ def _merge_slices(found: DataFrame, rows: DataFrame) -> DataFrame:
             out = []
             for text, r in zip(batch.column("text").to_pylist(),
                                batch.select(["n_words", "items", "spans"]).to_pylist()):
-                words = [(len(text.encode()[:m.start()].decode()), i) for i, m in
-                         enumerate(_WORD.finditer(text.encode().translate(_FOLD)))]
-                covered = {i for start, i in words
-                           if any(s["start"] <= start < s["end"] for s in r["spans"])}
+                covered = _words_within(text, r["spans"]) if r["spans"] else ()
                 spans, clean = _cut(text, covered) if covered else ([], None)
                 out.append({**r, "n_hit": len(covered), "spans": spans, "clean": clean})
             result = pa.array(out, _RESULT_TYPE)
