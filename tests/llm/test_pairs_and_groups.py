@@ -128,3 +128,38 @@ def test_links_are_found_where_few_directions_hold_the_spread(spark, monkeypatch
     monkeypatch.setattr(vectors, "CELL_VECTORS", 10)
     got = {r.vec_id: r.n_links for r in vectors.link_vectors(df).collect()}
     assert [got[i] for i in range(801)] == want
+
+
+def test_cells_are_visited_nearest_first():
+    draw = np.random.default_rng(6)
+    points, books = draw.normal(size=(50, 8)), [draw.normal(size=(7, 4)), draw.normal(size=(5, 4))]
+    halves = vectors._halves(points, books)
+    away = np.sqrt(halves[0][1][:, :, None] + halves[1][1][:, None]).reshape(50, -1)
+    visited = [[] for _ in points]
+    for point, cell in vectors.nearest_cells(points, books, 1.5):
+        for p, c in zip(point, cell):
+            visited[p].append(c)
+    for p, cells in enumerate(visited):
+        assert cells[0] == halves[0][0][p] * 5 + halves[1][0][p]
+        assert sorted(cells) == np.flatnonzero(away[p] <= 1.5).tolist()
+        assert (np.diff(away[p][cells]) >= 0).all()
+
+
+@pytest.mark.parametrize("part", [7, 4096])
+def test_target_recall_is_reached(spark, monkeypatch, part):
+    draw = np.random.default_rng(9)
+    centres = np.repeat(draw.normal(size=(300, 32)), 5, 0)
+    points = centres + 0.08 * draw.normal(size=centres.shape)
+    df = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(points)],
+                               "vec_id long, embedding array<float>, label string")
+    unit = points.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 10)
+    monkeypatch.setattr(vectors, "MEASURED_VECTORS", 300)
+    monkeypatch.setattr(vectors, "PART", part)
+    got = {r.vec_id: r.n_links for r in vectors.link_vectors(df, recall=0.95).collect()}
+    found = np.array([got[i] for i in range(len(points))])
+    assert (found <= want).all() and 0.92 * want.sum() <= found.sum()
+    whole = {r.vec_id: r.n_links for r in vectors.link_vectors(df).collect()}
+    assert [whole[i] for i in range(len(points))] == want.tolist()
