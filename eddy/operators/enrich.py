@@ -4,13 +4,16 @@ A lookup is a left join to a dimension deduplicated to one row per key, broadcas
 its size is checked; a match marker tells "no such key" apart from "key with a null
 value". A resolver is user code (for example an HTTP client) run on the executors over
 the distinct keys of each Arrow batch, with a bounded number of calls in flight, a
-timeout and a fallback value, so one slow or failing call never fails the job.
+timeout and a fallback value, so one slow or failing call never fails the job unless the
+caller asks for that.
 """
 
 from __future__ import annotations
 
 import time
+from collections import deque
 from collections.abc import Callable
+from itertools import count
 from queue import Empty, SimpleQueue
 from threading import Thread
 
@@ -37,50 +40,74 @@ def lookup(df: DataFrame, dim: DataFrame, on: str, value: str, out: str,
                              .otherwise(F.col("_dv"))).drop("_dk", "_dv", "_hit")
 
 
-def _call_all(call: Callable, rows: list[tuple], fallback, concurrency: int,
-              timeout_s: float) -> list:
-    """The answers of all calls. A call's time runs from its own start; one that exceeds it
-    is given up and makes room for the next."""
-    answers, running, finished = [fallback] * len(rows), {}, SimpleQueue()
-    waiting = iter(enumerate(rows))
+class _Calls:
+    """Calls a resolver for the rows of one task, ``concurrency`` at a time. A call's time runs
+    from its own start; one that exceeds it is given up and makes room for the next. Its thread
+    cannot be ended, so these threads are counted over the whole task."""
 
-    def run(i: int, row: tuple) -> None:
-        try:
-            finished.put((i, call(*row)))
-        except Exception:
-            finished.put((i, fallback))
-
-    while True:
-        while len(running) < concurrency and (following := next(waiting, None)):
-            running[following[0]] = time.monotonic()
-            Thread(target=run, args=following, daemon=True).start()
-        if not running:
-            return answers
+    def __init__(self, call: Callable, fallback, concurrency: int, timeout_s: float,
+                 threads: int, fail: bool):
+        self.call, self.fallback, self.fail = call, fallback, fail
+        self.concurrency, self.timeout_s, self.threads = concurrency, timeout_s, threads
+        self.tickets, self.hung, self.finished = count(), set(), SimpleQueue()
+
+    def _run(self, ticket: int, row: tuple) -> None:
         try:
-            i, answer = finished.get(
-                timeout=max(0.0, min(running.values()) + timeout_s - time.monotonic()))
-            if running.pop(i, None) is not None:
-                answers[i] = answer
-        except Empty:
+            self.finished.put((ticket, self.call(*row), None))
+        except Exception as error:
+            self.finished.put((ticket, self.fallback, error))
+
+    def answers(self, rows: list[tuple]) -> list:
+        answers, waiting, running = [self.fallback] * len(rows), deque(enumerate(rows)), {}
+        while waiting or running:
+            while (waiting and len(running) < self.concurrency
+                   and len(running) + len(self.hung) < self.threads):
+                ticket, (i, row) = next(self.tickets), waiting.popleft()
+                running[ticket] = i, time.monotonic()
+                Thread(target=self._run, args=(ticket, row), daemon=True).start()
             now = time.monotonic()
-            running = {i: t for i, t in running.items() if now - t < timeout_s}
+            first = min((began for _, began in running.values()), default=now)
+            try:
+                ticket, answer, error = self.finished.get(timeout=max(0.0, first + self.timeout_s - now))
+            except Empty:
+                if self.fail:
+                    raise TimeoutError(f"no answer from the resolver in {self.timeout_s} s") from None
+                if not running:  # every thread hangs, and none came back in this time
+                    return answers
+                now = time.monotonic()
+                late = {t for t, (_, began) in running.items() if now - began >= self.timeout_s}
+                self.hung |= late
+                running = {t: r for t, r in running.items() if t not in late}
+                continue
+            self.hung.discard(ticket)
+            if ticket in running:
+                if error and self.fail:
+                    raise error
+                answers[running.pop(ticket)[0]] = answer
+        return answers
 
 
 def resolve(df: DataFrame, keys: list[str], resolver: Callable[..., str | None], out: str,
-            fallback: str = "", concurrency: int = 100, timeout_s: float = 3.0) -> DataFrame:
+            fallback: str = "", concurrency: int = 100, timeout_s: float = 3.0,
+            threads: int = 300, on_error: str = "fallback") -> DataFrame:
     """Add ``out`` = ``resolver(*key values)`` computed on the executors.
 
     Each Arrow batch calls the resolver once per distinct key tuple, up to
     ``concurrency`` calls at a time; a call that raises or exceeds ``timeout_s`` gives
-    ``fallback``. Only the key columns and the answer cross into Python.
+    ``fallback``, or fails the job if ``on_error`` is "fail". Calls that never return hold
+    their threads; once a task has ``threads`` of them, its other keys get ``fallback`` until
+    one returns. Only the key columns and the answer cross into Python.
     """
+    if on_error not in ("fallback", "fail"):
+        raise ValueError(f"on_error is 'fallback' or 'fail', not {on_error!r}")
     schema = StructType([*df.select(*keys).schema.fields, StructField(out, StringType())])
 
     def call_batches(batches):
+        calls = _Calls(resolver, fallback, concurrency, timeout_s, max(threads, 1), on_error == "fail")
         for pdf in batches:
             uniq = pdf.drop_duplicates()
             rows = list(uniq.itertuples(index=False))
-            yield uniq.assign(**{out: _call_all(resolver, rows, fallback, concurrency, timeout_s)})
+            yield uniq.assign(**{out: calls.answers(rows)})
 
     answers = df.select(*keys).mapInPandas(call_batches, schema)
     # answers hold one row per distinct key per batch: reduce to one per key and join back

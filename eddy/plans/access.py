@@ -225,26 +225,28 @@ def ip_rules_coverage(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce("visits", F.lit(0)).alias("visits")))
 
 
-# Addresses whose cities one lookup function holds: 16 bytes for each stretch of them.
-LOOKUP_STRETCHES = 20_000_000
+# Stretches of addresses that one lookup function holds; more are looked up by a join.
+LOOKUP_STRETCHES = 2_000_000
 
+CITY_OF_ADDRESS = "SELECT city_of_address(address) AS city, visits, errors, bytes FROM {by_address}"
 CITY_ACCESS_REPORT = """
 SELECT city, sum(visits) AS visits, count(*) AS addresses, sum(errors) AS errors,
   sum(bytes) AS bytes_sent
-FROM (SELECT city_of_address(address) AS city, * FROM {by_address})
-GROUP BY city"""
-
-
-def register_city_lookup(spark: SparkSession, rules: DataFrame, name: str = "city_of_address"):
-    """Makes ``name(address)`` callable from SQL: the city of the first rule that holds the
-    address, or null. The rules travel to the executors once, as disjoint stretches of
-    addresses; a table with more of them than fit needs :func:`range_lookup`, which joins."""
-    stretches = first_match_segments(rules, "seg_start", "seg_end", "rule_no", ["city"]).select(
-        F.col("_seg_lo").alias("first"), F.col("_seg_hi").alias("last"), "city").persist()
-    if stretches.count() > LOOKUP_STRETCHES:
-        raise ValueError("too many address ranges for a lookup function; use range_lookup")
+FROM {located} GROUP BY city"""
+
+
+def city_stretches(rules: DataFrame) -> DataFrame:
+    """``first``, ``last`` and ``city`` of disjoint stretches of addresses: the first rule that
+    holds an address gives its city."""
+    return first_match_segments(rules, "seg_start", "seg_end", "rule_no", ["city"]).select(
+        F.col("_seg_lo").alias("first"), F.col("_seg_hi").alias("last"), "city")
+
+
+def register_city_lookup(spark: SparkSession, stretches: DataFrame, name: str = "city_of_address"):
+    """Makes ``name(address)`` callable from SQL: the city of the stretch that holds the address,
+    or null. The stretches travel to the executors once, so their number must be known to be
+    small."""
     found = stretches.toPandas().sort_values("first")
-    stretches.unpersist()
     codes, cities = pd.factorize(found["city"])  # a missing city has code -1
     held = spark.sparkContext.broadcast((
         found["first"].to_numpy("int64"), found["last"].to_numpy("int64"), codes.astype("int32"),
@@ -263,8 +265,8 @@ def register_city_lookup(spark: SparkSession, rules: DataFrame, name: str = "cit
 
 def city_access_report(spark: SparkSession, base: str) -> DataFrame:
     """Visits, addresses, failed requests and bytes per city. Lines are summed up by address
-    first, so the lookup runs once for each."""
-    register_city_lookup(spark, table(spark, base, "ip_ranges"))
+    first, so the lookup runs once for each. Up to LOOKUP_STRETCHES, it is a function that SQL
+    calls."""
     lines = with_address(table(spark, base, "access_log").select("line"))
     status, size = field(F.col("_f"), 5), field(F.col("_f"), 6)
     valid = lines.where((F.col("_n") == 7) & F.col("address").isNotNull()
@@ -273,7 +275,14 @@ def city_access_report(spark: SparkSession, base: str) -> DataFrame:
         F.count("*").alias("visits"),
         F.count_if(status.cast("decimal(38,0)") >= 400).alias("errors"),
         F.sum(size.cast("bigint")).alias("bytes"))
-    return spark.sql(CITY_ACCESS_REPORT, by_address=by_address)
+    stretches = city_stretches(table(spark, base, "ip_ranges")).persist()
+    if stretches.count() <= LOOKUP_STRETCHES:
+        register_city_lookup(spark, stretches)
+        stretches.unpersist()
+        located = spark.sql(CITY_OF_ADDRESS, by_address=by_address)
+    else:
+        located = range_join(by_address, stretches, "address", "first", "last", how="left")
+    return spark.sql(CITY_ACCESS_REPORT, located=located)
 
 
 # Reference statements of the same rules in DuckDB SQL over tables registered under their

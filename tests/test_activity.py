@@ -69,3 +69,41 @@ def test_slow_resolver_calls_time_out_to_the_fallback(spark):
     df = spark.createDataFrame([(1.0,), (200.0,)], "longitude double")
     got = dict(resolve(df, ["longitude"], slow, "city", timeout_s=0.3).collect())
     assert got == {1.0: "", 200.0: "北京市"}
+
+
+def test_a_dead_resolver_holds_a_bounded_number_of_threads():
+    import threading
+
+    from eddy.operators.enrich import _Calls
+
+    back, called = threading.Event(), []
+
+    def dead(key):
+        called.append(key)
+        back.wait(60)  # a made-up service that does not answer
+        return key.upper()
+
+    calls = _Calls(dead, "", concurrency=4, timeout_s=0.1, threads=6, fail=False)
+    for _ in range(3):
+        assert calls.answers([(k,) for k in "abcdefghijkl"]) == [""] * 12
+    assert len(called) == 6
+    back.set()
+    assert calls.answers([("x",), ("y",)]) == ["X", "Y"]
+
+
+def test_a_resolver_can_fail_the_job(spark):
+    import time
+
+    import pytest
+
+    from eddy.operators.enrich import resolve
+
+    def broken(key):
+        if key == "late":
+            time.sleep(5)  # a made-up stalled call
+        raise RuntimeError("service down")
+
+    for key, message in (("a", "service down"), ("late", "no answer from the resolver")):
+        df = spark.createDataFrame([(key,)], "k string")
+        with pytest.raises(Exception, match=message):
+            resolve(df, ["k"], broken, "city", timeout_s=1.0, on_error="fail").collect()

@@ -22,7 +22,9 @@ def test_feed_delivery(spark, base):
     check(feeds.feed_delivery_audit(spark, base), base, feeds.FEED_DELIVERY_SQL)
 
 
-def test_city_report(spark, base):
+@pytest.mark.parametrize("held", [access.LOOKUP_STRETCHES, 3])
+def test_city_report(spark, base, monkeypatch, held):
+    monkeypatch.setattr(access, "LOOKUP_STRETCHES", held)
     check(access.city_access_report(spark, base), base, access.CITY_ACCESS_REPORT_SQL)
 
 
