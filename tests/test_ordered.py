@@ -5,11 +5,13 @@ import time
 
 import pytest
 
+from eddy.plans import streams
 from eddy.sinks.files import stream_to_files
 from eddy.streaming import ordered
 from eddy.streaming.runner import run_to_end
 
 ROW = "seq long, sensor_id string, heat double"
+DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def put(spark, folder, rows, schema=ROW):
@@ -65,3 +67,27 @@ def test_sessions_close_by_themselves(spark, tmp):
         time.sleep(0.3)
     query.stop()
     assert rows() == [("a", 1, 7.0), ("a", 2, 1.0), ("b", 1, None)]
+
+
+@pytest.fixture()
+def default_store(spark):
+    """The session as Spark sets it up, with the state store that holds no timers."""
+    own = spark.conf.get(ordered.STORE)
+    spark.conf.set(ordered.STORE, DEFAULT_STORE)
+    yield
+    after = spark.conf.get(ordered.STORE)
+    spark.conf.set(ordered.STORE, own)
+    assert after == DEFAULT_STORE
+
+
+HOUR = 3_600_000
+# Made up for the test: a hot run of sensor a that sensor b outlasts by two hours.
+HOT = [(1, "a", HOUR, 12.0), (2, "a", HOUR + 5, 13.0), (3, "a", HOUR + 9, 10.5), (4, "b", 3 * HOUR + 9, 12.0)]
+
+
+@pytest.mark.parametrize("query, columns, found", [
+    (streams.sensor_high_incidents, ["sensor_id", "first_seq", "last_seq", "peak_temp"], [("a", 1, 2, 13.0)]),
+])
+def test_jobs_run_in_a_session_with_the_default_state_store(spark, tmp, default_store, query, columns, found):
+    put(spark, f"{tmp}/readings.parquet", HOT, "seq long, sensor_id string, ts_ms long, temperature double")
+    assert sorted(map(tuple, query(spark, tmp).select(*columns).collect())) == found
