@@ -243,8 +243,10 @@ def sensor_sessions_processing_time(spark: SparkSession, base: str, gap: int = 5
     runs on after its last reading until timers have closed every session."""
     work = scratch_path(spark, "sessions_processing_time")
     sessions = processing_time_sessions(_readings(spark, base), ["sensor_id"], "temperature", gap)
-    stop_when_settled(stream_to_files(sessions, f"{work}/out", f"{work}/checkpoint", fmt="parquet",
-                                      trigger={"processingTime": "1 second"}))
+    with typed_state(spark):
+        query = stream_to_files(sessions, f"{work}/out", f"{work}/checkpoint", fmt="parquet",
+                                trigger={"processingTime": "1 second"})
+    stop_when_settled(query)
     return spark.read.schema(sessions.schema).parquet(f"{work}/out")
 
 
