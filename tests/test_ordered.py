@@ -88,6 +88,7 @@ HOT = [(1, "a", HOUR, 12.0), (2, "a", HOUR + 5, 13.0), (3, "a", HOUR + 9, 10.5),
 @pytest.mark.parametrize("query, columns, found", [
     (streams.sensor_high_incidents, ["sensor_id", "first_seq", "last_seq", "peak_temp"], [("a", 1, 2, 13.0)]),
     (streams.sensor_sessions_processing_time, ["sensor_id", "n", "total"], [("a", 3, 35.5), ("b", 1, 12.0)]),
+    (streams.sensor_outages, ["sensor_id", "back_at"], [("a", None)]),
 ])
 def test_jobs_run_in_a_session_with_the_default_state_store(spark, tmp, default_store, query, columns, found):
     put(spark, f"{tmp}/readings.parquet", HOT, "seq long, sensor_id string, ts_ms long, temperature double")
