@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.operators.sizing import tasks_for
+
 SEQ_BLOCK = 1 << 20
 
 
@@ -86,8 +88,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     for i, a in enumerate(aggs):
         d = d.withColumn(f"_v{i}", F.lit(1) if a.value is None
                          else (F.col(a.value) if isinstance(a.value, str) else a.value))
-    unshuffled = d
-    d = d.repartition(*part)
+    unshuffled, tasks = d, tasks_for(df)
+    d = d.repartition(tasks, *part)
     if distinct_on:
         d = d.dropDuplicates([*part, *distinct_on])
     # block totals: without redeliveries to drop, a map-side partial aggregate of the
@@ -112,7 +114,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         *[(F.first(f"_t{i}", ignorenulls=False).over(pw) if a.kind == "first"
            else merge[a.kind](f"_t{i}").over(pw)).alias(f"_p{i}")
           for i, a in enumerate(aggs)])
-    joined = d.join(prior, part, "left")
+    joined = d.join(prior.repartition(tasks, *part), part, "left")
     return joined.select(
         *df.columns,
         *[_combine(a.kind, F.col(f"_l{i}"), F.col(f"_p{i}"),
@@ -173,7 +175,8 @@ def running_concat(df: DataFrame, keys: list[str], value: str, order: list[str],
     Each (key, block) joins its own part; earlier blocks contribute their whole parts.
     """
     d, part = keyed_blocks(df, keys, block)
-    d = d.repartition(*part)
+    tasks = tasks_for(df)
+    d = d.repartition(tasks, *part)
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_local", F.array_join(F.collect_list(F.col(value)).over(w), sep))
     order_key = F.struct(*[F.col(c) for c in order])
@@ -183,7 +186,7 @@ def running_concat(df: DataFrame, keys: list[str], value: str, order: list[str],
     pw = Window.partitionBy(*part[:-1]).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(*part, F.array_join(F.collect_list("_whole").over(pw), sep).alias("_prior"),
                           F.count(F.lit(1)).over(pw).alias("_np"))
-    joined = d.join(prior, part, "left")
+    joined = d.join(prior.repartition(tasks, *part), part, "left")
     return joined.select(*df.columns, F.when(F.coalesce("_np", F.lit(0)) > 0,
                                              F.concat_ws(sep, "_prior", "_local"))
                          .otherwise(F.col("_local")).alias(name))

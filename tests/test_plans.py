@@ -2,6 +2,7 @@
 
 import pytest
 
+from eddy.operators import sizing
 from eddy.plans import access, activity, members, sensors, words
 from tests.oracle import rows_of
 
@@ -60,3 +61,13 @@ def test_results_do_not_depend_on_partition_count(spark, odd):
 def test_first_match_lookup_has_no_nested_loop(spark, sf001):
     plan = executed(access.visits_by_city_first_match(spark, sf001))
     assert "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    sensors.sensor_running_min_avg,
+], ids=lambda j: j.__name__)
+def test_tasks_grow_with_the_rows(spark, sf001, monkeypatch, job):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 500)
+    tasks = -(-sensors.readings(spark, sf001).count() // 500)
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
