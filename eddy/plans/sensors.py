@@ -24,6 +24,7 @@ from eddy.functions.udfs import running_reduce
 from eddy.operators.blocks import BLOCK_ROWS
 from eddy.operators.running import (SEQ_BLOCK, Agg, count_windows, running, seq_block)
 from eddy.operators.sessions import gap_sessions
+from eddy.operators.sizing import tasks_for
 from eddy.operators.transforms import require, select_tags, split_by_rule, tag
 from eddy.session import scratch_path, use_utc
 from eddy.sources.tables import table
@@ -36,8 +37,9 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unique_readings(df: DataFrame) -> DataFrame:
-    """One row per ``seq`` (redelivered copies are exact)."""
-    return df.dropDuplicates(["seq"])
+    """One row per ``seq`` (redelivered copies are exact). Copies are few, so rows are spread over
+    enough tasks first; hash tables over whole file splits would save nothing."""
+    return df.repartition(tasks_for(df), "seq").dropDuplicates(["seq"])
 
 
 def event_time(ts_ms: str = "ts_ms") -> Column:
@@ -69,7 +71,7 @@ def smoothed(so_far: float, temperature: float) -> float:
 def sensor_running_reduce(spark: SparkSession, base: str, reducer=smoothed) -> DataFrame:
     """Folds each sensor's temperatures of 10 and more in arrival order with ``reducer``, a
     function of the result so far and the next temperature; one result per reading."""
-    once = readings(spark, base).select("seq", "sensor_id", "temperature").dropDuplicates(["seq"])
+    once = unique_readings(readings(spark, base).select("seq", "sensor_id", "temperature"))
     kept = once.where(
         ~F.isnan("temperature") & (F.col("temperature") >= 10))
     return running_reduce(kept, ["sensor_id"], ["seq"], "temperature", reducer, "reduced",
@@ -280,7 +282,7 @@ def mark_late_partitioned(df: DataFrame, partition_col: str, size_ms: int, delay
     idle partition holds windows open. Blocks of the arrival order are worked through on their
     own, each from the partitions' newest times before it.
     """
-    readings = df.dropDuplicates(["seq"]).withColumn("_blk", seq_block("seq", block_size))
+    readings = unique_readings(df).withColumn("_blk", seq_block("seq", block_size))
     newest = df.groupBy(F.col(partition_col).alias("_part"), seq_block("seq", block_size).alias("_blk")).agg(
         F.max("ts_ms").alias("_max"))
     ends = df.agg(F.count_distinct(partition_col), F.max(seq_block("seq", block_size))).first()

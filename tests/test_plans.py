@@ -64,7 +64,7 @@ def test_first_match_lookup_has_no_nested_loop(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [
-    sensors.sensor_running_min_avg, sensors.sensor_sessions_event_time,
+    sensors.sensor_running_min_avg, sensors.sensor_sessions_event_time, sensors.sensor_sliding_by_sensor,
 ], ids=lambda j: j.__name__)
 def test_tasks_grow_with_the_rows(spark, sf001, monkeypatch, job):
     monkeypatch.setattr(sizing, "TASK_ROWS", 500)
