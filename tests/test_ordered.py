@@ -50,6 +50,30 @@ def test_rows_of_later_batches_take_their_place(spark, tmp, monkeypatch, slice_s
         ("a", 9, 5.0, "3,5,6,9,"), ("b", 1, None, "1,"), ("b", 7, 4.0, "1,7,")]
 
 
+def test_rows_far_apart_share_a_slice(spark, tmp):
+    put(spark, f"{tmp}/in", [(n * 1_000_000, "a", 1.0) for n in range(500)])
+    ordered.send_heartbeat(spark, f"{tmp}/beats", None)
+    stream = ordered.with_heartbeats(spark.readStream.schema(ROW).parquet(f"{tmp}/in"), "seq", f"{tmp}/beats")
+    folded = ordered.fold_in_order(stream, ["sensor_id"], "seq", remember,
+                                   "sensor_id string, seq long, heat double, seen string",
+                                   "seen string", delay=1_000_000_000)
+    query = run_to_end(stream_to_files(folded, f"{tmp}/out", f"{tmp}/ckpt", fmt="parquet"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 10
+
+
+def test_a_row_at_the_watermark_keeps_its_timer(spark, tmp):
+    source, beats = f"{tmp}/in", f"{tmp}/beats"
+    put(spark, source, [(6, "a", 1.0), (9, "b", 1.0)])
+    for up_to in (None, 100):
+        ordered.send_heartbeat(spark, beats, up_to)
+        stream = ordered.with_heartbeats(spark.readStream.schema(ROW).parquet(source), "seq", beats)
+        folded = ordered.fold_in_order(stream, ["sensor_id"], "seq", remember,
+                                       "sensor_id string, seq long, heat double, seen string",
+                                       "seen string", delay=3)
+        run_to_end(stream_to_files(folded, f"{tmp}/out", f"{tmp}/ckpt", fmt="parquet"))
+    assert sorted(r.seq for r in spark.read.parquet(f"{tmp}/out").collect()) == [6, 9]
+
+
 def test_sessions_close_by_themselves(spark, tmp):
     put(spark, f"{tmp}/in", [(1, "a", 1.0), (2, "a", None), (3, "b", None)])
     sessions = ordered.processing_time_sessions(
