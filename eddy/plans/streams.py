@@ -12,6 +12,7 @@ sink is at-least-once by design: a replay may publish a message again.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
@@ -40,7 +41,7 @@ from eddy.sources.tables import table, table_stream
 from eddy.streaming.once import each_once, each_reading_once
 from eddy.streaming.ordered import (fold_in_order, processing_time_sessions, send_heartbeat,
                                     typed_state, with_heartbeats)
-from eddy.streaming.runner import run_to_end, start_batches, stop_when_settled
+from eddy.streaming.runner import holds_state, run_to_end, start_batches
 
 READING = ["seq", "sensor_id", "ts_ms", "temperature"]
 
@@ -239,15 +240,19 @@ def sensor_sliding_processing_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sensor_sessions_processing_time(spark: SparkSession, base: str, gap: int = 5000) -> DataFrame:
-    """Per sensor, readings that are processed without a pause of ``gap`` milliseconds. The stream
-    runs on after its last reading until timers have closed every session."""
+    """Per sensor, readings that are processed without a pause of ``gap`` milliseconds. After the
+    last reading heartbeats let the stream go on until timers have closed every session."""
     work = scratch_path(spark, "sessions_processing_time")
-    sessions = processing_time_sessions(_readings(spark, base), ["sensor_id"], "temperature", gap)
-    with typed_state(spark):
-        query = stream_to_files(sessions, f"{work}/out", f"{work}/checkpoint", fmt="parquet",
-                                trigger={"processingTime": "1 second"})
-    stop_when_settled(query)
-    return spark.read.schema(sessions.schema).parquet(f"{work}/out")
+    beats = f"{work}/heartbeats"
+    while True:
+        send_heartbeat(spark, beats, 0)
+        readings = with_heartbeats(_readings(spark, base), "ts_ms", beats).where("seq IS NOT NULL")
+        sessions = processing_time_sessions(readings, ["sensor_id"], "temperature", gap)
+        with typed_state(spark, empty_batches=False):
+            query = stream_to_files(sessions, f"{work}/out", f"{work}/checkpoint", fmt="parquet")
+        if not holds_state(run_to_end(query)):
+            return spark.read.schema(sessions.schema).parquet(f"{work}/out")
+        time.sleep(gap / 1000)
 
 
 # ---- activity counts kept current in a database and a hash ----------------------------

@@ -30,19 +30,27 @@ from eddy.session import DEFAULT_CONF
 
 SLICE = 10_000
 STORE = "spark.sql.streaming.stateStore.providerClass"
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @contextmanager
-def typed_state(spark: SparkSession) -> Iterator[None]:
+def typed_state(spark: SparkSession, empty_batches: bool = True) -> Iterator[None]:
     """Queries started inside keep their state in RocksDB, since Spark's default store holds neither
-    several states of a key nor timers. The session's other queries keep their own store."""
-    before = spark.conf.get(STORE)
-    if before.endswith("HDFSBackedStateStoreProvider"):
+    several states of a key nor timers. The session's other queries keep their own store.
+
+    Without ``empty_batches`` they run a batch only when something arrives, if only a heartbeat. A
+    query with timers on the processing time otherwise runs batches for ever, and to stop one of
+    these ends the executors that work on it."""
+    before = {name: spark.conf.get(name) for name in (STORE, EMPTY_BATCHES)}
+    if before[STORE].endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STORE, DEFAULT_CONF[STORE])
+    if not empty_batches:
+        spark.conf.set(EMPTY_BATCHES, "false")
     try:
         yield
     finally:
-        spark.conf.set(STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 class _InOrder(StatefulProcessor):
@@ -208,7 +216,7 @@ class _Sessions(StatefulProcessor):
 def processing_time_sessions(stream: DataFrame, keys: list[str], value: str, gap: int) -> DataFrame:
     """``keys, session_start, session_end, n, total``: rows that are processed less than ``gap``
     milliseconds apart, with the sum of ``value``. A timer closes a session after ``gap`` of
-    silence; no further row is needed, only a query that goes on running."""
+    silence; no further row is needed, only a query that goes on running or gets heartbeats."""
     kinds = dict(stream.dtypes)
     schema = "".join(f"{k} {kinds[k]}, " for k in keys) + "start_ms long, end_ms long, n long, total double"
     closed = stream.groupBy(*keys).transformWithStateInPandas(

@@ -33,16 +33,7 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def stop_when_settled(query: StreamingQuery, operator: str = "transformWithState") -> StreamingQuery:
-    """Let a query run until all input is read and its ``operator`` holds no more state, because
-    timers have closed everything; re-raise its failure."""
-    while query.isActive:
-        last = query.lastProgress
-        if last and not last["numInputRows"] and not any(
-                o["numRowsTotal"] for o in last["stateOperators"]
-                if o["operatorName"].startswith(operator)):
-            query.stop()
-        query.awaitTermination(1)
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+def holds_state(query: StreamingQuery, operator: str = "transformWithState") -> bool:
+    """Whether a query's ``operator`` still held state, such as open timers, after its last batch."""
+    return any(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]
+               if o["operatorName"].startswith(operator))

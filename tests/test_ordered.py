@@ -5,6 +5,8 @@ import time
 
 import pytest
 
+from pyspark.sql.streaming import StreamingQuery
+
 from eddy.plans import streams
 from eddy.sinks.files import stream_to_files
 from eddy.streaming import ordered
@@ -93,6 +95,16 @@ def test_sessions_close_by_themselves(spark, tmp):
     assert rows() == [("a", 1, 7.0), ("a", 2, 1.0), ("b", 1, None)]
 
 
+def test_the_session_job_stops_no_running_batch(spark, tmp, monkeypatch):
+    def stop(query):
+        pytest.fail("a batch that is stopped ends its executors")
+
+    monkeypatch.setattr(StreamingQuery, "stop", stop)
+    put(spark, f"{tmp}/readings.parquet", HOT, "seq long, sensor_id string, ts_ms long, temperature double")
+    found = streams.sensor_sessions_processing_time(spark, tmp, gap=500)
+    assert sorted(map(tuple, found.select("sensor_id", "n").collect())) == [("a", 3), ("b", 1)]
+
+
 @pytest.fixture()
 def default_store(spark):
     """The session as Spark sets it up, with the state store that holds no timers."""
