@@ -3,12 +3,15 @@
 import os
 import time
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql.streaming import StreamingQuery
 
 from eddy.plans import streams
 from eddy.sinks.files import stream_to_files
+from eddy.sources.tables import table_stream
 from eddy.streaming import ordered
 from eddy.streaming.runner import run_to_end
 
@@ -95,6 +98,14 @@ def test_sessions_close_by_themselves(spark, tmp):
     assert rows() == [("a", 1, 7.0), ("a", 2, 1.0), ("b", 1, None)]
 
 
+def test_a_table_of_one_file_is_streamed_by_its_uri(spark, tmp):
+    pq.write_table(pa.table({"seq": [1, 2]}), f"{tmp}/readings.parquet")
+    pq.write_table(pa.table({"seq": [3]}), f"{tmp}/others.parquet")
+    run_to_end(stream_to_files(table_stream(spark, f"file://{tmp}", "readings"), f"{tmp}/out", f"{tmp}/ckpt",
+                               fmt="parquet"))
+    assert sorted(r.seq for r in spark.read.parquet(f"{tmp}/out").collect()) == [1, 2]
+
+
 def test_the_session_job_stops_no_running_batch(spark, tmp, monkeypatch):
     def stop(query):
         pytest.fail("a batch that is stopped ends its executors")
