@@ -2,6 +2,8 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -140,3 +142,20 @@ HOT = [(1, "a", HOUR, 12.0), (2, "a", HOUR + 5, 13.0), (3, "a", HOUR + 9, 10.5),
 def test_jobs_run_in_a_session_with_the_default_state_store(spark, tmp, default_store, query, columns, found):
     put(spark, f"{tmp}/readings.parquet", HOT, "seq long, sensor_id string, ts_ms long, temperature double")
     assert sorted(map(tuple, query(spark, tmp).select(*columns).collect())) == found
+
+
+def test_queries_started_side_by_side_keep_their_store(spark, default_store):
+    inside, first_left = Event(), Event()
+
+    def second():
+        with ordered.typed_state(spark):
+            inside.set()
+            first_left.wait(60)
+            return spark.conf.get(ordered.STORE)
+
+    with ThreadPoolExecutor() as pool:
+        with ordered.typed_state(spark):
+            store = pool.submit(second)
+            inside.wait(1)
+        first_left.set()
+        assert store.result().endswith("RocksDBStateStoreProvider")
