activity_enrich_stream: rows take the resolver's answer where they are

Symptom: every micro-batch read its cached events twice, once to ask the resolver and once to join the answers back, and shuffled both sides for it.
Evidence: over 904,500 messages the two batches had 6 reads of cached rows, 14 exchanges and 2 sort-merge joins; 109 MB were shuffled, of which the removal of copies needs 45 MB.
Fix: resolve() is a column function over Arrow batches. Only the keys and answers cross into Python, as before, and no row moves. A call that fails in one batch no longer borrows the answer of another, and a key of NaN now gets an answer.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2175 -> 1051 s, shuffle 1.18 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.84 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 69 -> 34 MB; at 6 GB of input CPU 9849 -> 3179 s, shuffle 6.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 23.95 -> 16.96 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 120 -> 34 MB; with hot keys, at 1 GB of input CPU 2230 -> 1060 s, shuffle 1.18 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.85 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 69 -> 34 MB.

@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import time
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 from queue import Empty, SimpleQueue
 from threading import Thread
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from eddy.operators.sizing import broadcast_if_small
 
@@ -96,25 +98,22 @@ def resolve(df: DataFrame, keys: list[str], resolver: Callable[..., str | None],
     ``concurrency`` calls at a time; a call that raises or exceeds ``timeout_s`` gives
     ``fallback``, or fails the job if ``on_error`` is "fail". Calls that never return hold
     their threads; once a task has ``threads`` of them, its other keys get ``fallback`` until
-    one returns. Only the key columns and the answer cross into Python.
+    one returns. Only the key columns and the answer cross into Python; rows stay in their
+    partition and take the answer of their own batch.
     """
     if on_error not in ("fallback", "fail"):
         raise ValueError(f"on_error is 'fallback' or 'fail', not {on_error!r}")
-    schema = StructType([*df.select(*keys).schema.fields, StructField(out, StringType())])
 
-    def call_batches(batches):
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         calls = _Calls(resolver, fallback, concurrency, timeout_s, max(threads, 1), on_error == "fail")
-        for pdf in batches:
-            uniq = pdf.drop_duplicates()
-            rows = list(uniq.itertuples(index=False))
-            yield uniq.assign(**{out: calls.answers(rows)})
-
-    answers = df.select(*keys).mapInPandas(call_batches, schema)
-    # answers hold one row per distinct key per batch: reduce to one per key and join back
-    one = answers.groupBy(*keys).agg(F.max(out).alias(out))
-    cond = [df[k].eqNullSafe(one[k]) for k in keys]
-    joined = df.join(one, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], one[out])
+        for asked in batches:
+            uniq = asked.drop_duplicates()
+            answers = uniq.assign(**{out: calls.answers(list(uniq.itertuples(index=False)))})
+            yield asked.merge(answers, how="left", on=keys)[out]
+
+    # Not deterministic, so that no plan calls the resolver twice for one row
+    answered = F.pandas_udf(answer, StringType()).asNondeterministic()
+    return df.select("*", answered(F.struct(*keys)).alias(out))
 
 
 def rule_resolver(rule: Callable[..., Column], keys: list[str], out: str,

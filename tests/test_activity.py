@@ -52,6 +52,24 @@ def test_resolver_errors_fall_back(spark):
     assert got == [(-1.0, ""), (99.0, "深圳市"), (101.0, "北京市"), (101.0, "北京市")]
 
 
+def test_rows_take_their_answers_without_a_shuffle(spark):
+    from eddy.operators.enrich import resolve
+
+    def place(name, longitude):
+        return None if name == "" else f"{name} {longitude}"
+
+    rows = [(1, "a", 1.5), (2, "a", 1.5), (2, "a", 1.5), (3, None, 1.5), (4, "a", None), (5, None, None),
+            (6, "", 2.5)]
+    df = spark.createDataFrame(rows, "id int, name string, longitude double")
+    found = resolve(df, ["name", "longitude"], place, "city")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert sorted((r.id, r.city) for r in found.where("id < 6").collect()) == [
+        (1, "a 1.5"), (2, "a 1.5"), (2, "a 1.5"), (3, "None 1.5"), (4, "a nan"), (5, "None nan")]
+    assert found.where("id = 6").first().city is None
+    assert resolve(df.limit(0), ["name"], place, "city").count() == 0
+
+
 def test_enrichment_through_executor_resolver(spark, sf001):
     check(activity.activity_enrich_resolver(spark, sf001), sf001, activity.ACTIVITY_ENRICH_SQL)
 
