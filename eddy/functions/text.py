@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 IPV4_MAX = 4294967295
-INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
 def fields(text: Column | str, sep: str) -> Column:
@@ -44,11 +43,7 @@ def ipv4_number(text: Column) -> Column:
 
 def int_text(text: Column) -> Column:
     """An optional '-' and digits within the 32-bit range as an int, else null."""
-    stripped = F.regexp_replace(text, "^(-?)0+(?=[0-9])", "$1")
-    value = stripped.try_cast("decimal(38,0)")
-    ok = (F.coalesce(text.rlike(r"^-?[0-9]+\z"), F.lit(False)) & (F.length(stripped) <= 39)
-          & value.between(INT_MIN, INT_MAX))
-    return F.when(ok, value.cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def decimal_text(text: Column) -> Column:

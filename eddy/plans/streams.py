@@ -609,14 +609,19 @@ def click_through_stream(msgs: DataFrame, out: str, checkpoint: str, delay: str,
     time, shows that no partner can come any more. A redelivered exposure is landed again
     under the same message key, so readers take each key once; this needs no state.
     """
-    events = (read_fields(msgs).where(F.col("reason").isNull())
-              .select(*MESSAGE_KEY, "uid", "aid", "event_type",
+    events = (read_fields(msgs)
+              .select(*MESSAGE_KEY, "uid", "aid", "event_type", "reason",
                       event_timestamp(F.col("event_time")).alias("event_at"))
               .where(F.col("event_at").isNotNull()).withWatermark("event_at", delay))
-    shown = events.where(F.col("event_type") == 1).drop("event_type")
-    clicks = events.where(F.col("event_type") == 2).select(
-        F.col("uid").alias("click_uid"), F.col("aid").alias("click_aid"),
-        F.col("event_at").alias("click_at"))
+
+    def valid(event_type: int) -> DataFrame:
+        # The type is cheap to read and spares the other events the checks behind the reason
+        return (events.where(F.col("event_type") == event_type).where(F.col("reason").isNull())
+                .drop("event_type", "reason"))
+
+    shown = valid(1)
+    clicks = valid(2).select(F.col("uid").alias("click_uid"), F.col("aid").alias("click_aid"),
+                             F.col("event_at").alias("click_at"))
     followed = shown.join(clicks, F.expr(
         "uid = click_uid AND aid = click_aid AND click_at >= event_at "
         f"AND click_at <= event_at + INTERVAL {within}"), "left_semi")

@@ -18,6 +18,17 @@ def test_numbers_end_where_the_text_ends(spark):
     assert [tuple(r) for r in got] == [(12, 12.0, 12)] + [(None,) * 3] * 3
 
 
+def test_integers_are_read_in_one_pass(spark):
+    texts = {"-0": 0, "-007": -7, "0" * 60 + "5": 5, "2147483647": 2**31 - 1, "-2147483648": -2**31,
+             "2147483648": None, "4294967297": None, "9" * 60: None, "+5": None, "--1": None, "-": None,
+             "1.0": None, "1e2": None, " 1": None, "٣": None, "": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select("t", text.int_text(F.col("t")).alias("n"))
+    assert dict(found.collect()) == texts
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "decimal" not in plan
+
+
 def test_a_message_is_one_whole_object(spark):
     ok = '{"table":"t","type":"INSERT","es":1'
     values = [ok + "}", ok + "} x", ok + "},{}", ok + "} {}", ok + ',"es":2}', "[]", None, ok, "",
