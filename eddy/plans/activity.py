user_profile_hashes: only the fields in use are shuffled to find copies

Symptom: the stream shuffled about three times what it reads.
Evidence: of 62 MB, 44 MB went into the removal of redelivered messages, which moved every message's whole text and parsed it only afterwards, once in the filter and again for the fields.
Fix: parse_messages() reads the fields of a stream first, so the plan drops those that a job does not use before the shuffle. The streams that count activities gain, too. Tables keep the old order, as their aggregate would hold more for many fields than for one text. The state in checkpoints stays the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 503 s, shuffle 0.82 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1712 -> 1249 s, shuffle 4.90 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 612 -> 499 s, shuffle 0.82 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -35,7 +35,13 @@ def longitude_city(longitude: Column) -> Column:
 
 
 def parse_messages(msgs: DataFrame) -> DataFrame:
-    """Distinct messages with their typed fields and ``reason`` (null when valid)."""
+    """Distinct messages with their typed fields and ``reason`` (null when valid).
+
+    A stream reads the fields first, so only those that a job uses are shuffled to find copies. In
+    a table an aggregate drops the copies, and it needs less memory for the text than for many fields.
+    """
+    if msgs.isStreaming:
+        return each_once(read_fields(msgs), MESSAGE_KEY, "kafka_ts")
     return read_fields(each_once(msgs, MESSAGE_KEY, "kafka_ts"))
 
 

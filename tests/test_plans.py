@@ -4,6 +4,7 @@ import pytest
 
 from eddy.operators import sizing
 from eddy.plans import access, activity, members, sensors, words
+from eddy.sources.tables import table_stream
 from tests.oracle import rows_of
 
 
@@ -71,3 +72,9 @@ def test_tasks_grow_with_the_rows(spark, sf001, monkeypatch, job):
     tasks = -(-sensors.readings(spark, sf001).count() // 500)
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
+def test_streams_shuffle_the_fields_in_use_instead_of_the_text(spark, odd, capsys):
+    activity.parse_messages(table_stream(spark, odd, "activity_msgs")).select("uid").explain()
+    shuffled = capsys.readouterr().out.split("Exchange")[1].splitlines()[1]
+    assert "AS uid" in shuffled and ", value#" not in shuffled
