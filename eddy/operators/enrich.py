activity_enrich_stream: resolver calls share the threads of their task

Symptom: two thirds of the CPU of the enrichment went into Python, although the resolver only compares a number.
Evidence: every call started a thread of its own, at least 590,000 of them over 904,500 messages: some 150 microseconds a call, and 20 with threads that wait for the next call.
Fix: a thread whose call has ended takes the next one, and all end with the task. Limits on calls at a time, on their time and on threads that hang are as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2175 -> 1051 s, shuffle 1.18 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.84 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 69 -> 34 MB; at 6 GB of input CPU 9849 -> 3179 s, shuffle 6.96 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 23.95 -> 16.96 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 120 -> 34 MB; with hot keys, at 1 GB of input CPU 2230 -> 1060 s, shuffle 1.18 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.85 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 69 -> 34 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from itertools import count
 from queue import Empty, SimpleQueue
 from threading import Thread
@@ -45,19 +46,36 @@ def lookup(df: DataFrame, dim: DataFrame, on: str, value: str, out: str,
 class _Calls:
     """Calls a resolver for the rows of one task, ``concurrency`` at a time. A call's time runs
     from its own start; one that exceeds it is given up and makes room for the next. Its thread
-    cannot be ended, so these threads are counted over the whole task."""
+    cannot be ended, so these threads are counted over the whole task. A thread whose call has
+    ended waits for the next one, until :meth:`close`."""
 
     def __init__(self, call: Callable, fallback, concurrency: int, timeout_s: float,
                  threads: int, fail: bool):
         self.call, self.fallback, self.fail = call, fallback, fail
         self.concurrency, self.timeout_s, self.threads = concurrency, timeout_s, threads
-        self.tickets, self.hung, self.finished = count(), set(), SimpleQueue()
+        self.tickets, self.hung, self.asked, self.finished = count(), set(), SimpleQueue(), SimpleQueue()
+        self.started = self.idle = 0
 
-    def _run(self, ticket: int, row: tuple) -> None:
-        try:
-            self.finished.put((ticket, self.call(*row), None))
-        except Exception as error:
-            self.finished.put((ticket, self.fallback, error))
+    def _run(self) -> None:
+        while (asked := self.asked.get()) is not None:
+            ticket, row = asked
+            try:
+                self.finished.put((ticket, self.call(*row), None))
+            except Exception as error:
+                self.finished.put((ticket, self.fallback, error))
+
+    def _ask(self, ticket: int, row: tuple) -> None:
+        if self.idle:
+            self.idle -= 1
+        else:
+            Thread(target=self._run, daemon=True).start()
+            self.started += 1
+        self.asked.put((ticket, row))
+
+    def close(self) -> None:
+        """Lets every thread end, one that hangs as soon as its call returns."""
+        for _ in range(self.started):
+            self.asked.put(None)
 
     def answers(self, rows: list[tuple]) -> list:
         answers, waiting, running = [self.fallback] * len(rows), deque(enumerate(rows)), {}
@@ -66,9 +84,9 @@ class _Calls:
                    and len(running) + len(self.hung) < self.threads):
                 ticket, (i, row) = next(self.tickets), waiting.popleft()
                 running[ticket] = i, time.monotonic()
-                Thread(target=self._run, args=(ticket, row), daemon=True).start()
+                self._ask(ticket, row)
             now = time.monotonic()
-            first = min((began for _, began in running.values()), default=now)
+            first = next((began for _, began in running.values()), now)  # they began in this order
             try:
                 ticket, answer, error = self.finished.get(timeout=max(0.0, first + self.timeout_s - now))
             except Empty:
@@ -81,6 +99,7 @@ class _Calls:
                 self.hung |= late
                 running = {t: r for t, r in running.items() if t not in late}
                 continue
+            self.idle += 1
             self.hung.discard(ticket)
             if ticket in running:
                 if error and self.fail:
@@ -105,11 +124,12 @@ def resolve(df: DataFrame, keys: list[str], resolver: Callable[..., str | None],
         raise ValueError(f"on_error is 'fallback' or 'fail', not {on_error!r}")
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        calls = _Calls(resolver, fallback, concurrency, timeout_s, max(threads, 1), on_error == "fail")
-        for asked in batches:
-            uniq = asked.drop_duplicates()
-            answers = uniq.assign(**{out: calls.answers(list(uniq.itertuples(index=False)))})
-            yield asked.merge(answers, how="left", on=keys)[out]
+        with closing(_Calls(resolver, fallback, concurrency, timeout_s, max(threads, 1),
+                            on_error == "fail")) as calls:
+            for asked in batches:
+                uniq = asked.drop_duplicates()
+                answers = uniq.assign(**{out: calls.answers(list(uniq.itertuples(index=False)))})
+                yield asked.merge(answers, how="left", on=keys)[out]
 
     # Not deterministic, so that no plan calls the resolver twice for one row
     answered = F.pandas_udf(answer, StringType()).asNondeterministic()

@@ -109,6 +109,27 @@ def test_a_dead_resolver_holds_a_bounded_number_of_threads():
     assert calls.answers([("x",), ("y",)]) == ["X", "Y"]
 
 
+def test_resolver_calls_share_threads_that_end_with_the_task():
+    import threading
+
+    from eddy.operators.enrich import _Calls
+
+    callers = set()
+
+    def place(key):
+        callers.add(threading.current_thread())
+        return key * 2
+
+    calls = _Calls(place, 0, concurrency=4, timeout_s=5.0, threads=6, fail=False)
+    for _ in range(3):
+        assert calls.answers([(k,) for k in range(200)]) == [2 * k for k in range(200)]
+    assert len(callers) <= 4
+    calls.close()
+    for caller in callers:
+        caller.join(5)
+    assert not any(caller.is_alive() for caller in callers)
+
+
 def test_a_resolver_can_fail_the_job(spark):
     import time
 
